@@ -14,6 +14,7 @@ version in force.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -97,6 +98,8 @@ class VersionedTable:
         return rows.join(F.broadcast(latest), on, "left_semi").drop(RUN_COLUMN)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Default folder of a named output table under the shared root."""
-    return f"{shared_root(spark)}/tables/{name}"
+def table_location(spark: SparkSession, name: str, source: str = "") -> str:
+    """Default folder of a named output table under the shared root, one per
+    source location."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/tables/{name}/{tag}"

@@ -1,0 +1,67 @@
+"""Keyed upserts into bucketed versioned tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlens.sources.storage import VersionedTable
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """A table keyed by ``keys`` and split into ``buckets`` hash buckets.
+
+    An upsert rewrites only the buckets its rows fall into, as a new run of
+    those buckets; readers see the latest run of every bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.keys = list(keys)
+        self.buckets = buckets
+        self.table = VersionedTable(spark, path, partition_by=(BUCKET,))
+
+    def read(self) -> DataFrame:
+        if not self.table.exists():
+            raise FileNotFoundError(self.table.path)
+        return self.table.read().drop(BUCKET)
+
+    def upsert(self, rows: DataFrame,
+               combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge ``rows`` into the table.
+
+        Without ``combine`` a new row replaces the stored row with its key.
+        With ``combine``, the stored and new rows of the touched buckets go
+        through ``combine``, which must return one row per key.
+        """
+        columns = rows.columns
+        rows = rows.withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
+        try:
+            stored = None
+            if self.table.exists():
+                # At most `buckets` values: a bounded broadcast.
+                touched = rows.select(BUCKET).distinct()
+                stored = (
+                    self.table.read()
+                    .join(F.broadcast(touched), BUCKET, "left_semi")
+                    .select(*columns)
+                )
+            fresh = rows.select(*columns)
+            if combine is None:
+                merged = fresh
+                if stored is not None:
+                    kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
+                    merged = kept.unionByName(fresh)
+            else:
+                merged = combine(fresh if stored is None else stored.unionByName(fresh))
+            self.table.write(merged.select(*columns).withColumn(
+                BUCKET, bucket_of(self.keys, self.buckets)))
+        finally:
+            rows.unpersist()
