@@ -22,7 +22,7 @@ from cohortlens.functions.columns import tenure_months as tenure_col
 from cohortlens.operators import dates, detail, filters, joins
 from cohortlens.operators.usage import bucket_columns, key_usage
 from cohortlens.plans import cohorts, groups, insights, membership, model, reports
-from cohortlens.sources.storage import VersionedTable, table_location
+from cohortlens.sources.storage import VersionedTable, materialize, table_location
 from cohortlens.sources.tables import load_tables, scan_table
 from cohortlens.streaming import jobs as streams
 
@@ -194,27 +194,27 @@ def cohort_projects(spark: SparkSession, location: str, params: ReportParams | N
 
 def experiment_detail(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
     t, p = _setup(spark, location, params)
-    c = cohorts.cohort_union(t, p)
+    c = reports.report_cohort(t, p)
     return detail.experiment_detail(c, detail.cohort_projects(c, t.projects, p), t.experiments, p)
 
 
 def cohort_experiments(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
     t, p = _setup(spark, location, params)
-    c = cohorts.active_cohort_global(t, p)
+    c = materialize(cohorts.active_cohort_global(t, p))
     return detail.experiment_detail(c, detail.cohort_projects(c, t.projects, p), t.experiments, p)
 
 
 def owned_experiments(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
     t, p = _setup(spark, location, params)
-    c = cohorts.cohort_union(t, p)
-    cp = detail.cohort_projects(c, t.projects, p)
+    c = reports.report_cohort(t, p)
+    cp = materialize(detail.cohort_projects(c, t.projects, p))
     return detail.owned_experiments(cp, detail.experiment_detail(c, cp, t.experiments, p))
 
 
 def _key_metric(spark, location, params, *columns: str) -> DataFrame:
     t, p = _setup(spark, location, params)
     histogram = any(c.startswith("number_of_active_experiments_") for c in columns)
-    usage = key_usage(cohorts.cohort_union(t, p), t.projects, t.experiments, p, histogram=histogram)
+    usage = key_usage(reports.report_cohort(t, p), t.projects, t.experiments, p, histogram=histogram)
     return usage.select(KEY, *columns)
 
 
@@ -258,7 +258,7 @@ def recency_histogram(spark: SparkSession, location: str, params: ReportParams |
 
 def experiments_per_month(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
     t, p = _setup(spark, location, params)
-    c = cohorts.cohort_union(t, p)
+    c = reports.report_cohort(t, p)
     usage = key_usage(c, t.projects, t.experiments, p, histogram=False).select(KEY, "number_of_experiments")
     rows = c.join(usage, KEY, "left")
     n = F.coalesce(F.col("number_of_experiments"), F.lit(0).cast("bigint"))

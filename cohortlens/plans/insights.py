@@ -10,7 +10,7 @@ from cohortlens.operators.filters import started_experiments, web_projects
 from cohortlens.operators.ranking import top_k
 from cohortlens.operators.usage import bucket_columns, key_usage
 from cohortlens.plans.cohorts import ACTIVE, CHURN, active_cohort_global, cohort_union
-from cohortlens.plans.reports import churn_features, churn_report
+from cohortlens.plans.reports import churn_features, churn_report, report_cohort
 from cohortlens.sources.tables import Tables
 
 KEY = "account_number"
@@ -19,7 +19,7 @@ KEY = "account_number"
 def churn_key_usage(t: Tables, params: ReportParams) -> DataFrame:
     """Usage metrics per distinct non-NULL key of the churn-report cohort."""
     params = params.resolve()
-    return key_usage(cohort_union(t, params), t.projects, t.experiments, params)
+    return key_usage(report_cohort(t, params), t.projects, t.experiments, params)
 
 
 def shared_account_keys(t: Tables, params: ReportParams) -> DataFrame:

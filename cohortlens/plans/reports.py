@@ -17,6 +17,7 @@ from cohortlens.operators.joins import billing_copies, repeat_by_copies
 from cohortlens.operators.ranking import dense_positions
 from cohortlens.operators.usage import bucket_columns, key_usage
 from cohortlens.plans.cohorts import COHORT_COLUMNS, active_cohort_global, cohort_union
+from cohortlens.sources.storage import materialize
 from cohortlens.sources.tables import Tables
 
 KEY = "account_number"
@@ -33,6 +34,12 @@ def feature_columns(params: ReportParams) -> list[str]:
     ]
 
 
+def report_cohort(t: Tables, params: ReportParams) -> DataFrame:
+    """The churn report's cohort, stored once: every metric reads it, and it is
+    small next to the product tables."""
+    return materialize(cohort_union(t, params))
+
+
 def with_usage(cohort: DataFrame, t: Tables, params: ReportParams, *,
                histogram: bool = True) -> DataFrame:
     """Cohort rows with their key's usage metrics; NULL or unmatched keys get
@@ -68,7 +75,7 @@ def churn_features(t: Tables, params: ReportParams) -> DataFrame:
     and experiment metrics of its key, before top-coding.  Rows repeat once per
     billing customer record sharing their key."""
     params = params.resolve()
-    return churn_features_from(cohort_union(t, params), t, params).select(*feature_columns(params))
+    return churn_features_from(report_cohort(t, params), t, params).select(*feature_columns(params))
 
 
 def _top_coded(rows: DataFrame, params: ReportParams) -> DataFrame:
@@ -91,7 +98,7 @@ def churn_report(t: Tables, params: ReportParams) -> DataFrame:
     label, tenure, product usage and six monthly experiment buckets, top-coded.
     Rows carry no order; see :func:`churn_report_order`."""
     params = params.resolve()
-    return churn_report_from(cohort_union(t, params), t, params).select(*feature_columns(params))
+    return churn_report_from(report_cohort(t, params), t, params).select(*feature_columns(params))
 
 
 def churn_report_legacy(t: Tables, params: ReportParams) -> DataFrame:
@@ -99,7 +106,7 @@ def churn_report_legacy(t: Tables, params: ReportParams) -> DataFrame:
     holds the whole cohort record (with the rounded revenue, not the label) and
     two constant placeholder columns stand where dormant metrics were."""
     params = params.resolve()
-    rows = churn_report_from(cohort_union(t, params), t, params)
+    rows = churn_report_from(report_cohort(t, params), t, params)
     record = F.struct(
         *[F.col("cohort_mrr").alias("mrr") if c == "mrr" else F.col(c) for c in COHORT_COLUMNS]
     )
@@ -140,7 +147,7 @@ def feature_usage_report(t: Tables, params: ReportParams) -> DataFrame:
     experiment count and conditional, manual, multivariate and multipage
     counts per cohort row.  Uncapped, unordered, no billing repetition."""
     params = params.resolve()
-    cohort = active_cohort_global(t, params)
+    cohort = materialize(active_cohort_global(t, params))
     rows = with_usage(cohort, t, params, histogram=False)
     return rows.select(
         "account_id", "account_name", "user_name", "status", "account_number", "start_date",
