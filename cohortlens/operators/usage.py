@@ -7,8 +7,8 @@ when k cohort rows share a key each project counts k times and each
 experiment k times k.  These operators reproduce those counts exactly without
 building the k-by-k fan-out:
 
-* experiments are first aggregated per project, creation date and
-  time-of-day class, in one scan.  Grouping happens before
+* experiments are first aggregated per project (and, for the recency
+  buckets, per project, creation date and time-of-day class).  Grouping happens before
   any shuffle, so a project that holds a large share of all experiments is
   combined map-side and never lands whole on one task;
 * the cohort is reduced to per-key row counts ``m`` and per (key, end date)
@@ -62,44 +62,48 @@ def cohort_web_projects(keys: DataFrame, projects: DataFrame,
     ).withColumnRenamed("admin_account_id", KEY)
 
 
-def project_day_stats(experiments: DataFrame, cuts: tuple[time, ...],
-                      params: ReportParams = _DEFAULT) -> DataFrame:
-    """Started experiments counted per project, creation date and time-of-day
-    class relative to ``cuts`` (one scan of the experiments, one shuffle of
-    partial counts).
+STAT_COLUMNS = ("n_started", "n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")
+
 
-    Columns: project_id, created_date, created_class, n_started, n_running,
-    n_conditional, n_manual, n_multivariate, n_multipage and n_aged (rows with
-    an id and a creation time, the ones the recency buckets count).  Whole
-    days between a creation time and an end date whose time of day is one of
-    ``cuts`` depend only on the creation date and this class.  The grouping
-    includes the date, so even a project holding a large share of all rows
-    spreads over many groups, and partial counts combine before the shuffle.
+def project_experiment_stats(experiments: DataFrame, params: ReportParams = _DEFAULT) -> DataFrame:
+    """Started-experiment counts per project id.
+
+    Columns: project_id and STAT_COLUMNS.  A plain grouping: Spark combines
+    partial counts before the shuffle, so a project holding a large share of
+    all rows never lands whole on one task.
     """
     e = started_experiments(experiments, params)
     cond, manual = params.activation_modes
     mv, mp = params.experiment_types
-    return e.groupBy(
-        "project_id",
-        F.to_date("created_gae").alias("created_date"),
-        day_class(F.col("created_gae"), cuts).alias("created_class"),
-    ).agg(
+    return e.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("n_started"),
         F.count_if(F.col("status") == params.running_status).alias("n_running"),
         F.count_if(F.col("activation_mode") == cond).alias("n_conditional"),
         F.count_if(F.col("activation_mode") == manual).alias("n_manual"),
         F.count_if(F.col("experiment_type") == mv).alias("n_multivariate"),
         F.count_if(F.col("experiment_type") == mp).alias("n_multipage"),
-        F.count_if(F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull()).alias("n_aged"),
     )
 
 
-STAT_COLUMNS = ("n_started", "n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")
-
+def project_day_counts(experiments: DataFrame, cuts: tuple[time, ...],
+                       params: ReportParams = _DEFAULT) -> DataFrame:
+    """Started experiments with an id and a creation time, counted per project,
+    creation date and time-of-day class relative to ``cuts``.
 
-def project_experiment_stats(day_stats: DataFrame) -> DataFrame:
-    """Per-project totals of :func:`project_day_stats`."""
-    return day_stats.groupBy("project_id").agg(*[F.sum(c).alias(c) for c in STAT_COLUMNS])
+    Whole days between a creation time and an end date whose time of day is
+    one of ``cuts`` depend only on the creation date and this class, so the
+    recency buckets can be computed from these counts.  The grouping includes
+    the date, so even a project holding a large share of all rows spreads over
+    many groups, and partial counts combine before the shuffle.
+    """
+    e = started_experiments(experiments, params).filter(
+        F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull()
+    )
+    return e.groupBy(
+        "project_id",
+        F.to_date("created_gae").alias("created_date"),
+        day_class(F.col("created_gae"), cuts).alias("created_class"),
+    ).agg(F.count(F.lit(1)).alias("n_aged"))
 
 
 USAGE_COLUMNS = (
@@ -138,8 +142,9 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     )
     # (key, project, w): how many web rows of that project sit under the key.
     key_projects = web.groupBy(KEY, "project_id").agg(F.count(F.lit(1)).alias("w"))
-    day_stats = project_day_stats(experiments, params.end_times_of_day(), params)
-    stats = project_experiment_stats(day_stats)
+    # One row per project with started experiments: much smaller than the
+    # experiments, read by two metrics, so it is stored once.
+    stats = materialize(project_experiment_stats(experiments, params))
     kp = key_projects.join(stats, "project_id")
     per_key = kp.groupBy(KEY).agg(
         *[F.sum(F.col("w") * F.col(c)).alias(f"s_{c}") for c in
@@ -182,14 +187,14 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         (m * m * count_of("s_n_multipage")).alias("multipage_experiments"),
     ]
     if histogram:
-        hist = recency_counts(cohort, keys, key_projects, day_stats, params)
+        hist = recency_counts(cohort, keys, key_projects, experiments, params)
         out = out.join(hist, KEY, "left")
         cols += [count_of(c).alias(c) for c in bucket_columns(params)]
     return out.select(*cols)
 
 
 def recency_counts(cohort: DataFrame, keys: DataFrame, key_projects: DataFrame,
-                   day_stats: DataFrame, params: ReportParams) -> DataFrame:
+                   experiments: DataFrame, params: ReportParams) -> DataFrame:
     """Recency buckets per key: detail rows of the key with an experiment id
     whose age from their own cohort row's end date is in (n-1, n] months of
     ``days_per_month`` whole days."""
@@ -204,9 +209,7 @@ def recency_counts(cohort: DataFrame, keys: DataFrame, key_projects: DataFrame,
             (F.col("w") * F.col("m") * F.col("m_t")).alias("weight"),
         )
     )
-    days = day_stats.filter(F.col("n_aged") > 0).select(
-        "project_id", "created_date", "created_class", "n_aged"
-    )
+    days = project_day_counts(experiments, cuts, params)
     joined = days.join(weights, "project_id")
     end_class = day_class(F.col("end_date"), cuts)
     whole_days = F.datediff(F.to_date("end_date"), F.col("created_date")) - F.when(
