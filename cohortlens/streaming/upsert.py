@@ -37,9 +37,10 @@ class KeyedTable:
                combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge ``rows`` into the table.
 
-        Without ``combine`` a new row replaces the stored row with its key.
-        With ``combine``, the stored and new rows of the touched buckets go
-        through ``combine``, which must return one row per key.
+        ``rows`` holds one row per key.  Without ``combine`` a new row
+        replaces the stored row with its key.  With ``combine``, the stored
+        and new rows of the touched buckets go through ``combine``, which must
+        return one row per key.
         """
         columns = rows.columns
         rows = rows.withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
@@ -59,9 +60,13 @@ class KeyedTable:
                 if stored is not None:
                     kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
                     merged = kept.unionByName(fresh)
+            elif stored is None:
+                merged = fresh
             else:
-                merged = combine(fresh if stored is None else stored.unionByName(fresh))
-            self.table.write(merged.select(*columns).withColumn(
-                BUCKET, bucket_of(self.keys, self.buckets)))
+                merged = combine(stored.unionByName(fresh))
+            # One task per bucket writes that bucket's file; choose `buckets`
+            # so that a bucket holds a few hundred megabytes of state.
+            out = merged.select(*columns).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+            self.table.write(out.repartition(self.buckets, BUCKET))
         finally:
             rows.unpersist()
