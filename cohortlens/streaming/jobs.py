@@ -12,7 +12,7 @@ from cohortlens.config import ReportParams
 from cohortlens.operators.filters import started_experiments, web_projects
 from cohortlens.sources.storage import materialize, shared_root
 from cohortlens.streaming.sources import stream_table
-from cohortlens.streaming.upsert import KeyedTable
+from cohortlens.streaming.upsert import AdditiveTable, KeyedTable
 
 EXPERIMENT_COLUMNS = (
     "experiment_id", "account_id", "experiment_name", "status", "activation_mode",
@@ -99,19 +99,53 @@ def _run(query_builder, folder: str, upsert, available_now: bool = True):
     return writer.start()
 
 
+def batch_tag(batch_id: int) -> str:
+    """Run id of a micro-batch's output: sortable and the same on replay."""
+    return f"batch-{batch_id:020d}"
+
+
 def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportParams, *,
                              max_files_per_trigger: int | None = None,
                              folder: str | None = None, wait: bool = True):
     """Stream experiments from ``location`` and keep per-admin feature usage
-    current.  Returns the result table (and the query when ``wait`` is off)."""
+    current.  Returns the result table (and the query when ``wait`` is off).
+
+    Each micro-batch is first counted per project (partial counts combine
+    before any shuffle, so a project with a large share of the rows is never a
+    hot partition), then joined to the web-project pairs, counted per admin
+    and added to the stored totals.  The batch id tags each addition, so a
+    replayed batch is not added twice; no aggregation state is kept in the
+    stream itself.
+    """
     from cohortlens.sources.tables import scan_table
 
     folder = folder or state_folder(spark, "feature_usage", location)
     pairs = materialize(web_project_pairs(scan_table(spark, location, "projects"), params))
+    table = AdditiveTable(spark, f"{folder}/table", ["admin_account_id"])
+    cond, manual = params.activation_modes
+    mv, mp = params.experiment_types
+    counted = ("experiments", "conditional", "manual", "multivariate", "multipage")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_project = started_experiments(batch, params).groupBy("project_id").agg(
+            F.count(F.lit(1)).alias("experiments"),
+            F.count_if(F.col("activation_mode") == cond).alias("conditional"),
+            F.count_if(F.col("activation_mode") == manual).alias("manual"),
+            F.count_if(F.col("experiment_type") == mv).alias("multivariate"),
+            F.count_if(F.col("experiment_type") == mp).alias("multipage"),
+        )
+        per_admin = per_project.join(pairs, "project_id").groupBy("admin_account_id").agg(
+            *[F.sum(c).alias(c) for c in counted]
+        )
+        table.add(per_admin, batch_tag(batch_id))
+
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    counts = feature_usage_counts(stream, pairs, params)
-    table = KeyedTable(spark, f"{folder}/table", ["admin_account_id"])
-    query = _run(counts, folder, table.upsert)
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(add_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
     if wait:
         query.awaitTermination()
         return table

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.storage import VersionedTable
+from cohortlens.sources.storage import RUN_COLUMN, VersionedTable, new_run_id
 
 BUCKET = "bucket"
 
@@ -34,7 +34,8 @@ class KeyedTable:
         return self.table.read().drop(BUCKET)
 
     def upsert(self, rows: DataFrame,
-               combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+               combine: Callable[[DataFrame], DataFrame] | None = None,
+               run_id: str | None = None) -> None:
         """Merge ``rows`` into the table.
 
         ``rows`` holds one row per key.  Without ``combine`` a new row
@@ -67,6 +68,32 @@ class KeyedTable:
             # One task per bucket writes that bucket's file; choose `buckets`
             # so that a bucket holds a few hundred megabytes of state.
             out = merged.select(*columns).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-            self.table.write(out.repartition(self.buckets, BUCKET))
+            self.table.write(out.repartition(self.buckets, BUCKET), run_id)
         finally:
             rows.unpersist()
+
+
+class AdditiveTable(KeyedTable):
+    """A keyed table of counts to which each micro-batch adds its own counts.
+
+    A batch's run is tagged with the batch id, so a batch replayed after a
+    failure is recognised and not added twice.
+    """
+
+    def applied(self, tag: str) -> bool:
+        if not self.table.exists():
+            return False
+        runs = self.table.read_all().filter(F.col(RUN_COLUMN) == tag)
+        return not runs.select(RUN_COLUMN).limit(1).isEmpty()
+
+    def add(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows`` (one row per key, numeric value columns) unless the
+        batch ``tag`` was already applied."""
+        if self.applied(tag):
+            return
+        values = [c for c in rows.columns if c not in self.keys]
+
+        def total(both: DataFrame) -> DataFrame:
+            return both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+        self.upsert(rows, combine=total, run_id=tag)

@@ -67,3 +67,13 @@ def test_current_state_is_order_independent(spark, data_dir):
     want = streams.latest_versions(e.orderBy(F.rand(3)))
     assert bag(got.select(*want.columns).collect()) == bag(want.collect())
     assert got.count() == e.select("experiment_id").distinct().count()
+
+
+def test_replayed_batch_is_added_once(spark):
+    from cohortlens.streaming.upsert import AdditiveTable
+    table = AdditiveTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", ["k"], buckets=4)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    table.add(rows, "batch-1")
+    table.add(rows, "batch-1")
+    table.add(spark.createDataFrame([("a", 5)], "k string, n bigint"), "batch-2")
+    assert sorted(tuple(r) for r in table.read().select("k", "n").collect()) == [("a", 6), ("b", 2)]
