@@ -374,6 +374,16 @@ def distinct_experiments_approx(spark: SparkSession, location: str, params: Repo
     return insights.distinct_experiments_approx(t, p)
 
 
+def churn_reason_mix(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.churn_reason_mix(t, p)
+
+
+def retention_by_start_month(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.retention_by_start_month(t, p)
+
+
 def linked_account_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.linked_account_groups(scan_table(spark, location, "accounts"))
 

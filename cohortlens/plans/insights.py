@@ -176,3 +176,60 @@ def distinct_experiments_approx(t: Tables, params: ReportParams, lg_config_k: in
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select("admin_account_id", F.hll_sketch_estimate("sketch").alias("distinct_experiments"))
     )
+
+
+def churn_reason_mix(t: Tables, params: ReportParams) -> DataFrame:
+    """Churn records per vertical, quarter of the close date, churn category
+    and lost reason: how many records and how many distinct accounts.
+
+    Each account's vertical comes from its industry; an account whose rows
+    name two industries counts under both.  Undated records fall in a NULL
+    quarter; accounts missing from ``accounts`` have a NULL vertical.
+    """
+    from cohortlens.operators.filters import churn_opportunities
+
+    verticals = (
+        t.accounts.select("account_id", "industry_id").distinct()
+        .join(F.broadcast(t.industries), "industry_id", "left")
+        .select("account_id", F.col("industry_name").alias("vertical"))
+        .distinct()
+    )
+    churn = churn_opportunities(t.opportunities, params).select(
+        "opportunity_id", "account_id", "churn_category", "lost_reason",
+        F.trunc("close_date", "quarter").alias("quarter"),
+    )
+    return churn.join(verticals, "account_id", "left").groupBy(
+        "vertical", "quarter", "churn_category", "lost_reason"
+    ).agg(
+        F.count(F.lit(1)).alias("churn_records"),
+        F.countDistinct("account_id").alias("accounts"),
+    )
+
+
+def retention_by_start_month(t: Tables, params: ReportParams,
+                             horizons: tuple[int, ...] = (6, 12, 24)) -> DataFrame:
+    """Share of accounts still without a churn date n months after their
+    first won start, per start month.
+
+    Accounts are those of ``accounts`` with a start date.  An account counts as
+    retained at n months when its churn date is unknown or later than the
+    start plus n months; one whose start plus n months is after the report
+    date is not yet measurable and is left out of that horizon.
+    """
+    from cohortlens.plans.cohorts import account_lifecycle
+
+    params = params.resolve()
+    life = account_lifecycle(t, params).filter(F.col("start_date").isNotNull())
+    report_day = F.to_date(F.lit(params.as_of_text).cast("timestamp_ntz"))
+    cols = []
+    for n in horizons:
+        horizon = F.add_months(F.col("start_date"), n)
+        measurable = horizon <= report_day
+        kept = measurable & (F.col("churn_date").isNull() | (F.col("churn_date") > horizon))
+        cols += [
+            F.count_if(measurable).alias(f"measurable_{n}m"),
+            F.count_if(kept).alias(f"retained_{n}m"),
+        ]
+    return life.groupBy(F.trunc("start_date", "month").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("accounts"), *cols
+    )

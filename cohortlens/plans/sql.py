@@ -516,3 +516,27 @@ SELECT q.admin_account_id, COUNT(*) AS experiments,
 FROM pairs q JOIN experiments e ON e.account_id = q.project_id
 WHERE e.status != 'Not started'
 GROUP BY q.admin_account_id"""
+
+CHURN_REASON_MIX = f"""WITH verticals AS (
+    SELECT DISTINCT a.account_id, i.industry_name AS vertical
+    FROM (SELECT DISTINCT account_id, industry_id FROM accounts) a
+    LEFT JOIN industries i ON i.industry_id = a.industry_id)
+SELECT v.vertical, CAST(date_trunc('quarter', op.close_date) AS DATE) AS quarter,
+    op.churn_category, op.lost_reason, COUNT(*) AS churn_records,
+    COUNT(DISTINCT op.account_id) AS accounts
+FROM opportunities op LEFT JOIN verticals v ON v.account_id = op.account_id
+WHERE {CHURN_CONDITION}
+GROUP BY 1, 2, 3, 4"""
+
+
+def _retention(n: int) -> str:
+    horizon = f"(l.start_date + INTERVAL {n} MONTH)"
+    measurable = f"{horizon} <= DATE '{AS_OF[:10]}'"
+    return (f"COUNT(*) FILTER (WHERE {measurable}) AS measurable_{n}m, "
+            f"COUNT(*) FILTER (WHERE {measurable} AND (l.churn_date IS NULL OR l.churn_date > {horizon})) AS retained_{n}m")
+
+
+RETENTION_BY_START_MONTH = f"""WITH l AS ({ACCOUNT_LIFECYCLE})
+SELECT CAST(date_trunc('month', l.start_date) AS DATE) AS start_month, COUNT(*) AS accounts,
+    {_retention(6)}, {_retention(12)}, {_retention(24)}
+FROM l WHERE l.start_date IS NOT NULL GROUP BY 1"""

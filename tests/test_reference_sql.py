@@ -70,6 +70,8 @@ CASES = {
     "cohort_experiments": (jobs.cohort_experiments, sql.COHORT_EXPERIMENTS),
     "owned_experiments": (jobs.owned_experiments, sql.OWNED_EXPERIMENTS),
     "billing_multiplicity": (jobs.billing_multiplicity, sql.BILLING_MULTIPLICITY),
+    "churn_reason_mix": (jobs.churn_reason_mix, sql.CHURN_REASON_MIX),
+    "retention_by_start_month": (jobs.retention_by_start_month, sql.RETENTION_BY_START_MONTH),
 }
 
 # The dirty copy with nulls, repeats and repeated keys runs the reports and
@@ -77,7 +79,8 @@ CASES = {
 ODD = ("churn_report", "feature_usage_report", "churn_report_legacy", "cohort_union",
        "experiment_count", "recency_histogram", "owned_experiments", "account_lifecycle",
        "territory_accounts", "active_subscribers", "linked_account_groups",
-       "experiment_current_state", "admin_usage_summary")
+       "experiment_current_state", "admin_usage_summary", "churn_reason_mix",
+       "retention_by_start_month")
 
 
 def _check(spark, location, name):
