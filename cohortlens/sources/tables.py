@@ -89,18 +89,37 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple[str, str, int]] = set()
+
+
+def _stamp(spark: SparkSession, path: str) -> int:
+    """Latest modification time under ``path`` (file or folder)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(jpath)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    return max([int(status.getModificationTime())]
+               + [int(s.getModificationTime()) for s in fs.listStatus(jpath)])
+
+
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source table by name with its declared schema.
 
     Rows and values come back exactly as stored: no trimming, case folding,
-    deduplication or filtering.  Only the Parquet footer is read to check the
-    schema; the data scan itself is lazy.
+    deduplication or filtering.  The stored schema is checked against the
+    declared one once per application and table version (reading it costs a
+    small Spark job over the Parquet footers); the data scan itself is lazy.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLE_NAMES)}")
     path = table_path(location, name)
     declared = SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    stamp = (spark.sparkContext.applicationId, path, _stamp(spark, path))
+    if stamp not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(stamp)
     return spark.read.schema(declared).parquet(path)
 
 
