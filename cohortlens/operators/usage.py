@@ -35,33 +35,6 @@ _DEFAULT = ReportParams()
 KEY = "account_number"
 
 
-def key_counts(cohort: DataFrame, key: str = KEY) -> DataFrame:
-    """Cohort rows per non-NULL key: (key, m)."""
-    return (
-        cohort.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias(KEY))
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-
-
-def key_end_dates(cohort: DataFrame, key: str = KEY) -> DataFrame:
-    """Cohort rows per non-NULL key and non-NULL end date: (key, end_date, m_t)."""
-    return (
-        cohort.filter(F.col(key).isNotNull() & F.col("end_date").isNotNull())
-        .groupBy(F.col(key).alias(KEY), "end_date")
-        .agg(F.count(F.lit(1)).alias("m_t"))
-    )
-
-
-def cohort_web_projects(keys: DataFrame, projects: DataFrame,
-                        params: ReportParams = _DEFAULT) -> DataFrame:
-    """Web project rows whose admin id is a cohort key, keyed by that key."""
-    web = web_projects(projects, params)
-    return web.join(
-        keys.select(F.col(KEY).alias("admin_account_id")), "admin_account_id", "left_semi"
-    ).withColumnRenamed("admin_account_id", KEY)
-
-
 STAT_COLUMNS = ("n_started", "n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")
 
 
@@ -118,6 +91,26 @@ def bucket_columns(params: ReportParams = _DEFAULT) -> list[str]:
     return [f"number_of_active_experiments_{n}" for n in range(1, params.recency_buckets + 1)]
 
 
+def key_info(cohort: DataFrame) -> DataFrame:
+    """Per non-NULL key: ``m``, its cohort rows, and ``ends``, the distinct
+    non-NULL end dates of those rows with their row counts.
+
+    ``ends`` is bounded by the number of distinct end dates (the report time
+    and the churn dates), however many rows share the key.
+    """
+    per_end = (
+        cohort.filter(F.col(KEY).isNotNull())
+        .groupBy(F.col(KEY).alias(KEY), "end_date")
+        .agg(F.count(F.lit(1)).alias("m_t"))
+    )
+    return per_end.groupBy(KEY).agg(
+        F.sum("m_t").alias("m"),
+        F.collect_list(
+            F.when(F.col("end_date").isNotNull(), F.struct("end_date", "m_t"))
+        ).alias("ends"),
+    )
+
+
 def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
               params: ReportParams = _DEFAULT, *, histogram: bool = True) -> DataFrame:
     """Usage metrics per distinct non-NULL cohort key, as the reports count them.
@@ -126,12 +119,21 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     recency buckets.  Counts are 0 and maxima NULL for a key without web
     projects.  ``cohort`` needs account_number and end_date; end dates must
     carry a time of day from ``params.end_times_of_day()``.
+
+    The key's facts travel with its web project rows from the one join that
+    selects them, so every later join is on the project id and every later
+    grouping by key combines partial sums before its shuffle: a key owning a
+    large share of all projects is never a hot partition.
     """
     params = params.resolve()
-    keys = key_counts(cohort)
-    # Web rows of the cohort keys: a small slice of the projects, read by
-    # several metrics, so it is stored once.
-    web = materialize(cohort_web_projects(keys, projects, params))
+    keys = key_info(cohort)
+    # Web rows of the cohort keys with the key's facts: a small slice of the
+    # projects, read by several metrics, so it is stored once.
+    web = materialize(
+        web_projects(projects, params).join(
+            keys, F.col("admin_account_id") == F.col(KEY)
+        ).drop("admin_account_id")
+    )
 
     project_side = web.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("web_rows"),
@@ -141,7 +143,9 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         F.sum("usage_cumulative").alias("usage_sum"),
     )
     # (key, project, w): how many web rows of that project sit under the key.
-    key_projects = web.groupBy(KEY, "project_id").agg(F.count(F.lit(1)).alias("w"))
+    key_projects = web.groupBy(KEY, "project_id").agg(
+        F.count(F.lit(1)).alias("w"), F.any_value("m").alias("m"), F.any_value("ends").alias("ends")
+    )
     # One row per project with started experiments: much smaller than the
     # experiments, read by two metrics, so it is stored once.
     stats = materialize(project_experiment_stats(experiments, params))
@@ -152,12 +156,10 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     )
     # Experiment rows per project as the detail carries them (sum over keys of
     # m^2 * w * started), then per key over its distinct projects.
-    per_project = (
-        kp.join(keys, KEY)
-        .groupBy("project_id")
-        .agg(F.sum(F.col("m") * F.col("m") * F.col("w") * F.col("n_started")).alias("detail_rows"))
+    per_project = kp.groupBy("project_id").agg(
+        F.sum(F.col("m") * F.col("m") * F.col("w") * F.col("n_started")).alias("detail_rows")
     )
-    owned = key_projects.join(per_project, "project_id").groupBy(KEY).agg(
+    owned = key_projects.select(KEY, "project_id").join(per_project, "project_id").groupBy(KEY).agg(
         F.sum("detail_rows").alias("owned_rows")
     )
 
@@ -168,7 +170,8 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         return F.coalesce(F.col(c), zero)
 
     out = (
-        keys.join(project_side, KEY, "left")
+        keys.select(KEY, "m")
+        .join(project_side, KEY, "left")
         .join(per_key, KEY, "left")
         .join(owned, KEY, "left")
     )
@@ -187,27 +190,28 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         (m * m * count_of("s_n_multipage")).alias("multipage_experiments"),
     ]
     if histogram:
-        hist = recency_counts(cohort, keys, key_projects, experiments, params)
+        hist = recency_counts(key_projects, experiments, params)
         out = out.join(hist, KEY, "left")
         cols += [count_of(c).alias(c) for c in bucket_columns(params)]
     return out.select(*cols)
 
 
-def recency_counts(cohort: DataFrame, keys: DataFrame, key_projects: DataFrame,
-                   experiments: DataFrame, params: ReportParams) -> DataFrame:
+def recency_counts(key_projects: DataFrame, experiments: DataFrame,
+                   params: ReportParams) -> DataFrame:
     """Recency buckets per key: detail rows of the key with an experiment id
     whose age from their own cohort row's end date is in (n-1, n] months of
-    ``days_per_month`` whole days."""
+    ``days_per_month`` whole days.
+
+    ``key_projects`` carries (key, project_id, w, m, ends).  Each end date of a
+    key weighs its project's counts by w * m * (rows with that end date).
+    """
     cuts = params.end_times_of_day()
     dpm, nb = params.days_per_month, params.recency_buckets
-    ends = key_end_dates(cohort)
-    weights = (
-        key_projects.join(keys, KEY)
-        .join(ends, KEY)
-        .select(
-            KEY, "project_id", "end_date",
-            (F.col("w") * F.col("m") * F.col("m_t")).alias("weight"),
-        )
+    weights = key_projects.select(
+        KEY, "project_id", "w", "m", F.explode("ends").alias("end")
+    ).select(
+        KEY, "project_id", F.col("end.end_date").alias("end_date"),
+        (F.col("w") * F.col("m") * F.col("end.m_t")).alias("weight"),
     )
     days = project_day_counts(experiments, cuts, params)
     joined = days.join(weights, "project_id")
