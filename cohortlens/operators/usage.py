@@ -123,7 +123,8 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     The key's facts travel with its web project rows from the one join that
     selects them, so every later join is on the project id and every later
     grouping by key combines partial sums before its shuffle: a key owning a
-    large share of all projects is never a hot partition.
+    large share of all projects is never a hot partition.  All per-key sums
+    come out of one grouping.
     """
     params = params.resolve()
     keys = key_info(cohort)
@@ -135,32 +136,35 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         ).drop("admin_account_id")
     )
 
-    project_side = web.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("web_rows"),
+    # (key, project): w web rows of the project under the key, and their
+    # project-level facts.
+    key_projects = web.groupBy(KEY, "project_id").agg(
+        F.count(F.lit(1)).alias("w"),
+        F.any_value("m").alias("m"),
+        F.any_value("ends").alias("ends"),
         F.count_if(F.col("project_status") == params.active_project_status).alias("active_rows"),
-        F.max("snippet_revision").alias("max_snippet_revisions"),
-        F.max("js_file_size").alias("max_js_size"),
+        F.max("snippet_revision").alias("max_rev"),
+        F.max("js_file_size").alias("max_js"),
         F.sum("usage_cumulative").alias("usage_sum"),
     )
-    # (key, project, w): how many web rows of that project sit under the key.
-    key_projects = web.groupBy(KEY, "project_id").agg(
-        F.count(F.lit(1)).alias("w"), F.any_value("m").alias("m"), F.any_value("ends").alias("ends")
+    # Detail rows carry each started experiment of a project once per
+    # (cohort row, cohort row, web row) of every key it sits under:
+    # sum over keys of m^2 * w.  A key's experiment count sums this over its
+    # distinct projects, whichever key the rows came through.
+    fan_out = key_projects.groupBy("project_id").agg(
+        F.sum(F.col("m") * F.col("m") * F.col("w")).alias("fan_out")
     )
-    # One row per project with started experiments: much smaller than the
-    # experiments, read by two metrics, so it is stored once.
-    stats = materialize(project_experiment_stats(experiments, params))
-    kp = key_projects.join(stats, "project_id")
+    stats = project_experiment_stats(experiments, params)
+    kp = key_projects.join(fan_out, "project_id").join(stats, "project_id", "left")
     per_key = kp.groupBy(KEY).agg(
+        F.sum("w").alias("web_rows"),
+        F.sum("active_rows").alias("active_rows"),
+        F.max("max_rev").alias("max_snippet_revisions"),
+        F.max("max_js").alias("max_js_size"),
+        F.sum("usage_sum").alias("usage_sum"),
+        F.sum(F.col("fan_out") * F.col("n_started")).alias("owned_rows"),
         *[F.sum(F.col("w") * F.col(c)).alias(f"s_{c}") for c in
-          ("n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")]
-    )
-    # Experiment rows per project as the detail carries them (sum over keys of
-    # m^2 * w * started), then per key over its distinct projects.
-    per_project = kp.groupBy("project_id").agg(
-        F.sum(F.col("m") * F.col("m") * F.col("w") * F.col("n_started")).alias("detail_rows")
-    )
-    owned = key_projects.select(KEY, "project_id").join(per_project, "project_id").groupBy(KEY).agg(
-        F.sum("detail_rows").alias("owned_rows")
+          ("n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")],
     )
 
     m = F.col("m")
@@ -169,12 +173,7 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     def count_of(c: str):
         return F.coalesce(F.col(c), zero)
 
-    out = (
-        keys.select(KEY, "m")
-        .join(project_side, KEY, "left")
-        .join(per_key, KEY, "left")
-        .join(owned, KEY, "left")
-    )
+    out = keys.select(KEY, "m").join(per_key, KEY, "left")
     cols = [
         F.col(KEY),
         (m * count_of("web_rows")).alias("number_of_web_projects"),
