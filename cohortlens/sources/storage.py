@@ -63,7 +63,13 @@ def new_run_id() -> str:
 
 class VersionedTable:
     """An append-only Parquet table whose latest run replaces earlier ones,
-    per value of the partition columns."""
+    per value of the partition columns.
+
+    Layout: ``<path>/<partition>=<value>/.../run_id=<run>/part-*.parquet``.
+    The latest run of each partition is found by listing folder names (file
+    metadata, one entry per partition and run), and only those folders are
+    read.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
@@ -71,31 +77,79 @@ class VersionedTable:
         self.partition_by = tuple(partition_by)
 
     def write(self, df: DataFrame, run_id: str | None = None) -> str:
-        """Append ``df`` as a new run and return its run id."""
+        """Write ``df`` as a new run and return its run id."""
         run_id = run_id or new_run_id()
-        (
-            df.withColumn(RUN_COLUMN, F.lit(run_id))
-            .write.mode("append")
-            .partitionBy(*self.partition_by, RUN_COLUMN)
-            .parquet(self.path)
-        )
+        if self.partition_by:
+            (
+                df.withColumn(RUN_COLUMN, F.lit(run_id))
+                .write.mode("append")
+                .partitionBy(*self.partition_by, RUN_COLUMN)
+                .parquet(self.path)
+            )
+        else:
+            # A run of its own folder, written even when empty, so an empty
+            # result replaces the previous one.
+            df.write.mode("errorifexists").parquet(f"{self.path}/{RUN_COLUMN}={run_id}")
         return run_id
 
-    def exists(self) -> bool:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        jvm, fs = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path)))
+
+    def _folders(self, path: str, column: str) -> dict[str, str]:
+        """Sub-folders ``column=value`` of ``path``, by value."""
+        jvm, fs = self._fs()
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        if not fs.exists(jpath):
+            return {}
+        found = {}
+        prefix = f"{column}="
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                found[name[len(prefix):]] = f"{path}/{name}"
+        return found
+
+    def latest_paths(self, where: dict[str, set[str]] | None = None) -> list[str]:
+        """Folders of the latest run of every partition (optionally only of
+        partitions whose values are in ``where``)."""
+        level = [self.path]
+        for column in self.partition_by:
+            wanted = (where or {}).get(column)
+            nxt = []
+            for base in level:
+                for value, folder in self._folders(base, column).items():
+                    if wanted is None or value in wanted:
+                        nxt.append(folder)
+            level = nxt
+        latest = []
+        for base in level:
+            runs = self._folders(base, RUN_COLUMN)
+            if runs:
+                latest.append(runs[max(runs)])
+        return latest
+
+    def runs(self) -> set[str]:
+        """Run ids present in any partition."""
+        level = [self.path]
+        for column in self.partition_by:
+            level = [f for base in level for f in self._folders(base, column).values()]
+        return {run for base in level for run in self._folders(base, RUN_COLUMN)}
 
     def read_all(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, where: dict[str, set[str]] | None = None) -> DataFrame:
         """The latest run of every partition, without the run column."""
-        rows = self.read_all()
-        latest = rows.groupBy(*self.partition_by).agg(F.max(RUN_COLUMN).alias(RUN_COLUMN))
-        on = [*self.partition_by, RUN_COLUMN]
-        return rows.join(F.broadcast(latest), on, "left_semi").drop(RUN_COLUMN)
+        paths = self.latest_paths(where)
+        if not paths:
+            raise FileNotFoundError(f"no runs under {self.path}")
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(RUN_COLUMN)
 
 
 def table_location(spark: SparkSession, name: str, source: str = "") -> str:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.storage import RUN_COLUMN, VersionedTable, new_run_id
+from cohortlens.sources.storage import VersionedTable
 
 BUCKET = "bucket"
 
@@ -48,13 +48,11 @@ class KeyedTable:
         try:
             stored = None
             if self.table.exists():
-                # At most `buckets` values: a bounded broadcast.
-                touched = rows.select(BUCKET).distinct()
-                stored = (
-                    self.table.read()
-                    .join(F.broadcast(touched), BUCKET, "left_semi")
-                    .select(*columns)
-                )
+                # At most `buckets` values, so collecting them is bounded.
+                touched = {str(r[0]) for r in rows.select(BUCKET).distinct().collect()}
+                paths = self.table.latest_paths({BUCKET: touched})
+                if paths:
+                    stored = self.table.read({BUCKET: touched}).select(*columns)
             fresh = rows.select(*columns)
             if combine is None:
                 merged = fresh
@@ -81,10 +79,7 @@ class AdditiveTable(KeyedTable):
     """
 
     def applied(self, tag: str) -> bool:
-        if not self.table.exists():
-            return False
-        runs = self.table.read_all().filter(F.col(RUN_COLUMN) == tag)
-        return not runs.select(RUN_COLUMN).limit(1).isEmpty()
+        return tag in self.table.runs()
 
     def add(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows`` (one row per key, numeric value columns) unless the

@@ -49,3 +49,11 @@ def test_snapshot_rerun_replaces_only_its_date(spark, data_dir):
     again = jobs.churn_report_snapshots(spark, loc, times=jobs.SNAPSHOT_TIMES[:1], output=out)
     assert {r.snapshot_date: r["count"] for r in again.groupBy("snapshot_date").count().collect()} == counts
     assert sorted(counts) == [t.date() for t in jobs.SNAPSHOT_TIMES]
+
+
+def test_empty_rerun_replaces_report(spark):
+    path = tempfile.mkdtemp(prefix="vt-") + "/report"
+    table = VersionedTable(spark, path)
+    table.write(spark.createDataFrame([(1,)], "v int"))
+    table.write(spark.createDataFrame([], "v int"))
+    assert table.read().count() == 0
