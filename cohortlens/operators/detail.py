@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportParams
-from cohortlens.functions.columns import months_of_days, whole_days
 from cohortlens.operators.filters import started_experiments, web_projects
+from cohortlens.operators.shape import experiment_age
 
 _DEFAULT = ReportParams()
 KEY = "account_number"
@@ -62,13 +62,8 @@ def experiment_detail(cohort: DataFrame, cohort_project_rows: DataFrame,
         "project_id", "experiment_id", "status", "activation_mode", "experiment_type", "created_gae"
     )
     pairs = c.join(p, F.col(KEY) == F.col("_pkey")).drop("_pkey")
-    rows = pairs.join(e, "project_id")
-    days = whole_days(F.col("end_date"), F.col("created_gae"))
-    return rows.select(
-        KEY, "cohort_account_id", "cohort_status", "end_date", "project_id", "experiment_id",
-        "status", "activation_mode", "experiment_type", "created_gae",
-        days.alias("age_days"), months_of_days(days, params.days_per_month).alias("age_in_months"),
-    )
+    rows = pairs.join(e, "project_id").select(*DETAIL_COLUMNS[:-2])
+    return experiment_age(rows, days_per_month=params.days_per_month)
 
 
 def owned_experiments(cohort_project_rows: DataFrame, detail: DataFrame) -> DataFrame:

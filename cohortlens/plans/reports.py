@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportParams
-from cohortlens.functions.columns import mrr_label, per_month_rate, tenure_months, top_code
+from cohortlens.functions.columns import mrr_label, per_month_rate, tenure_months
 from cohortlens.operators.joins import billing_copies, repeat_by_copies
 from cohortlens.operators.ranking import dense_positions
+from cohortlens.operators.shape import cohort_record, placeholder_columns, top_coded
 from cohortlens.operators.usage import bucket_columns, key_usage
 from cohortlens.plans.cohorts import COHORT_COLUMNS, active_cohort_global, cohort_union
 from cohortlens.sources.storage import materialize
@@ -78,19 +79,16 @@ def churn_features(t: Tables, params: ReportParams) -> DataFrame:
     return churn_features_from(report_cohort(t, params), t, params).select(*feature_columns(params))
 
 
-def _top_coded(rows: DataFrame, params: ReportParams) -> DataFrame:
-    capped = {"number_of_web_projects": params.project_cap,
-              "average_number_of_experiments_per_month": params.rate_cap}
-    capped.update({c: params.bucket_cap for c in bucket_columns(params)})
-    return rows.select(
-        *[top_code(F.col(c), capped[c]).alias(c) if c in capped else F.col(c)
-          for c in rows.columns]
-    )
+def report_caps(params: ReportParams) -> dict[str, int]:
+    """Top-coding caps of the churn report by column."""
+    caps = {"number_of_web_projects": params.project_cap,
+            "average_number_of_experiments_per_month": params.rate_cap}
+    caps.update({c: params.bucket_cap for c in bucket_columns(params)})
+    return caps
 
 
 def churn_report_from(cohort: DataFrame, t: Tables, params: ReportParams) -> DataFrame:
-    feats = churn_features_from(cohort, t, params)
-    return _top_coded(feats, params)
+    return top_coded(churn_features_from(cohort, t, params), report_caps(params))
 
 
 def churn_report(t: Tables, params: ReportParams) -> DataFrame:
@@ -107,21 +105,12 @@ def churn_report_legacy(t: Tables, params: ReportParams) -> DataFrame:
     two constant placeholder columns stand where dormant metrics were."""
     params = params.resolve()
     rows = churn_report_from(report_cohort(t, params), t, params)
-    record = F.struct(
-        *[F.col("cohort_mrr").alias("mrr") if c == "mrr" else F.col(c) for c in COHORT_COLUMNS]
-    )
-    cols = feature_columns(params)
-    out = []
-    for c in cols:
-        if c == "account_number":
-            out.append(record.alias("account_number"))
-        else:
-            out.append(F.col(c))
-        if c == "number_of_web_projects":
-            out.append(F.lit(1).alias("placeholder_1"))
-        if c == "max_js_size":
-            out.append(F.lit(1).alias("placeholder_2"))
-    return rows.select(*out)
+    rows = rows.select(*feature_columns(params), "cohort_mrr")
+    rows = cohort_record(rows, list(COHORT_COLUMNS), renames={"mrr": "cohort_mrr"})
+    rows = placeholder_columns(rows.drop("cohort_mrr"),
+                               {"number_of_web_projects": "placeholder_1",
+                                "max_js_size": "placeholder_2"})
+    return rows
 
 
 ORDER_COLUMNS = ("status", "account_name", "age")

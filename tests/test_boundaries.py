@@ -183,3 +183,22 @@ def test_cohort_rows_distinct_over_nine_columns(spark):
     rows = [account("a"), account("a"), account("a", monthly_recurring_revenue=Decimal("7"))]
     t = make_tables(spark, accounts=rows, users=users(), plans=plans(5), industries=industries())
     assert len(cohorts.active_cohort(t, P).collect()) == 2
+
+
+def test_union_cohorts_keeps_one_row_per_status(spark):
+    from cohortlens.operators.shape import union_cohorts
+    a = spark.createDataFrame([("x", "active", datetime(2016, 7, 1, 12))] * 2,
+                              "account_id string, status string, end_date timestamp_ntz")
+    c = spark.createDataFrame([("x", "churn", date(2016, 1, 1))],
+                              "account_id string, status string, end_date date")
+    rows = sorted((r.status, r.end_date) for r in union_cohorts(a, c).collect())
+    assert rows == [("active", datetime(2016, 7, 1, 12)), ("churn", datetime(2016, 1, 1))]
+
+
+def test_placeholders_and_record_keep_positions(spark):
+    from cohortlens.operators.shape import cohort_record, placeholder_columns
+    df = spark.createDataFrame([("a", "k", 3)], "account_id string, account_number string, n int")
+    out = placeholder_columns(cohort_record(df, ["account_id", "account_number"]), {"n": "p"})
+    assert out.columns == ["account_id", "account_number", "n", "p"]
+    row = out.collect()[0]
+    assert tuple(row.account_number) == ("a", "k") and row.p == 1
