@@ -1,4 +1,5 @@
-"""Small in-memory source tables for hand-worked cases."""
+"""Small in-memory source tables for hand-worked cases.  All rows are made
+up for the tests."""
 
 from __future__ import annotations
 
