@@ -31,7 +31,7 @@ def billing_customer_states(billing_customers: DataFrame, plans: DataFrame,
     state = F.col("current_subscription_state_id")
     return (
         billing_customers.join(
-            F.broadcast(paying), F.col("current_subscription_id") == F.col("plan_id"), "left_semi"
+            paying, F.col("current_subscription_id") == F.col("plan_id"), "left_semi"
         )
         .groupBy("customer_id")
         .agg(

@@ -1,9 +1,10 @@
 """Lookups from accounts into users, industries, team seats and billing.
 
-``users``, ``plans`` and ``industries`` are fixed-size dimension tables (one
-row per id), so they are broadcast.  Every other join is left to the planner
-and adaptive execution, which broadcast a side only when its measured size is
-below the threshold.
+No join here forces a broadcast.  ``users``, ``plans`` and ``industries`` are
+small dimension tables, and Spark broadcasts them by its own size check
+(``spark.sql.autoBroadcastJoinThreshold``, and again at run time with
+adaptive execution); should one outgrow the threshold, the join falls back to
+a shuffle join instead of failing.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def with_owner_and_industry(accounts: DataFrame, users: DataFrame,
         F.col("industry_id").alias("ind_id"), F.col("industry_name").alias("vertical")
     )
     return (
-        accounts.join(F.broadcast(owners), F.col("owner_id") == F.col("owner_user_id"), "left")
-        .join(F.broadcast(inds), F.col("industry_id") == F.col("ind_id"), "left")
+        accounts.join(owners, F.col("owner_id") == F.col("owner_user_id"), "left")
+        .join(inds, F.col("industry_id") == F.col("ind_id"), "left")
         .drop("ind_id")
     )
 
@@ -44,7 +45,7 @@ def team_seats(team_members: DataFrame, users: DataFrame) -> DataFrame:
         F.col("user_id").alias("member_user_id"), F.col("user_role_id").alias("member_role_id")
     )
     return team_members.join(
-        F.broadcast(members), F.col("user_id") == F.col("member_user_id"), "left"
+        members, F.col("user_id") == F.col("member_user_id"), "left"
     )
 
 
@@ -81,7 +82,7 @@ def billing_chain(subscriptions: DataFrame, billing_customers: DataFrame,
     plan_ids = plans.select(F.col("subscription_id").alias("plan_id"))
     return (
         subscriptions.join(billing, F.col("account_code") == F.col("customer_id"), "left")
-        .join(F.broadcast(plan_ids), F.col("current_subscription_id") == F.col("plan_id"), "left")
+        .join(plan_ids, F.col("current_subscription_id") == F.col("plan_id"), "left")
         .drop("current_subscription_id")
     )
 

@@ -190,7 +190,7 @@ def churn_reason_mix(t: Tables, params: ReportParams) -> DataFrame:
 
     verticals = (
         t.accounts.select("account_id", "industry_id").distinct()
-        .join(F.broadcast(t.industries), "industry_id", "left")
+        .join(t.industries, "industry_id", "left")
         .select("account_id", F.col("industry_name").alias("vertical"))
         .distinct()
     )
