@@ -44,6 +44,7 @@ def test_territory_cohort_is_within_global_cohort(spark, data_dir):
 
 def test_buckets_never_exceed_experiment_count(spark, data_dir):
     rows = jobs.churn_features(spark, f"{data_dir}/sf0.01").collect()
+    assert rows
     for r in rows:
         total = sum(r[f"number_of_active_experiments_{n}"] for n in range(1, 7))
-        assert total <= r.number_of_experiments * 1 or r.account_number is None
+        assert total <= r.number_of_experiments
