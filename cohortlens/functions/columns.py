@@ -80,12 +80,6 @@ def months_of_days(days: Column | str, days_per_month: int = 31) -> Column:
     return _c(days).cast("double") / F.lit(float(days_per_month))
 
 
-def in_recency_bucket(age_in_months: Column | str, n: int) -> Column:
-    """True when n - 1 < age <= n."""
-    a = _c(age_in_months)
-    return (a > F.lit(float(n - 1))) & (a <= F.lit(float(n)))
-
-
 def per_month_rate(count: Column | str, months: Column | str) -> Column:
     """count / months rounded half to even; 0 when months is 0 or NULL."""
     n, m = _c(count), _c(months)

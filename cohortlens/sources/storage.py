@@ -141,9 +141,6 @@ class VersionedTable:
             level = [f for base in level for f in self._folders(base, column).values()]
         return {run for base in level for run in self._folders(base, RUN_COLUMN)}
 
-    def read_all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
     def read(self, where: dict[str, set[str]] | None = None) -> DataFrame:
         """The latest run of every partition, without the run column."""
         paths = self.latest_paths(where)
