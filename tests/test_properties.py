@@ -48,3 +48,17 @@ def test_buckets_never_exceed_experiment_count(spark, data_dir):
     for r in rows:
         total = sum(r[f"number_of_active_experiments_{n}"] for n in range(1, 7))
         assert total <= r.number_of_experiments
+
+
+def test_session_time_zone_does_not_matter(spark, data_dir):
+    loc = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append((bag(jobs.churn_features(spark, loc).collect()),
+                            bag(jobs.experiment_detail(spark, loc).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert all(r == results[0] for r in results)
