@@ -128,17 +128,15 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     """
     params = params.resolve()
     keys = key_info(cohort)
-    # Web rows of the cohort keys with the key's facts: a small slice of the
-    # projects, read by several metrics, so it is stored once.
-    web = materialize(
-        web_projects(projects, params).join(
-            keys, F.col("admin_account_id") == F.col(KEY)
-        ).drop("admin_account_id")
-    )
+    # Web rows of the cohort keys, with the key's facts.
+    web = web_projects(projects, params).join(
+        keys, F.col("admin_account_id") == F.col(KEY)
+    ).drop("admin_account_id")
 
     # (key, project): w web rows of the project under the key, and their
-    # project-level facts.
-    key_projects = web.groupBy(KEY, "project_id").agg(
+    # project-level facts.  A small slice of the projects read by three
+    # metrics, so it is stored once.
+    key_projects = materialize(web.groupBy(KEY, "project_id").agg(
         F.count(F.lit(1)).alias("w"),
         F.any_value("m").alias("m"),
         F.any_value("ends").alias("ends"),
@@ -146,7 +144,7 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         F.max("snippet_revision").alias("max_rev"),
         F.max("js_file_size").alias("max_js"),
         F.sum("usage_cumulative").alias("usage_sum"),
-    )
+    ))
     # Detail rows carry each started experiment of a project once per
     # (cohort row, cohort row, web row) of every key it sits under:
     # sum over keys of m^2 * w.  A key's experiment count sums this over its
