@@ -4,9 +4,11 @@ Two accounts are linked when some row of each carries the same non-empty value
 in ``account_number`` or ``recurly_account_code`` (either column against
 either).  Groups are the connected components of that relation, found by
 iterative minimum-label propagation over the bipartite account-value graph:
-every round, each value takes the smallest label of its accounts and each
-account the smallest label of its values.  Labels only decrease, so the loop
-ends, after about as many rounds as the longest path.  Each round's labels are
+every round, each value takes the smallest label of its accounts, each
+account the smallest label of its values, and then the label of its label
+(pointer jumping: a label is an account of the same component, and its own
+label is never larger).  Labels only decrease, so the loop ends; the jump
+roughly halves the remaining path each round.  Each round's labels are
 checkpointed to the shared folder, which keeps the plan small and lets a
 restarted executor resume from the last round.
 """
@@ -47,15 +49,22 @@ def linked_account_groups(accounts: DataFrame) -> DataFrame:
             .groupBy("account_id")
             .agg(F.min("value_label").alias("offered"))
         )
+        stepped = labels.join(offered, "account_id", "left").select(
+            "account_id",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
+        )
+        parents = stepped.select(F.col("account_id").alias("parent"),
+                                 F.col("label").alias("parent_label"))
         updated = materialize(
-            labels.join(offered, "account_id", "left").select(
+            stepped.join(parents, F.col("label") == F.col("parent"), "left").select(
                 "account_id",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("changed"),
+                F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
+                "old",
             )
         )
         labels = updated.select("account_id", "label")
-        if updated.filter(F.col("changed")).isEmpty():
+        if updated.filter(F.col("label") < F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(

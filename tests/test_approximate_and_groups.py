@@ -77,3 +77,15 @@ def test_linked_groups_on_dirty_rows(spark, data_dir):
             .select("account_id", "account_number", "recurly_account_code").collect()]
     got = {r.account_id: (r.group_id, r.group_size) for r in jobs.linked_account_groups(spark, loc).collect()}
     assert got == _brute_force(rows)
+
+
+def test_long_chain_is_one_group(spark):
+    # A chain of 40 accounts, each sharing one key with the next, stored in
+    # shuffled order.
+    rows = [account(f"c{i:02d}", account_number=f"v{i}", recurly_account_code=f"v{i + 1}")
+            for i in range(40)]
+    rows = rows[::3] + rows[1::3] + rows[2::3]
+    t = make_tables(spark, accounts=rows)
+    got = {r.account_id: (r.group_id, r.group_size) for r in linked_account_groups(t.accounts).collect()}
+    assert got == _brute_force(rows)
+    assert set(got.values()) == {("c00", 40)}
