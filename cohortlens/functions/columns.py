@@ -47,10 +47,15 @@ def mrr_label(mrr: Column | str, cap: int = 10000, label: str = "11000",
     )
 
 
-def _time_of_day_micros(ts: Column) -> Column:
+def time_of_day_micros(ts: Column) -> Column:
+    """Microseconds since midnight of a timestamp without time zone."""
     return F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
 
 
+def micros_of(t: time) -> int:
+    return ((t.hour * 60 + t.minute) * 60 + t.second) * 1_000_000 + t.microsecond
+
+
 def tenure_months(start: Column | str, end: Column | str) -> Column:
     """Completed calendar months from ``start`` to ``end``.
 
@@ -63,7 +68,7 @@ def tenure_months(start: Column | str, end: Column | str) -> Column:
     lo, hi = F.least(s, e), F.greatest(s, e)
     months = (F.year(hi) - F.year(lo)) * 12 + (F.month(hi) - F.month(lo))
     earlier_in_month = (F.dayofmonth(hi) < F.dayofmonth(lo)) | (
-        (F.dayofmonth(hi) == F.dayofmonth(lo)) & (_time_of_day_micros(hi) < _time_of_day_micros(lo))
+        (F.dayofmonth(hi) == F.dayofmonth(lo)) & (time_of_day_micros(hi) < time_of_day_micros(lo))
     )
     count = months - F.when(earlier_in_month, 1).otherwise(0)
     signed = F.when(e < s, -count).otherwise(count)
@@ -102,11 +107,10 @@ def day_class(ts: Column | str, cuts: tuple[time, ...]) -> Column:
     """How many of the sorted times of day ``cuts`` lie strictly before the
     time of day of ``ts``.  Two instants on one date compare across a cut
     exactly when their classes differ."""
-    tod = _time_of_day_micros(_c(ts))
+    tod = time_of_day_micros(_c(ts))
     expr = F.lit(0)
     for cut in cuts:
-        micros = ((cut.hour * 60 + cut.minute) * 60 + cut.second) * 1_000_000 + cut.microsecond
-        expr = expr + F.when(tod > F.lit(micros), 1).otherwise(0)
+        expr = expr + F.when(tod > F.lit(micros_of(cut)), 1).otherwise(0)
     return expr
 
 

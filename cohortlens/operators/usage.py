@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportParams
-from cohortlens.functions.columns import day_class
+from cohortlens.functions.columns import day_class, micros_of, time_of_day_micros
 from cohortlens.operators.filters import started_experiments, web_projects
 from cohortlens.sources.storage import materialize
 
@@ -117,8 +117,7 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
 
     Columns: account_number, the USAGE_COLUMNS and, with ``histogram``, the
     recency buckets.  Counts are 0 and maxima NULL for a key without web
-    projects.  ``cohort`` needs account_number and end_date; end dates must
-    carry a time of day from ``params.end_times_of_day()``.
+    projects.  ``cohort`` needs account_number and end_date.
 
     The key's facts travel with its web project rows from the one join that
     selects them, so every later join is on the project id and every later
@@ -187,20 +186,33 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
         (m * m * count_of("s_n_multipage")).alias("multipage_experiments"),
     ]
     if histogram:
-        hist = recency_counts(key_projects, experiments, params)
+        exact = not ends_fit_cuts(cohort, params.end_times_of_day())
+        hist = recency_counts(key_projects, experiments, params, exact=exact)
         out = out.join(hist, KEY, "left")
         cols += [count_of(c).alias(c) for c in bucket_columns(params)]
     return out.select(*cols)
 
 
+def ends_fit_cuts(cohort: DataFrame, cuts: tuple[time, ...]) -> bool:
+    """Whether every non-NULL end date of ``cohort`` has one of the times of
+    day ``cuts`` (a one-row probe of the cohort)."""
+    end = F.col("end_date")
+    odd = cohort.filter(end.isNotNull() & ~time_of_day_micros(end).isin([micros_of(c) for c in cuts]))
+    return odd.limit(1).isEmpty()
+
+
 def recency_counts(key_projects: DataFrame, experiments: DataFrame,
-                   params: ReportParams) -> DataFrame:
+                   params: ReportParams, *, exact: bool = False) -> DataFrame:
     """Recency buckets per key: detail rows of the key with an experiment id
     whose age from their own cohort row's end date is in (n-1, n] months of
     ``days_per_month`` whole days.
 
     ``key_projects`` carries (key, project_id, w, m, ends).  Each end date of a
     key weighs its project's counts by w * m * (rows with that end date).
+    Experiments are counted per project, creation date and time-of-day class,
+    which is exact when every end date has a time of day in
+    ``params.end_times_of_day()``; with ``exact`` they are counted per project
+    and creation instant instead, for end dates at any time.
     """
     cuts = params.end_times_of_day()
     dpm, nb = params.days_per_month, params.recency_buckets
@@ -210,12 +222,19 @@ def recency_counts(key_projects: DataFrame, experiments: DataFrame,
         KEY, "project_id", F.col("end.end_date").alias("end_date"),
         (F.col("w") * F.col("m") * F.col("end.m_t")).alias("weight"),
     )
-    days = project_day_counts(experiments, cuts, params)
-    joined = days.join(weights, "project_id")
-    end_class = day_class(F.col("end_date"), cuts)
-    whole_days = F.datediff(F.to_date("end_date"), F.col("created_date")) - F.when(
-        F.col("created_class") > end_class, 1
-    ).otherwise(0)
+    if exact:
+        days = started_experiments(experiments, params).filter(
+            F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull()
+        ).groupBy("project_id", "created_gae").agg(F.count(F.lit(1)).alias("n_aged"))
+        joined = days.join(weights, "project_id")
+        whole_days = F.timestamp_diff("DAY", F.col("created_gae"), F.col("end_date"))
+    else:
+        days = project_day_counts(experiments, cuts, params)
+        joined = days.join(weights, "project_id")
+        end_class = day_class(F.col("end_date"), cuts)
+        whole_days = F.datediff(F.to_date("end_date"), F.col("created_date")) - F.when(
+            F.col("created_class") > end_class, 1
+        ).otherwise(0)
     aged = joined.select(
         KEY,
         F.ceil(whole_days / F.lit(dpm)).alias("bucket"),

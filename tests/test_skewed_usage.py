@@ -17,13 +17,13 @@ from tests.builders import experiment, make_tables, project
 AS_OF = datetime(2016, 7, 1, 12)
 
 
-def _data(spark):
+def _data(spark, churn_days=None):
     rnd = random.Random(11)
     keys = [f"k{i}" for i in range(12)]
     projects = []
     for i in range(90):
         admin = "k0" if i % 3 == 0 else rnd.choice(keys)
-        platform = rnd.choice(["web", "web", "web", "ios", "web,ios"])
+        platform = "web" if i == 0 else rnd.choice(["web", "web", "web", "ios", "web,ios"])
         projects.append(project(f"p{i}", admin, platform, rev=rnd.randint(0, 50),
                                 size=rnd.choice([None, rnd.randint(1, 999)]),
                                 status=rnd.choice(["Active", "Archived"]),
@@ -39,8 +39,12 @@ def _data(spark):
             status=rnd.choice([None, "Running", "running", "Paused", "Not started"]),
             mode=rnd.choice([None, "conditional", "manual", "immediate"]),
             kind=rnd.choice([None, "multivariate", "multipage", "ab"])))
+    churn_days = churn_days or [datetime(2016, 1, 1), datetime(2015, 11, 20), None]
+    # Rows on a bucket edge of k0's churn end date: 31 whole days before it
+    # when counted to the microsecond, 32 by calendar date.
+    edge = churn_days[0] - timedelta(days=32) + timedelta(hours=1)
+    experiments += [experiment(5000 + i, "p0", edge) for i in range(5)]
     t = make_tables(spark, projects=projects, experiments=experiments)
-    churn_days = [datetime(2016, 1, 1), datetime(2015, 11, 20), None]
     cohort_rows = []
     for n, k in enumerate(keys + ["k0", "k0", "k3", None]):
         cohort_rows.append((f"a{n}", "active", k, AS_OF))
@@ -52,7 +56,15 @@ def _data(spark):
 
 
 def test_metrics_match_row_level_counts(spark):
-    t, cohort = _data(spark)
+    _check(spark, *_data(spark))
+
+
+def test_metrics_match_with_end_dates_at_any_time(spark):
+    odd_times = [datetime(2016, 1, 1, 6, 30, 15), datetime(2015, 11, 20, 23, 59, 59, 5), None]
+    _check(spark, *_data(spark, odd_times))
+
+
+def _check(spark, t, cohort):
     params = ReportParams(as_of=AS_OF)
     got = {r.account_number: r.asDict() for r in
            key_usage(cohort, t.projects, t.experiments, params).collect()}
