@@ -21,11 +21,17 @@ EXPERIMENT_COLUMNS = (
 )
 
 
+# Version of each stream's query and state layout.  A checkpoint only fits the
+# query that wrote it, so a change to a stream's logic takes a new version
+# (and with it fresh state) instead of failing on restart.
+STATE_VERSIONS = {"feature_usage": 2, "daily_experiments": 1, "current_state": 1}
+
+
 def state_folder(spark: SparkSession, job: str, location: str) -> str:
     """Folder of one streaming job's checkpoint and result table for one
-    source location."""
+    source location and state version."""
     tag = hashlib.sha1(location.encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{job}/{tag}"
+    return f"{shared_root(spark)}/streams/{job}-v{STATE_VERSIONS[job]}/{tag}"
 
 
 def web_project_pairs(projects: DataFrame, params: ReportParams) -> DataFrame:
