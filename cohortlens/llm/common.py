@@ -20,7 +20,7 @@ def stored(df: DataFrame) -> DataFrame:
     computed it."""
     spark = df.sparkSession
     path = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

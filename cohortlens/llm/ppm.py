@@ -27,8 +27,8 @@ from cohortlens.llm.common import stored
 from cohortlens.llm.shingles import shingle_hashes
 
 ORDER = 5
-BLOCK_BYTES = 32_000_000
-AT_ONCE = 1 << 21
+BLOCK_BYTES = 24_000_000
+AT_ONCE = 1 << 20
 #: A byte that UTF-8 never uses; it stands before, between and after texts.
 END = 255
 #: Words have negative keys, runs of bytes positive ones.
