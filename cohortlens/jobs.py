@@ -208,7 +208,7 @@ def owned_experiments(spark: SparkSession, location: str, params: ReportParams |
     t, p = _setup(spark, location, params)
     c = reports.report_cohort(t, p)
     cp = materialize(detail.cohort_projects(c, t.projects, p))
-    return detail.owned_experiments(cp, detail.experiment_detail(c, cp, t.experiments, p))
+    return detail.owned_experiments(c, cp, t.experiments, p)
 
 
 def _key_metric(spark, location, params, *columns: str) -> DataFrame:
@@ -307,10 +307,9 @@ def feature_usage_report(spark: SparkSession, location: str, params: ReportParam
 def churn_report_snapshots(spark: SparkSession, location: str,
                            times: tuple[datetime, ...] = SNAPSHOT_TIMES,
                            params: ReportParams | None = None, output: str | None = None) -> DataFrame:
-    """Churn reports at several report times, kept as a table partitioned by
-    ``snapshot_date``.  All requested snapshots are computed in one job (their
-    shared stages are planned once); rerunning a date replaces only that
-    date's partition."""
+    """Add one churn report per report time to the table of snapshots, keyed by
+    ``snapshot_date``, and return the table.  Running a date again replaces
+    only that date's rows, also by none."""
     t = load_tables(spark, location)
     base = params or default_params()
     parts = []
@@ -322,8 +321,8 @@ def churn_report_snapshots(spark: SparkSession, location: str,
     for more in parts[1:]:
         rows = rows.unionByName(more)
     table = VersionedTable(spark, output or table_location(spark, "churn_report_snapshots", location),
-                           partition_by=("snapshot_date",))
-    table.write(rows)
+                           partition_by="snapshot_date")
+    table.write(rows, covers=[when.date() for when in times])
     return table.read().select(*parts[0].columns)
 
 
@@ -384,6 +383,25 @@ def retention_by_start_month(spark: SparkSession, location: str, params: ReportP
     return insights.retention_by_start_month(t, p)
 
 
+def cohort_retention_curve(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.cohort_retention_curve(t, p)
+
+
+def experiment_velocity_trend(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.experiment_velocity_trend(t, p)
+
+
+def crm_billing_reconciliation(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.crm_billing_reconciliation(t, p)
+
+
+def audience_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    return insights.audience_conflicts(streams.latest_versions(scan_table(spark, location, "experiments")))
+
+
 def linked_account_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.linked_account_groups(scan_table(spark, location, "accounts"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import ReportParams
 from cohortlens.operators.filters import started_experiments, web_projects
 from cohortlens.operators.shape import experiment_age
+from cohortlens.sources.storage import materialize
 
 _DEFAULT = ReportParams()
 KEY = "account_number"
@@ -66,19 +67,25 @@ def experiment_detail(cohort: DataFrame, cohort_project_rows: DataFrame,
     return experiment_age(rows, days_per_month=params.days_per_month)
 
 
-def owned_experiments(cohort_project_rows: DataFrame, detail: DataFrame) -> DataFrame:
-    """For each key of ``cohort_project_rows``, the detail rows whose project is
-    among that key's projects, whichever key they arrived through.
+def owned_experiments(cohort: DataFrame, cohort_project_rows: DataFrame,
+                      experiments: DataFrame, params: ReportParams = _DEFAULT) -> DataFrame:
+    """For each key of ``cohort_project_rows``, the rows of ``experiment_detail``
+    whose project is among that key's projects, whichever key they arrived
+    through.
 
-    Set membership: the (key, project) pairs are made distinct first, so a
-    repeated project row does not repeat a detail row.
+    The pairs of owning and arriving key are small next to the experiments, so
+    they are joined and stored first.  The experiments come last, in a join of
+    their own that Spark can split where one project has many.
     """
     owned = cohort_project_rows.select(KEY, "project_id").distinct()
-    d = detail.select(
-        F.col(KEY).alias("via_account_number"), "project_id", "experiment_id", "status",
-        "activation_mode", "experiment_type",
+    arriving = cohort.select(F.col(KEY).alias("via_account_number")).join(
+        cohort_project_rows.select(F.col(KEY).alias("via_account_number"), "project_id"), "via_account_number"
+    )
+    pairs = materialize(owned.join(arriving, "project_id"))
+    e = started_experiments(experiments, params).select(
+        "project_id", "experiment_id", "status", "activation_mode", "experiment_type"
     )
-    return owned.join(d, "project_id").select(
+    return pairs.join(e, "project_id").select(
         KEY, "via_account_number", "project_id", "experiment_id", "status", "activation_mode",
         "experiment_type",
     )

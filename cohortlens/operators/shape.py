@@ -51,8 +51,3 @@ def union_cohorts(active: DataFrame, churned: DataFrame) -> DataFrame:
     a = active.withColumn("end_date", F.col("end_date").cast("timestamp_ntz"))
     c = churned.withColumn("end_date", F.col("end_date").cast("timestamp_ntz"))
     return a.unionByName(c).distinct()
-
-
-def report_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Sort ascending by ``columns`` with NULLs last (binary string order)."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportParams
-from cohortlens.operators.filters import started_experiments, web_projects
+from cohortlens.functions.columns import tenure_months
+from cohortlens.operators.dates import first_won_date, last_churn_date
+from cohortlens.operators.filters import churn_opportunities, started_experiments, web_projects
 from cohortlens.operators.ranking import top_k
 from cohortlens.operators.usage import bucket_columns, key_usage
 from cohortlens.plans.cohorts import ACTIVE, CHURN, active_cohort_global, cohort_union
@@ -88,7 +90,8 @@ def unmatched_account_keys(t: Tables, params: ReportParams) -> DataFrame:
     """Active accounts whose key reaches no product data (NULL key, or no
     project under it in any platform or status), so their usage reads as zero."""
     cohort = active_cohort_global(t, params).select("account_id", KEY).distinct()
-    admins = t.projects.select(F.col("admin_account_id")).filter(F.col("admin_account_id").isNotNull())
+    # Distinct, since Spark cannot split the right side of an anti join.
+    admins = t.projects.select("admin_account_id").filter(F.col("admin_account_id").isNotNull()).distinct()
     return cohort.join(admins, F.col(KEY) == F.col("admin_account_id"), "left_anti").select(
         "account_id", KEY,
         F.when(F.col(KEY).isNull(), F.lit("no key")).otherwise(F.lit("no product")).alias("reason"),
@@ -184,18 +187,16 @@ def churn_reason_mix(t: Tables, params: ReportParams) -> DataFrame:
 
     Each account's vertical comes from its industry; an account whose rows
     name two industries counts under both.  Undated records fall in a NULL
-    quarter; accounts missing from ``accounts`` have a NULL vertical.
+    quarter; accounts missing from ``accounts`` have a NULL vertical.  Copies
+    of an opportunity count once.
     """
-    from cohortlens.operators.filters import churn_opportunities
-
     verticals = (
         t.accounts.select("account_id", "industry_id").distinct()
         .join(t.industries, "industry_id", "left")
         .select("account_id", F.col("industry_name").alias("vertical"))
         .distinct()
     )
-    churn = churn_opportunities(t.opportunities, params).select(
-        "opportunity_id", "account_id", "churn_category", "lost_reason",
+    churn = churn_opportunities(t.opportunities, params).dropDuplicates(["opportunity_id"]).select( "account_id", "churn_category", "lost_reason",
         F.trunc("close_date", "quarter").alias("quarter"),
     )
     return churn.join(verticals, "account_id", "left").groupBy(
@@ -206,30 +207,132 @@ def churn_reason_mix(t: Tables, params: ReportParams) -> DataFrame:
     )
 
 
+def _start_and_churn(t: Tables, params: ReportParams) -> DataFrame:
+    """Per account of ``accounts`` with a start date: ``start_date``,
+    ``churn_date`` and whether its churn date is unknown (``undated``).
+
+    A churn before the start belongs to an earlier subscription and does not
+    count."""
+    starts = first_won_date(t.opportunities, params).filter(F.col("start_date").isNotNull())
+    ends = last_churn_date(t.opportunities, params).select(
+        "account_id", F.to_date("end_date").alias("churn_date"), F.col("end_date").isNull().alias("undated")
+    )
+    known = t.accounts.select("account_id").distinct().join(starts, "account_id").join(ends, "account_id", "left")
+    return known.select(
+        "account_id", "start_date", F.when(F.col("churn_date") >= F.col("start_date"), F.col("churn_date")).alias("churn_date"),
+        F.coalesce("undated", F.lit(False)).alias("undated"),
+    )
+
+
 def retention_by_start_month(t: Tables, params: ReportParams,
                              horizons: tuple[int, ...] = (6, 12, 24)) -> DataFrame:
-    """Share of accounts still without a churn date n months after their
-    first won start, per start month.
-
-    Accounts are those of ``accounts`` with a start date.  An account counts as
-    retained at n months when its churn date is unknown or later than the
-    start plus n months; one whose start plus n months is after the report
-    date is not yet measurable and is left out of that horizon.
+    """Accounts still without a churn n months after their first won start, per
+    start month.
+
+    ``accounts`` counts the accounts whose history is dated and
+    ``undated_churn`` those with a churn of unknown date, which no horizon
+    counts.  An account is retained at n months when it has no churn after its
+    start or a later one than the start plus n months; one whose start plus n
+    months is after the report date is not yet measurable.
     """
-    from cohortlens.plans.cohorts import account_lifecycle
-
     params = params.resolve()
-    life = account_lifecycle(t, params).filter(F.col("start_date").isNotNull())
     report_day = F.to_date(F.lit(params.as_of_text).cast("timestamp_ntz"))
+    dated = ~F.col("undated")
     cols = []
     for n in horizons:
         horizon = F.add_months(F.col("start_date"), n)
-        measurable = horizon <= report_day
+        measurable = dated & (horizon <= report_day)
         kept = measurable & (F.col("churn_date").isNull() | (F.col("churn_date") > horizon))
         cols += [
             F.count_if(measurable).alias(f"measurable_{n}m"),
             F.count_if(kept).alias(f"retained_{n}m"),
         ]
-    return life.groupBy(F.trunc("start_date", "month").alias("start_month")).agg(
-        F.count(F.lit(1)).alias("accounts"), *cols
+    return _start_and_churn(t, params).groupBy(F.trunc("start_date", "month").alias("start_month")).agg(
+        F.count_if(dated).alias("accounts"), F.count_if("undated").alias("undated_churn"), *cols
+    )
+
+
+def cohort_retention_curve(t: Tables, params: ReportParams) -> DataFrame:
+    """Share of each start-month cohort still active after every whole number
+    of months up to the report month.
+
+    Accounts with a churn of unknown date are counted apart, as
+    ``undated_churn``.  An account is retained at n months if it has no churn
+    after its start or completed n months before it.
+    """
+    params = params.resolve()
+    report_month = F.trunc(F.lit(params.as_of_text).cast("timestamp_ntz"), "month")
+    tenure = tenure_months(F.col("start_date").cast("timestamp_ntz"), F.col("churn_date").cast("timestamp_ntz"))
+    lived = _start_and_churn(t, params).select(
+        F.trunc("start_date", "month").alias("cohort_month"), "undated", tenure.cast("int").alias("lived")
+    )
+    # One row per cohort and number of months lived: a few hundred months each.
+    sums = lived.groupBy("cohort_month", "undated", "lived").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = sums.groupBy("cohort_month").agg(
+        F.sum(F.when(F.col("undated"), 0).otherwise(F.col("n"))).alias("accounts"),
+        F.sum(F.when(F.col("undated"), F.col("n")).otherwise(0)).alias("undated_churn"),
+        F.collect_list(F.when(~F.col("undated") & F.col("lived").isNotNull(), F.struct("lived", "n"))).alias("churned"),
+    )
+    months = F.months_between(report_month, F.col("cohort_month")).cast("int")
+    points = cohorts.filter(months >= 1).select("*", F.explode(F.sequence(F.lit(0), months - 1)).alias("months_since_start"))
+    lost = F.aggregate(
+        "churned", F.lit(0).cast("long"),
+        lambda total, c: total + F.when(c["lived"] < F.col("months_since_start"), c["n"]).otherwise(0),
+    )
+    return points.withColumn("retained", F.col("accounts") - lost).select(
+        "cohort_month", "months_since_start", "accounts", "undated_churn", "retained",
+        F.when(F.col("accounts") > 0, F.col("retained") / F.col("accounts")).alias("retention"),
+    )
+
+
+def experiment_velocity_trend(t: Tables, params: ReportParams) -> DataFrame:
+    """Started experiments per admin account and month, with the change against
+    the calendar month before.
+
+    A month without experiments has a row only right after one with some, and
+    no row lies after the latest month of any admin account.
+    """
+    activity = experiment_monthly_activity(t, params)
+    latest = activity.agg(F.max("month").alias("latest"))
+    here = activity.select("admin_account_id", "month", "experiments", F.lit(0).cast("long").alias("previous"))
+    after = activity.select("admin_account_id", F.add_months("month", 1).alias("month"), F.lit(0).cast("long"), "experiments")
+    months = here.union(after).groupBy("admin_account_id", "month").agg(
+        F.sum("experiments").alias("experiments"), F.sum("previous").alias("previous_experiments")
+    )
+    # The latest month is one row.
+    return months.join(F.broadcast(latest), F.col("month") <= F.col("latest")).select(
+        "admin_account_id", "month", "experiments", "previous_experiments",
+        (F.col("experiments") - F.col("previous_experiments")).alias("change"),
+    )
+
+
+def crm_billing_reconciliation(t: Tables, params: ReportParams) -> DataFrame:
+    """Accounts whose subscriber flag and billing state disagree, with the
+    largest revenue among the account's rows."""
+    paying = t.billing_customers.filter(F.col("current_subscription_state_id").isin(list(params.active_states)))
+    billed = t.subscriptions.join(paying, F.col("account_code") == F.col("customer_id"), "left_semi").select("account_id").distinct()
+    accounts = t.accounts.groupBy("account_id").agg(
+        F.coalesce(F.max(F.col("recurly_subscriber") == params.subscriber_flag), F.lit(False)).alias("flagged"),
+        F.max("monthly_recurring_revenue").alias("monthly_recurring_revenue"),
+    )
+    joined = accounts.join(billed.withColumn("billed", F.lit(True)), "account_id", "left")
+    has_billing = F.coalesce("billed", F.lit(False))
+    return joined.filter(F.col("flagged") != has_billing).select(
+        "account_id", F.when(F.col("flagged"), "flagged, not billed").otherwise("billed, not flagged").alias("issue"),
+        "monthly_recurring_revenue",
+    )
+
+
+def audience_conflicts(current: DataFrame) -> DataFrame:
+    """Running experiments of one project that name the same audience, with the
+    number of the others.  ``current`` holds each experiment's latest version."""
+    targets = current.filter(F.col("status") == "Running").select(
+        F.col("account_id").alias("project_id"),
+        F.explode(F.array_distinct(F.regexp_extract_all("audiences", F.lit("[0-9]+"), 0))).alias("audience_id"), "experiment_id",
     )
+    # Counted before the join, so a large project's rows combine map-side.
+    shared = targets.groupBy("project_id", "audience_id").agg((F.count(F.lit(1)) - 1).alias("other_experiments")).filter("other_experiments > 0")
+    return targets.join(
+        shared.withColumnsRenamed({"project_id": "_project", "audience_id": "_audience"}),
+        F.col("project_id").eqNullSafe(F.col("_project")) & (F.col("audience_id") == F.col("_audience")),
+    ).select("project_id", "audience_id", "experiment_id", "other_experiments")

@@ -4,23 +4,24 @@ Everything lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local session without that setting gets a
 fresh folder of its own.
 
-Report tables are append-only and versioned.  Each write adds a new
-``run_id`` partition (per table partition, e.g. per snapshot date), and a read
-returns only the latest run of each partition, so a rerun replaces the
-previous run's rows without deleting any file.  A write becomes visible only
-when its Spark job commits, so a job that dies halfway leaves the previous
-version in force.
+Report tables are append-only and versioned.  Each write adds a new run folder
+and then commits a manifest that names the run holding each partition (e.g.
+each snapshot date).  Readers follow the newest manifest, so a rerun replaces
+the previous rows, an empty one included, without deleting any file, and a job
+that dies halfway leaves the previous version in force.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run_id"
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -61,92 +62,111 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+class Manifest:
+    """The committed state of a table: a small JSON file, written last.
+
+    Every commit adds a file with the next number, and readers look only at
+    the newest, so a run that dies halfway is never seen.  One writer at a
+    time may commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = f"{path}/_manifests"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path
+        return jvm, path, path(self.folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _newest(self) -> int:
+        _, path, fs = self._fs()
+        if not fs.exists(path(self.folder)):
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(path(self.folder))]
+        return max([int(n.removesuffix(".json")) for n in names if n.endswith(".json")], default=0)
+
+    def read(self) -> dict:
+        """The newest committed state; empty before the first commit."""
+        newest = self._newest()
+        if not newest:
+            return {}
+        jvm, path, fs = self._fs()
+        stream = fs.open(path(f"{self.folder}/{newest:012d}.json"))
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def commit(self, state: dict) -> None:
+        _, path, fs = self._fs()
+        name = f"{self.folder}/{self._newest() + 1:012d}"
+        draft, final = path(f"{name}.{uuid.uuid4().hex}.tmp"), path(f"{name}.json")
+        stream = fs.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(state).encode()))
+        finally:
+            stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer committed to {self.folder}")
+
+
 class VersionedTable:
     """An append-only Parquet table whose latest run replaces earlier ones,
-    per value of the partition columns.
+    per value of the partition column if there is one.
 
-    Layout: ``<path>/<partition>=<value>/.../run_id=<run>/part-*.parquet``.
-    The latest run of each partition is found by listing folder names (file
-    metadata, one entry per partition and run), and only those folders are
-    read.
+    Layout: ``<path>/run_id=<run>/[<partition>=<value>/]part-*.parquet``.  The
+    manifest names the run that holds each partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
-
-    def write(self, df: DataFrame, run_id: str | None = None) -> str:
-        """Write ``df`` as a new run and return its run id."""
-        run_id = run_id or new_run_id()
+        self.partition_by = partition_by
+        self.manifest = Manifest(spark, self.path)
+
+    def write(self, df: DataFrame, covers: Iterable = ()) -> str:
+        """Write ``df`` as a new run and return its run id.
+
+        With a partition column, the run replaces the partitions it has rows
+        for and those that ``covers`` lists, which become empty if it has none.
+        """
+        run_id = new_run_id()
+        folder = f"{self.path}/{RUN_COLUMN}={run_id}"
+        state = self.manifest.read()
         if self.partition_by:
-            (
-                df.withColumn(RUN_COLUMN, F.lit(run_id))
-                .write.mode("append")
-                .partitionBy(*self.partition_by, RUN_COLUMN)
-                .parquet(self.path)
-            )
+            df.write.partitionBy(self.partition_by).parquet(folder)
+            written = self._partitions(folder)
+            parts = state.get("parts", {}) | {str(value): None for value in covers} | written
         else:
-            # A run of its own folder, written even when empty, so an empty
-            # result replaces the previous one.
-            df.write.mode("errorifexists").parquet(f"{self.path}/{RUN_COLUMN}={run_id}")
+            df.write.parquet(folder)
+            parts = {"": folder}
+        self.manifest.commit({"schema": df.schema.jsonValue(), "parts": parts})
         return run_id
 
-    def _fs(self):
+    def _partitions(self, folder: str) -> dict[str, str]:
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        jvm, fs = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path)))
-
-    def _folders(self, path: str, column: str) -> dict[str, str]:
-        """Sub-folders ``column=value`` of ``path``, by value."""
-        jvm, fs = self._fs()
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(jpath):
-            return {}
-        found = {}
-        prefix = f"{column}="
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                found[name[len(prefix):]] = f"{path}/{name}"
-        return found
-
-    def latest_paths(self, where: dict[str, set[str]] | None = None) -> list[str]:
-        """Folders of the latest run of every partition (optionally only of
-        partitions whose values are in ``where``)."""
-        level = [self.path]
-        for column in self.partition_by:
-            wanted = (where or {}).get(column)
-            nxt = []
-            for base in level:
-                for value, folder in self._folders(base, column).items():
-                    if wanted is None or value in wanted:
-                        nxt.append(folder)
-            level = nxt
-        latest = []
-        for base in level:
-            runs = self._folders(base, RUN_COLUMN)
-            if runs:
-                latest.append(runs[max(runs)])
-        return latest
-
-    def runs(self) -> set[str]:
-        """Run ids present in any partition."""
-        level = [self.path]
-        for column in self.partition_by:
-            level = [f for base in level for f in self._folders(base, column).values()]
-        return {run for base in level for run in self._folders(base, RUN_COLUMN)}
-
-    def read(self, where: dict[str, set[str]] | None = None) -> DataFrame:
-        """The latest run of every partition, without the run column."""
-        paths = self.latest_paths(where)
-        if not paths:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{self.partition_by}="
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        return {n[len(prefix):]: f"{folder}/{n}" for n in names if n.startswith(prefix)}
+
+    def read(self) -> DataFrame:
+        """The latest run of every partition."""
+        state = self.manifest.read()
+        if not state:
             raise FileNotFoundError(f"no runs under {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(RUN_COLUMN)
+        schema = StructType.fromJson(state["schema"])
+        return read_folders(self.spark, self.path, [p for p in state["parts"].values() if p], schema)
+
+
+def read_folders(spark: SparkSession, base: str, folders: list[str], schema: StructType) -> DataFrame:
+    """Rows of some run folders of a table; an empty table if there are none."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.option("basePath", base).schema(schema).parquet(*folders)
+    return rows.select(*schema.names)
 
 
 def table_location(spark: SparkSession, name: str, source: str = "") -> str:

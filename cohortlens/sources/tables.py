@@ -9,6 +9,8 @@ filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,37 +91,59 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+#: Files whose schema was found right: application, path, modification time.
 _CHECKED: set[tuple[str, str, int]] = set()
 
 
-def _stamp(spark: SparkSession, path: str) -> int:
-    """Latest modification time under ``path`` (file or folder)."""
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The data files under ``path`` (file or folder), with modification times."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    if not status.isDirectory():
-        return int(status.getModificationTime())
-    return max([int(status.getModificationTime())]
-               + [int(s.getModificationTime()) for s in fs.listStatus(jpath)])
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), int(status.getModificationTime())))
+    return sorted(found)
+
+
+def _footer_schema(spark: SparkSession, file: str) -> T.StructType:
+    """The schema in one file's footer."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(file), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        message = reader.getFooter().getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    converter = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(
+        spark._jsparkSession.sessionState().conf()
+    )
+    return T.StructType.fromJson(json.loads(converter.convert(message).json()))
 
 
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source table by name with its declared schema.
 
     Rows and values come back exactly as stored: no trimming, case folding,
-    deduplication or filtering.  The stored schema is checked against the
-    declared one once per application and table version (reading it costs a
-    small Spark job over the Parquet footers); the data scan itself is lazy.
+    deduplication or filtering.  Every file's schema is checked against the
+    declared one, since a column missing from one file would read as NULL
+    there.  That reads the footers only, several at a time and once per
+    application and file version; the data scan itself is lazy.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLE_NAMES)}")
     path = table_path(location, name)
     declared = SCHEMAS[name]
-    stamp = (spark.sparkContext.applicationId, path, _stamp(spark, path))
-    if stamp not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(stamp)
+    app = spark.sparkContext.applicationId
+    fresh = [f for f in _files(spark, path) if (app, *f) not in _CHECKED]
+    with ThreadPoolExecutor(16) as pool:
+        for schema in pool.map(lambda f: _footer_schema(spark, f[0]), fresh):
+            check_schema(name, schema, declared)
+    _CHECKED.update((app, *f) for f in fresh)
     return spark.read.schema(declared).parquet(path)
 
 

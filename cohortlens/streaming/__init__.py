@@ -4,10 +4,8 @@ Experiment rows arrive in ``last_modified`` order, some late.  The jobs keep
 result tables current after every micro-batch and restart from their
 checkpoints without losing or doubling rows:
 
-* the stream's offsets and aggregation state live in a checkpoint folder
-  under the shared root;
-* each micro-batch upserts its changed rows into a bucketed versioned table
-  (see :class:`cohortlens.sources.storage.VersionedTable`).  Upserts replace
-  rows by key with totals from the state store (or keep the newer version of a
-  row), so replaying a batch after a failure writes the same result again.
+* the stream's offsets live in a checkpoint folder under the shared root;
+* each micro-batch appends its changes to a merged table (see
+  :class:`cohortlens.streaming.upsert.MergedTable`), which notes the last batch
+  it holds, so a batch replayed after a failure is added exactly once.
 """

@@ -4,6 +4,7 @@ project and day, and the current state of every experiment."""
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from cohortlens.config import ReportParams
 from cohortlens.operators.filters import started_experiments, web_projects
 from cohortlens.sources.storage import materialize, shared_root
+from cohortlens.sources.tables import SCHEMAS
 from cohortlens.streaming.sources import stream_table
-from cohortlens.streaming.upsert import AdditiveTable, KeyedTable
+from cohortlens.streaming.upsert import MergedTable
 
 EXPERIMENT_COLUMNS = (
     "experiment_id", "account_id", "experiment_name", "status", "activation_mode",
@@ -24,7 +26,7 @@ EXPERIMENT_COLUMNS = (
 # Version of each stream's query and state layout.  A checkpoint only fits the
 # query that wrote it, so a change to a stream's logic takes a new version
 # (and with it fresh state) instead of failing on restart.
-STATE_VERSIONS = {"feature_usage": 2, "daily_experiments": 1, "current_state": 1}
+STATE_VERSIONS = {"feature_usage": 3, "daily_experiments": 2, "current_state": 2}
 
 
 def state_folder(spark: SparkSession, job: str, location: str) -> str:
@@ -61,21 +63,17 @@ def feature_usage_counts(experiments: DataFrame, pairs: DataFrame,
     )
 
 
-def daily_created_counts(experiments: DataFrame) -> DataFrame:
-    """Distinct experiment ids per project and creation date (rows without a
-    creation time are skipped).  On a stream the distinct step keeps every
-    seen (project, day, id) in state, so late rows are never dropped."""
-    return (
-        experiments.filter(F.col("created_gae").isNotNull())
-        .select(
-            F.col("account_id").alias("project_id"),
-            F.to_date("created_gae").alias("day"),
-            "experiment_id",
-        )
-        .dropDuplicates(["project_id", "day", "experiment_id"])
-        .groupBy("project_id", "day")
-        .agg(F.count(F.lit(1)).alias("created"))
-    )
+def created_experiments(experiments: DataFrame) -> DataFrame:
+    """Distinct (project_id, day, experiment_id) of experiments with a creation
+    time."""
+    return experiments.filter(F.col("created_gae").isNotNull()).select(
+        F.col("account_id").alias("project_id"), F.to_date("created_gae").alias("day"), "experiment_id"
+    ).distinct()
+
+
+def daily_counts(created: DataFrame) -> DataFrame:
+    """Created experiments per project and day."""
+    return created.groupBy("project_id", "day").agg(F.count(F.lit(1)).alias("created"))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -94,20 +92,18 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ).select(*EXPERIMENT_COLUMNS)
 
 
-def _run(query_builder, folder: str, upsert, available_now: bool = True):
-    writer = (
-        query_builder.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda batch, _batch_id: upsert(batch))
+def _keep_current(stream: DataFrame, folder: str, table: MergedTable, changes: Callable[[DataFrame], DataFrame], wait: bool):
+    """Add the changes of each micro-batch of ``stream`` to ``table``."""
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(lambda batch, batch_id: table.add(changes(batch), batch_id))
+        .trigger(availableNow=True)
+        .start()
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def batch_tag(batch_id: int) -> str:
-    """Run id of a micro-batch's output: sortable and the same on replay."""
-    return f"batch-{batch_id:020d}"
+    if wait:
+        query.awaitTermination()
+        return table
+    return table, query
 
 
 def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportParams, *,
@@ -118,21 +114,20 @@ def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportP
 
     Each micro-batch is first counted per project (partial counts combine
     before any shuffle, so a project with a large share of the rows is never a
-    hot partition), then joined to the web-project pairs, counted per admin
-    and added to the stored totals.  The batch id tags each addition, so a
-    replayed batch is not added twice; no aggregation state is kept in the
-    stream itself.
+    hot partition), then joined to the web-project pairs and counted per admin.
     """
     from cohortlens.sources.tables import scan_table
 
     folder = folder or state_folder(spark, "feature_usage", location)
     pairs = materialize(web_project_pairs(scan_table(spark, location, "projects"), params))
-    table = AdditiveTable(spark, f"{folder}/table", ["admin_account_id"])
     cond, manual = params.activation_modes
     mv, mp = params.experiment_types
     counted = ("experiments", "conditional", "manual", "multivariate", "multipage")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("admin_account_id").agg(*[F.sum(c).alias(c) for c in counted])
+
+    def changes(batch: DataFrame) -> DataFrame:
         per_project = started_experiments(batch, params).groupBy("project_id").agg(
             F.count(F.lit(1)).alias("experiments"),
             F.count_if(F.col("activation_mode") == cond).alias("conditional"),
@@ -140,59 +135,34 @@ def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportP
             F.count_if(F.col("experiment_type") == mv).alias("multivariate"),
             F.count_if(F.col("experiment_type") == mp).alias("multipage"),
         )
-        per_admin = per_project.join(pairs, "project_id").groupBy("admin_account_id").agg(
-            *[F.sum(c).alias(c) for c in counted]
-        )
-        table.add(per_admin, batch_tag(batch_id))
+        return totals(per_project.join(pairs, "project_id"))
 
+    schema = "admin_account_id string, " + ", ".join(f"{c} bigint" for c in counted)
+    table = MergedTable(spark, f"{folder}/table", schema, totals)
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(add_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-        return table
-    return table, query
+    return _keep_current(stream, folder, table, changes, wait)
 
 
 def run_daily_experiments_stream(spark: SparkSession, location: str, *,
                                  max_files_per_trigger: int | None = None,
                                  folder: str | None = None, wait: bool = True):
     """Stream experiments and keep distinct created experiments per project
-    and day current."""
+    and day current.  The table holds the distinct experiments, so late rows
+    count whenever they arrive and the stream itself keeps no state."""
     folder = folder or state_folder(spark, "daily_experiments", location)
+    table = MergedTable(spark, f"{folder}/table", "project_id string, day date, experiment_id bigint",
+                        lambda rows: rows.distinct(), daily_counts)
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    table = KeyedTable(spark, f"{folder}/table", ["project_id", "day"])
-    query = _run(daily_created_counts(stream), folder, table.upsert)
-    if wait:
-        query.awaitTermination()
-        return table
-    return table, query
+    return _keep_current(stream, folder, table, created_experiments, wait)
 
 
 def run_current_state_stream(spark: SparkSession, location: str, *,
                              max_files_per_trigger: int | None = None,
                              folder: str | None = None, wait: bool = True):
-    """Stream experiment rows and upsert each experiment's latest version into
-    a current-state table keyed by experiment id.  A stored row is replaced
-    only by a row with a greater ``last_modified``."""
+    """Stream experiment rows and keep each experiment's latest version."""
     folder = folder or state_folder(spark, "current_state", location)
+    declared = SCHEMAS["experiments"]
+    schema = ", ".join(f"{c} {declared[c].dataType.simpleString()}" for c in EXPERIMENT_COLUMNS)
+    table = MergedTable(spark, f"{folder}/table", schema, latest_versions)
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    table = KeyedTable(spark, f"{folder}/table", ["experiment_id"])
-
-    def upsert(batch: DataFrame) -> None:
-        table.upsert(latest_versions(batch), combine=latest_versions)
-
-    writer = (
-        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda batch, _batch_id: upsert(batch))
-        .trigger(availableNow=True)
-    )
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-        return table
-    return table, query
+    return _keep_current(stream, folder, table, latest_versions, wait)

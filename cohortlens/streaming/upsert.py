@@ -1,94 +1,59 @@
-"""Keyed upserts into bucketed versioned tables."""
+"""Keyed tables that streams keep current, one micro-batch at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cohortlens.sources.storage import VersionedTable
+from cohortlens.sources.storage import RUN_COLUMN, Manifest, new_run_id, read_folders
 
-BUCKET = "bucket"
+FAN_IN = 8
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+class MergedTable:
+    """A table made of the changes of many batches, merged when it is read.
 
+    A batch only appends its own rows.  ``combine`` merges rows of one key; it
+    must give the same result in any order and grouping, like a sum, a maximum
+    or a distinct.  Whenever ``FAN_IN`` runs of one level have gathered, they
+    are merged into one run of the next level, so a row is rewritten a number
+    of times that grows with the logarithm of the number of batches.
 
-class KeyedTable:
-    """A table keyed by ``keys`` and split into ``buckets`` hash buckets.
-
-    An upsert rewrites only the buckets its rows fall into, as a new run of
-    those buckets; readers see the latest run of every bucket.
+    The manifest holds the live runs and the last batch, and is committed once
+    per batch: a batch that died halfway is replayed in full, and one that was
+    committed is skipped when replayed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
-        self.keys = list(keys)
-        self.buckets = buckets
-        self.table = VersionedTable(spark, path, partition_by=(BUCKET,))
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame],
+                 view: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema)
+        self.combine = combine
+        self.view = view
+        self.manifest = Manifest(spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.table.exists():
-            raise FileNotFoundError(self.table.path)
-        return self.table.read().drop(BUCKET)
-
-    def upsert(self, rows: DataFrame,
-               combine: Callable[[DataFrame], DataFrame] | None = None,
-               run_id: str | None = None) -> None:
-        """Merge ``rows`` into the table.
-
-        ``rows`` holds one row per key.  Without ``combine`` a new row
-        replaces the stored row with its key.  With ``combine``, the stored
-        and new rows of the touched buckets go through ``combine``, which must
-        return one row per key.
-        """
-        columns = rows.columns
-        rows = rows.withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
-        try:
-            stored = None
-            if self.table.exists():
-                # At most `buckets` values, so collecting them is bounded.
-                touched = {str(r[0]) for r in rows.select(BUCKET).distinct().collect()}
-                paths = self.table.latest_paths({BUCKET: touched})
-                if paths:
-                    stored = self.table.read({BUCKET: touched}).select(*columns)
-            fresh = rows.select(*columns)
-            if combine is None:
-                merged = fresh
-                if stored is not None:
-                    kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
-                    merged = kept.unionByName(fresh)
-            elif stored is None:
-                merged = fresh
-            else:
-                merged = combine(stored.unionByName(fresh))
-            # One task per bucket writes that bucket's file; choose `buckets`
-            # so that a bucket holds a few hundred megabytes of state.
-            out = merged.select(*columns).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-            self.table.write(out.repartition(self.buckets, BUCKET), run_id)
-        finally:
-            rows.unpersist()
-
+        """The current table; empty before the first batch."""
+        return self.view(self.combine(self._rows(self.manifest.read().get("runs", []))))
 
-class AdditiveTable(KeyedTable):
-    """A keyed table of counts to which each micro-batch adds its own counts.
+    def _rows(self, runs: list[dict]) -> DataFrame:
+        return read_folders(self.spark, self.path, [r["folder"] for r in runs], self.schema)
 
-    A batch's run is tagged with the batch id, so a batch replayed after a
-    failure is recognised and not added twice.
-    """
-
-    def applied(self, tag: str) -> bool:
-        return tag in self.table.runs()
+    def _write(self, rows: DataFrame, level: int) -> dict:
+        folder = f"{self.path}/{RUN_COLUMN}={new_run_id()}"
+        rows.select(*self.schema.names).write.parquet(folder)
+        return {"folder": folder, "level": level}
 
-    def add(self, rows: DataFrame, tag: str) -> None:
-        """Add ``rows`` (one row per key, numeric value columns) unless the
-        batch ``tag`` was already applied."""
-        if self.applied(tag):
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of batch ``batch_id`` unless that was done before."""
+        state = self.manifest.read() or {"runs": [], "batch": -1}
+        if batch_id <= state["batch"]:
             return
-        values = [c for c in rows.columns if c not in self.keys]
-
-        def total(both: DataFrame) -> DataFrame:
-            return both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
-
-        self.upsert(rows, combine=total, run_id=tag)
+        runs, level = [*state["runs"], self._write(rows, 0)], 0
+        while len(full := [r for r in runs if r["level"] == level]) >= FAN_IN:
+            runs = [r for r in runs if r["level"] != level] + [self._write(self.combine(self._rows(full)), level + 1)]
+            level += 1
+        self.manifest.commit({"runs": runs, "batch": batch_id})

@@ -1,27 +1,32 @@
-"""The churn model is checked on held-out rows: trained on part of the
-labelled report rows, it must rank churned rows above active ones better
-than chance on the rest."""
+"""The churn model learns a made-up signal, and scores every active account once."""
+
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from cohortlens import jobs, load_tables
-from cohortlens.plans.model import churn_model_pipeline, labelled_features
+from cohortlens import jobs
+from cohortlens.plans.model import FEATURES, INDICATORS, churn_model_pipeline
 
 
-def test_held_out_ranking_beats_chance(spark, data_dir):
-    t = load_tables(spark, f"{data_dir}/sf0.1")
-    p = jobs.default_params().resolve()
-    data = labelled_features(t, p).withColumn("_fold", F.abs(F.xxhash64("account_id")) % 4)
-    train, test = data.filter("_fold != 0"), data.filter("_fold = 0")
-    model = churn_model_pipeline(p).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc > 0.6
+def test_held_out_ranking_finds_a_made_up_signal(spark):
+    """Accounts that experiment little churn more often."""
+    random.seed(5)
+    rows = []
+    for i in range(600):
+        used = random.random()
+        features = [used if c == "number_of_experiments" else random.random() for c in (*FEATURES, *INDICATORS)]
+        rows.append((i, float(random.random() > used), *features))
+    data = spark.createDataFrame(rows, ["id", "label", *FEATURES, *INDICATORS])
+    model = churn_model_pipeline().fit(data.filter("id % 4 != 0"))
+    held_out = model.transform(data.filter("id % 4 = 0"))
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(held_out) > 0.7
 
 
-def test_scores_every_active_row(spark, data_dir):
+def test_scores_every_active_account_once(spark, data_dir):
     loc = f"{data_dir}/sf0.01"
     scored = jobs.churn_risk_model(spark, loc)
-    active = jobs.churn_features(spark, loc).filter(F.col("status") == "active")
-    assert scored.count() == active.count()
+    active = jobs.churn_features(spark, loc).filter(F.col("status") == "active").select("account_id").distinct()
+    ids = [r.account_id for r in scored.select("account_id").collect()]
+    assert sorted(ids) == sorted(r.account_id for r in active.collect())
     assert scored.filter((F.col("churn_risk") < 0) | (F.col("churn_risk") > 1)).isEmpty()

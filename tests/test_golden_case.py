@@ -11,7 +11,8 @@ from decimal import Decimal
 import pytest
 
 from cohortlens import ReportParams
-from cohortlens.plans import reports
+from cohortlens.operators import dates, detail, filters, joins
+from cohortlens.plans import cohorts, insights, membership, reports
 from tests.builders import (account, cancelled, experiment, industries, make_tables, plans,
                             project, users, won)
 
@@ -117,3 +118,100 @@ def test_order_positions(golden):
         (1, "a", "active"), (2, "b", "active"), (3, "d", "active"),
         (4, "b", "churn"), (5, "c", "churn"),
     ]
+
+
+def _rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
+P = ReportParams(as_of=AS_OF)
+
+
+def test_membership(golden):
+    ids = lambda df: sorted(r.account_id for r in df.collect())
+    assert ids(membership.active_subscribers(golden, P)) == ["a", "b", "d"]
+    assert ids(membership.churned_subscribers(golden, P)) == ["b", "c"]
+    assert ids(joins.without_subscription(golden.accounts, golden.subscriptions)) == ["d"]
+    assert ids(membership.territory_accounts(golden, P)) == ["a", "b", "c", "d"]
+    assert ids(filters.premium_plans(golden.accounts, P)) == ids(filters.external_customers(golden.accounts, P)) == ["a", "b", "c", "d"]
+
+
+def test_territory_needs_an_exact_seat_and_region(spark):
+    seat = lambda account_id, user, role: dict(team_member_id=f"t-{account_id}", account_id=account_id, user_id=user, team_member_role=role)
+    manager = "Customer Success Manager"
+    t = make_tables(
+        spark, users=users(), industries=industries(),
+        accounts=[account("region", region="EMEA "), account("unknown", owner_id="gone"), *(account(x, owner_id="u-plain") for x in ("seat", "case", "role")),
+                  account("owner", owner_id="u-territory"), account("owner-seat", owner_id="u-territory")],
+        team_members=[seat("seat", "u-territory", manager), seat("case", "u-territory", manager.lower()), seat("role", "u-plain", manager),
+                      seat("owner-seat", "gone", manager)],
+    )
+    assert _rows(membership.territory_accounts(t, P), "account_id") == [("owner-seat",), ("seat",)]
+    assert _rows(joins.account_team(t.accounts, t.team_members, t.users), "account_id", "team_member_role", "member_user_id", "member_role_id")[0] == (
+        "case", manager.lower(), "u-territory", "00E00000023j1rV0IF")
+
+
+def test_lookups(golden):
+    owners = joins.account_owner_industry(golden.accounts, golden.users, golden.industries)
+    assert _rows(owners, "account_id", "user_name", "user_role_id", "vertical") == [(x, "Owner", "R-other", "Software") for x in "abcd"]
+    billing = joins.account_billing_state(golden.accounts, golden.subscriptions, golden.billing_customers, golden.plans)
+    assert _rows(billing, "account_id", "subscription_id", "customer_id", "plan_id", "state_id") == [
+        ("a", "s-a", "ca", 5, 1), ("b", "s-b1", "cb1", 5, 1), ("b", "s-b2", "cb2", 5, 2), ("c", "s-c", "cc", 5, 2), ("d", None, None, None, None)]
+
+
+def test_dates_and_opportunities(golden):
+    first, last = dates.first_won_date(golden.opportunities, P), dates.last_churn_date(golden.opportunities, P)
+    assert _rows(first, "account_id", "start_date") == [("a", date(2015, 1, 31)), ("b", date(2015, 11, 1)), ("c", date(2015, 6, 1))]
+    assert _rows(last, "account_id", "end_date") == [("b", date(2016, 1, 1)), ("c", None)]
+    assert filters.won_opportunities(golden.opportunities, P).count() == 4
+    assert filters.churn_opportunities(golden.opportunities, P).count() == 3
+    assert _rows(cohorts.account_lifecycle(golden, P), "account_id", "churn_date", "active_subscriber", "churned_subscriber") == [
+        ("a", None, True, False), ("b", date(2016, 1, 1), True, True), ("c", None, False, True), ("d", None, True, False)]
+
+
+def test_products_and_details(golden):
+    assert _rows(filters.web_projects(golden.projects, P), "project_id") == [("p1",), ("p3",), ("p4",)]
+    assert _rows(filters.started_experiments(golden.experiments, P), "experiment_id") == [(1,), (2,), (3,), (6,), (7,)]
+    cohort = reports.report_cohort(golden, P)
+    pairs = detail.cohort_projects(cohort, golden.projects, P)
+    assert _rows(pairs, "account_number", "project_id") == [("k1", "p1"), ("k2", "p3"), ("k2", "p3"), ("k3", "p4")]
+    expected = [("k1", 1), ("k1", 2), ("k1", 3), *[("k2", 6)] * 4, ("k3", 7)]
+    assert _rows(detail.experiment_detail(cohort, pairs, golden.experiments, P), "account_number", "experiment_id") == expected
+    assert _rows(detail.owned_experiments(cohort, pairs, golden.experiments, P), "account_number", "experiment_id") == expected
+
+
+def test_analyses(golden):
+    assert _rows(insights.shared_account_keys(golden, P), "account_number", "cohort_rows", "accounts", "statuses") == [("k2", 2, 1, 2)]
+    assert _rows(insights.churn_by_vertical(golden, P), "vertical", "active_accounts", "churned_accounts", "active_mrr") == [
+        ("Software", 3, 2, Decimal(11236))]
+    assert _rows(insights.feature_adoption_by_status(golden, P), "status", "accounts", "with_experiments", "conditional_users", "manual_users",
+                 "multivariate_users", "multipage_users") == [("active", 3, 2, 1, 2, 1, 1), ("churn", 2, 2, 0, 1, 0, 0)]
+    assert _rows(insights.unmatched_account_keys(golden, P), "account_id", "reason") == [("d", "no key")]
+    assert _rows(insights.top_experimenting_accounts(golden, P), "rank", "account_number", "number_of_experiments") == [
+        (1, "k2", 4), (2, "k1", 3), (3, "k3", 1)]
+    assert insights.dormant_active_accounts(golden, P).count() == 0
+    later = ReportParams(as_of=datetime(2017, 3, 1, 12))
+    # The churned row that shares key k2 still has a recent experiment before its own end.
+    assert _rows(insights.dormant_active_accounts(golden, later), "account_id") == [("a",)]
+
+
+def test_churn_reasons_count_copies_once(spark):
+    row = cancelled("a", date(2016, 2, 1), oid="o1")
+    t = make_tables(spark, accounts=[account("a")], industries=industries(), opportunities=[row, row, cancelled("a", date(2016, 3, 1), oid="o2"), cancelled("x", None)])
+    assert _rows(insights.churn_reason_mix(t, P), "vertical", "quarter", "churn_records", "accounts") == [
+        ("Software", date(2016, 1, 1), 2, 1), (None, None, 1, 1)]
+
+
+def test_retention(spark, golden):
+    assert _rows(insights.retention_by_start_month(golden, P), "start_month", "accounts", "undated_churn", "measurable_6m", "retained_6m", "measurable_12m") == [
+        (date(2015, 1, 1), 1, 0, 1, 1, 1), (date(2015, 11, 1), 1, 0, 0, 0, 0), (date(2015, 6, 1), 0, 1, 0, 0, 0)]
+    curve = {}
+    for r in insights.cohort_retention_curve(golden, P).orderBy("months_since_start").collect():
+        curve.setdefault(r.cohort_month, []).append((r.accounts, r.undated_churn, r.retained, r.retention))
+    assert curve == {
+        date(2015, 1, 1): [(1, 0, 1, 1.0)] * 14, date(2015, 6, 1): [(0, 1, 0, None)] * 9,
+        date(2015, 11, 1): [(1, 0, 1, 1.0)] * 3 + [(1, 0, 0, 0.0)],
+    }
+    # A churn before the start belongs to an earlier subscription.
+    t = make_tables(spark, accounts=[account("e")], opportunities=[won("e", date(2015, 12, 5)), cancelled("e", date(2015, 1, 1))])
+    assert {r.retained for r in insights.cohort_retention_curve(t, P).collect()} == {1}

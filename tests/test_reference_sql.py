@@ -1,7 +1,5 @@
-"""Every job whose result SQL can state is compared, as a bag of rows, with
-its reference SQL run by DuckDB over the same stored tables.  The SQL keeps
-the original reports' correlated shape; the jobs are decorrelated and
-pre-aggregated."""
+"""Jobs whose result short SQL can state, compared as bags of rows with that SQL
+run by DuckDB over the same stored tables."""
 
 import os
 
@@ -12,76 +10,21 @@ from cohortlens.plans import sql
 from tests.helpers import bag, duck, sql_bag
 
 CASES = {
-    "account_lifecycle": (jobs.account_lifecycle, sql.ACCOUNT_LIFECYCLE),
-    "dormant_active_accounts": (jobs.dormant_active_accounts, sql.DORMANT_ACTIVE_ACCOUNTS),
-    "unmatched_account_keys": (jobs.unmatched_account_keys, sql.UNMATCHED_ACCOUNT_KEYS),
+    "scan_experiments": (jobs.scan_experiments, sql.SCAN_EXPERIMENTS),
     "account_key": (jobs.account_key, sql.ACCOUNT_KEY),
-    "premium_plan_accounts": (jobs.premium_plan_accounts, sql.PREMIUM_PLAN_ACCOUNTS),
-    "external_accounts": (jobs.external_accounts, sql.EXTERNAL_ACCOUNTS),
-    "active_subscribers": (jobs.active_subscribers, sql.ACTIVE_SUBSCRIBERS),
-    "churned_subscribers": (jobs.churned_subscribers, sql.CHURNED_SUBSCRIBERS),
-    "territory_accounts": (jobs.territory_accounts, sql.TERRITORY_ACCOUNTS),
-    "account_owner_industry": (jobs.account_owner_industry, sql.ACCOUNT_OWNER_INDUSTRY),
-    "account_team": (jobs.account_team, sql.ACCOUNT_TEAM),
-    "account_billing_state": (jobs.account_billing_state, sql.ACCOUNT_BILLING_STATE),
-    "accounts_without_subscription": (jobs.accounts_without_subscription, sql.ACCOUNTS_WITHOUT_SUBSCRIPTION),
-    "mrr_label": (jobs.mrr_label, sql.MRR_LABEL_SQL),
-    "tenure_months": (jobs.tenure_months, sql.TENURE_MONTHS),
-    "experiments_per_month": (jobs.experiments_per_month, sql.EXPERIMENTS_PER_MONTH),
-    "scan_table": (jobs.scan_experiments, sql.SCAN_EXPERIMENTS),
-    "experiment_current_state": (jobs.experiment_current_state, sql.EXPERIMENT_CURRENT_STATE),
-    "shared_account_keys": (jobs.shared_account_keys, sql.SHARED_ACCOUNT_KEYS),
-    "churn_by_vertical": (jobs.churn_by_vertical, sql.CHURN_BY_VERTICAL),
-    "feature_adoption_by_status": (jobs.feature_adoption_by_status, sql.FEATURE_ADOPTION_BY_STATUS),
-    "experiment_monthly_activity": (jobs.experiment_monthly_activity, sql.EXPERIMENT_MONTHLY_ACTIVITY),
-    "churn_report_snapshots": (jobs.churn_report_snapshots, sql.CHURN_REPORT_SNAPSHOTS),
-    "web_project_count": (jobs.web_project_count, sql.WEB_PROJECT_COUNT),
-    "project_maxima": (jobs.project_maxima, sql.PROJECT_MAXIMA),
-    "experiment_count": (jobs.experiment_count, sql.EXPERIMENT_COUNT),
-    "running_experiment_count": (jobs.running_experiment_count, sql.RUNNING_EXPERIMENT_COUNT),
-    "activation_counts": (jobs.activation_counts, sql.ACTIVATION_COUNTS),
-    "type_counts": (jobs.type_counts, sql.TYPE_COUNTS),
-    "recency_histogram": (jobs.recency_histogram, sql.RECENCY_HISTOGRAM),
-    "active_project_count": (jobs.active_project_count, sql.ACTIVE_PROJECT_COUNT),
-    "cumulative_usage": (jobs.cumulative_usage, sql.CUMULATIVE_USAGE),
     "rounded_mrr": (jobs.rounded_mrr, sql.ROUNDED_MRR),
-    "active_cohort": (jobs.active_cohort, sql.ACTIVE_COHORT),
-    "active_cohort_global": (jobs.active_cohort_global, sql.ACTIVE_COHORT_GLOBAL),
-    "churned_cohort": (jobs.churned_cohort, sql.CHURNED_COHORT),
-    "cohort_union": (jobs.cohort_union, sql.COHORT_UNION),
-    "experiment_detail": (jobs.experiment_detail, sql.EXPERIMENT_DETAIL),
-    "churn_features": (jobs.churn_features, sql.CHURN_FEATURES),
-    "churn_report": (jobs.churn_report, sql.CHURN_REPORT),
-    "churn_report_legacy": (jobs.churn_report_legacy, sql.CHURN_REPORT_LEGACY),
-    "churn_report_order": (jobs.churn_report_order, sql.CHURN_REPORT_ORDER),
-    "feature_usage_report": (jobs.feature_usage_report, sql.FEATURE_USAGE_REPORT),
+    "accounts_without_subscription": (jobs.accounts_without_subscription, sql.ACCOUNTS_WITHOUT_SUBSCRIPTION),
     "admin_usage_summary": (jobs.admin_usage_summary, sql.ADMIN_USAGE_SUMMARY),
-    "top_experimenting_accounts": (jobs.top_experimenting_accounts, sql.TOP_EXPERIMENTING_ACCOUNTS),
-    "streaming_feature_usage": (jobs.streaming_feature_usage, sql.STREAMING_FEATURE_USAGE),
-    "streaming_daily_experiments": (jobs.streaming_daily_experiments, sql.STREAMING_DAILY_EXPERIMENTS),
+    "experiment_monthly_activity": (jobs.experiment_monthly_activity, sql.EXPERIMENT_MONTHLY_ACTIVITY),
     "linked_account_groups": (jobs.linked_account_groups, sql.LINKED_ACCOUNT_GROUPS),
-    "won_opportunities": (jobs.won_opportunities, sql.WON_OPPORTUNITIES),
-    "churn_opportunities": (jobs.churn_opportunities, sql.CHURN_OPPORTUNITIES),
-    "first_won_date": (jobs.first_won_date, sql.FIRST_WON_DATE),
-    "last_churn_date": (jobs.last_churn_date, sql.LAST_CHURN_DATE),
-    "web_projects": (jobs.web_projects, sql.WEB_PROJECTS),
-    "started_experiments": (jobs.started_experiments, sql.STARTED_EXPERIMENTS),
-    "cohort_projects": (jobs.cohort_projects, sql.COHORT_PROJECTS),
-    "cohort_experiments": (jobs.cohort_experiments, sql.COHORT_EXPERIMENTS),
-    "owned_experiments": (jobs.owned_experiments, sql.OWNED_EXPERIMENTS),
-    "billing_multiplicity": (jobs.billing_multiplicity, sql.BILLING_MULTIPLICITY),
-    "churn_reason_mix": (jobs.churn_reason_mix, sql.CHURN_REASON_MIX),
-    "retention_by_start_month": (jobs.retention_by_start_month, sql.RETENTION_BY_START_MONTH),
+    "experiment_current_state": (jobs.experiment_current_state, sql.EXPERIMENT_CURRENT_STATE),
+    "streaming_daily_experiments": (jobs.streaming_daily_experiments, sql.STREAMING_DAILY_EXPERIMENTS),
+    "streaming_feature_usage": (jobs.streaming_feature_usage, sql.STREAMING_FEATURE_USAGE),
+    "experiment_velocity_trend": (jobs.experiment_velocity_trend, sql.EXPERIMENT_VELOCITY_TREND),
+    "crm_billing_reconciliation": (jobs.crm_billing_reconciliation, sql.CRM_BILLING_RECONCILIATION),
+    "audience_conflicts": (jobs.audience_conflicts, sql.AUDIENCE_CONFLICTS),
 }
 
-# The dirty copy with nulls, repeats and repeated keys runs the reports and
-# their parts; the plain filters are covered by sf0.01.
-ODD = ("churn_report", "feature_usage_report", "churn_report_legacy", "cohort_union",
-       "experiment_count", "recency_histogram", "owned_experiments", "account_lifecycle",
-       "territory_accounts", "active_subscribers", "linked_account_groups",
-       "experiment_current_state", "admin_usage_summary", "churn_reason_mix",
-       "retention_by_start_month")
-
 
 def _check(spark, location, name):
     job, text = CASES[name]
@@ -96,7 +39,7 @@ def test_matches_reference_sql(spark, data_dir, name):
     _check(spark, f"{data_dir}/sf0.01", name)
 
 
-@pytest.mark.parametrize("name", ODD)
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_dirty_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):

@@ -71,7 +71,7 @@ def _check(spark, t, cohort):
 
     cp = cohort_projects(cohort, t.projects, params)
     detail = experiment_detail(cohort, cp, t.experiments, params)
-    owned = owned_experiments(cp, detail)
+    owned = owned_experiments(cohort, cp, t.experiments, params)
     keys = cohort.filter(F.col("account_number").isNotNull()).select("account_number").distinct()
     project_side = cp.groupBy("account_number").agg(
         F.count(F.lit(1)).alias("number_of_web_projects"),

@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens import jobs, scan_table
@@ -35,7 +36,7 @@ def test_scan_fails_on_missing_column(spark):
 
 def test_versioned_table_rerun_replaces(spark):
     path = tempfile.mkdtemp(prefix="vt-") + "/t"
-    table = VersionedTable(spark, path, partition_by=("d",))
+    table = VersionedTable(spark, path, partition_by="d")
     table.write(spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "d int, v string"))
     table.write(spark.createDataFrame([(1, "new")], "d int, v string"))
     assert sorted(tuple(r) for r in table.read().select("d", "v").collect()) == [(1, "new"), (2, "z")]
@@ -57,3 +58,28 @@ def test_empty_rerun_replaces_report(spark):
     table.write(spark.createDataFrame([(1,)], "v int"))
     table.write(spark.createDataFrame([], "v int"))
     assert table.read().count() == 0
+
+
+def test_empty_snapshot_replaces_the_old_one(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", partition_by="d")
+    table.write(spark.createDataFrame([(1, "x"), (2, "z")], "d int, v string"))
+    table.write(spark.createDataFrame([], "d int, v string"), covers=[1])
+    assert [tuple(r) for r in table.read().collect()] == [(2, "z")]
+
+
+def test_failed_rerun_leaves_the_old_report(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t")
+    table.write(spark.createDataFrame([(1,)], "v int"))
+    with pytest.raises(Exception, match="made to fail"):
+        table.write(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("int").alias("v")))
+    assert [r.v for r in table.read().collect()] == [1]
+
+
+@pytest.mark.parametrize("short_first", [True, False])
+def test_scan_fails_if_any_file_lacks_a_column(spark, short_first):
+    path = tempfile.mkdtemp(prefix="bad-") + "/plans.parquet"
+    whole = spark.createDataFrame([(1, "p", "Plan")], SCHEMAS["plans"])
+    for rows in (whole.drop("plan_code"), whole)[::1 if short_first else -1]:
+        rows.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column plan_code"):
+        scan_table(spark, path.removesuffix("/plans.parquet"), "plans")

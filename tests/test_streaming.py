@@ -1,15 +1,18 @@
 """Streaming jobs: the experiment feed split into ordered files arrives over
-several micro-batches, the query stops halfway and restarts from its
-checkpoint, and the result equals the batch computation: no row lost or
+several micro-batches, the query fails twice and restarts from its checkpoint, and the result equals the batch computation: no row lost or
 counted twice, late rows included."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from pyspark.sql import functions as F
 
 from cohortlens import jobs, load_tables
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming import jobs as streams
+from cohortlens.streaming.upsert import FAN_IN, MergedTable
 from tests.helpers import bag
 
 
@@ -30,29 +33,45 @@ def _feed(spark, data_dir, parts=4):
     return loc, f"{root}/state"
 
 
-def _restarted(run, spark, loc, state):
-    table, query = run(spark, loc, max_files_per_trigger=1, folder=state, wait=False)
-    query.processAllAvailable()
-    query.stop()
-    table, query = run(spark, loc, max_files_per_trigger=1, folder=state, wait=False)
-    query.awaitTermination()
-    return table.read()
+def _restarted(run, spark, loc, state, monkeypatch):
+    """Run the stream with a failure in the third batch before the table is
+    written and, after a restart, one right after, before the stream notes the
+    batch as done."""
+    add, calls = MergedTable.add, []
+
+    def failing(after):
+        def broken(table, rows, batch_id):
+            if batch_id == 2 and not after:
+                raise RuntimeError("made to fail")
+            add(table, rows, batch_id)
+            calls.append(batch_id)
+            if batch_id == 2:
+                raise RuntimeError("made to fail")
+        return broken
 
+    for after in (False, True):
+        monkeypatch.setattr(MergedTable, "add", failing(after))
+        with pytest.raises(StreamingQueryException):
+            run(spark, loc, max_files_per_trigger=1, folder=state)
+    assert calls == [0, 1, 2]
+    monkeypatch.setattr(MergedTable, "add", add)
+    return run(spark, loc, max_files_per_trigger=1, folder=state).read()
 
-def test_feature_usage_stream_restarts_exactly(spark, data_dir):
+
+def test_feature_usage_stream_restarts_exactly(spark, data_dir, monkeypatch):
     loc, state = _feed(spark, data_dir)
     p = jobs.default_params()
     run = lambda s, l, **kw: streams.run_feature_usage_stream(s, l, p, **kw)
-    got = _restarted(run, spark, loc, state)
+    got = _restarted(run, spark, loc, state, monkeypatch)
     t = load_tables(spark, loc)
     pairs = streams.web_project_pairs(t.projects, p)
     want = streams.feature_usage_counts(t.experiments, pairs, p)
     assert bag(got.select(*want.columns).collect()) == bag(want.collect())
 
 
-def test_daily_experiments_stream_restarts_exactly(spark, data_dir):
+def test_daily_experiments_stream_restarts_exactly(spark, data_dir, monkeypatch):
     loc, state = _feed(spark, data_dir)
-    got = _restarted(streams.run_daily_experiments_stream, spark, loc, state)
+    got = _restarted(streams.run_daily_experiments_stream, spark, loc, state, monkeypatch)
     e = load_tables(spark, loc).experiments
     want = (e.filter(F.col("created_gae").isNotNull())
             .groupBy(F.col("account_id").alias("project_id"), F.to_date("created_gae").alias("day"))
@@ -60,20 +79,35 @@ def test_daily_experiments_stream_restarts_exactly(spark, data_dir):
     assert bag(got.select(*want.columns).collect()) == bag(want.collect())
 
 
-def test_current_state_is_order_independent(spark, data_dir):
+def test_current_state_is_order_independent(spark, data_dir, monkeypatch):
     loc, state = _feed(spark, data_dir)
-    got = _restarted(streams.run_current_state_stream, spark, loc, state)
+    got = _restarted(streams.run_current_state_stream, spark, loc, state, monkeypatch)
     e = load_tables(spark, loc).experiments
     want = streams.latest_versions(e.orderBy(F.rand(3)))
     assert bag(got.select(*want.columns).collect()) == bag(want.collect())
     assert got.count() == e.select("experiment_id").distinct().count()
 
 
+def _sums(spark):
+    return MergedTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", "k string, n bigint",
+                       lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+
+
 def test_replayed_batch_is_added_once(spark):
-    from cohortlens.streaming.upsert import AdditiveTable
-    table = AdditiveTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", ["k"], buckets=4)
+    table = _sums(spark)
+    assert table.read().count() == 0
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    table.add(rows, "batch-1")
-    table.add(rows, "batch-1")
-    table.add(spark.createDataFrame([("a", 5)], "k string, n bigint"), "batch-2")
-    assert sorted(tuple(r) for r in table.read().select("k", "n").collect()) == [("a", 6), ("b", 2)]
+    table.add(rows, 0)
+    table.add(rows, 0)
+    table.add(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 6), ("b", 2)]
+
+
+def test_small_batches_leave_old_files_alone(spark):
+    table = _sums(spark)
+    runs = []
+    for i in range(FAN_IN + 3):
+        table.add(spark.createDataFrame([(f"k{i % 3}", 1)], "k string, n bigint"), i)
+        runs.append({r["folder"] for r in table.manifest.read()["runs"]})
+    assert [len(b - a) for a, b in zip(runs, runs[1:])] == [1] * (FAN_IN + 2)
+    assert sum(r.n for r in table.read().collect()) == FAN_IN + 3
