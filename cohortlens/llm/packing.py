@@ -13,12 +13,14 @@ padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +34,42 @@ K1, B = 1.2, 0.75
 CACHED_WORDS = 1_000_000
 
 
+#: The first character after Latin text, which normalisation leaves alone but
+#: for its case.
+AFTER_LATIN = "\u0250"
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter by which byte-level tokenizers write each byte: itself if it
+    can be printed, else the next one from code 256 on."""
+    printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class Parts(dict):
+    """The ids of parts of words, found when first asked for."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.letters = model, byte_letters()
+
+    def __missing__(self, part: str) -> bytes:
+        written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        ids = self[part] = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        return ids
+
+
 class Encoder:
     """Token ids of texts, by a tokenizer file of the tokenizers library.
 
     The tokenizer treats words between white space apart, so a word's ids are
     kept for its next occurrence.  ``CACHED_WORDS`` bounds the memory; beyond
-    it the words are encoded anew."""
+    it the words are encoded anew.
+
+    Most of the library's time goes to normalising and splitting.  Where the
+    file asks for lower case, one pattern and byte letters, Latin words are
+    split here and only their parts go to the library's model."""
 
     def __init__(self, path: str, end: int):
         from tokenizers import Tokenizer
@@ -46,24 +78,58 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
+        self.split = None
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)
+        normal = [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", [])]
+        cuts = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if normal == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cuts] == ["Split", "ByteLevel"]:
+            if cuts[0]["invert"] and cuts[0]["behavior"] == "Removed" and not (cuts[1]["use_regex"] or cuts[1]["add_prefix_space"]):
+                self.split = regex.compile(cuts[0]["pattern"]["Regex"] + r"|\n").findall
+        self.special = [t["content"].lower() for t in steps["added_tokens"]]
+        self.parts = Parts(self.tokenizer.model)
 
     def learn(self, words: list[bytes]) -> None:
         for low in range(0, len(words), 2000):
             part = words[low:low + 2000]
-            text = [w.decode() for w in part]
-            found = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in text)])
-            cuts = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
+            text = b"\n".join(part).decode().lower()
+            if self.split and not any(token in text for token in self.special):
+                part = self._learn_latin(part)
+            if part:
+                self._learn_any(part)
+
+    def _learn_latin(self, words: list[bytes]) -> list[bytes]:
+        """Learn the Latin words and return the others."""
+        latin, others = [], []
+        for word in words:
+            text = word.decode()
+            plain = text.isprintable() and (text.isascii() or max(text) < AFTER_LATIN)
+            (latin if plain else others).append(word)
+        at, ids = 0, []
+        for part in self.split(b"\n".join([*latin, b""]).decode().lower()):
+            if part == "\n":
+                self.known[latin[at]] = b"".join(ids)
+                at, ids = at + 1, []
+            else:
+                ids.append(self.parts[part])
+        return others
+
+    def _learn_any(self, words: list[bytes]) -> None:
+        text = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in text)])
+        cuts = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
 
     def __call__(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text and its end; of a null text, the end alone."""
         split = [(t or b"").split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        new = set().union(*split).difference(self.known)
         if new and len(self.known) + len(new) > CACHED_WORDS:
             self.known = {}
-            new = {w for words in split for w in words}
+            self.parts.clear()
+            new = set().union(*split)
         self.learn(sorted(new))
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), self.end]), "<u4") for words in split]
 

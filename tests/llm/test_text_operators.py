@@ -147,6 +147,19 @@ def test_packing_round_trip(spark, corpus):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_encoder_agrees_with_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [
+        "It's plain TEXT, isn't it? 1234 x2", "\u0130stanbul \u00df\u1e9e \u00b2x\u00bd \u0149a a\u00adb a\u0085b a\u00a0b", "\u039f\u0394\u039f\u03a3 e\u0301t\u00e9 \u4f60\u597d",
+        "a<|EndOfText|>b <|endoftext|> c", " \x1f a\x7fb ", "",
+    ]
+    tokenizer = Tokenizer.from_file(path)
+    wanted = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert [ids.tolist() for ids in packing.Encoder(path, 2)([t.encode() for t in texts])] == wanted
+    for text, ids in zip(texts, wanted):
+        assert packing.Encoder(path, 2)([text.encode()])[0].tolist() == ids
+
+
 def test_packing_joins_related_documents():
     """Made-up ids: two vocabularies that take turns."""
     rng = np.random.default_rng(0)
