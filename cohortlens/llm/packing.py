@@ -230,8 +230,9 @@ class Packer:
 
 
 def signature(text: Column) -> Column:
-    """The smallest hash among a text's words; null for a null text."""
-    return F.array_min(F.transform(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word)))
+    """The smallest hash among a text's words; null for a null text.  Words end
+    at spaces alone, which Spark splits at much faster than at a pattern."""
+    return F.array_min(F.transform(F.split(F.lower(text), " "), lambda word: F.xxhash64(word)))
 
 
 def pack(
