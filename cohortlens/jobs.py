@@ -398,6 +398,15 @@ def crm_billing_reconciliation(spark: SparkSession, location: str, params: Repor
     return insights.crm_billing_reconciliation(t, p)
 
 
+def source_link_audit(spark: SparkSession, location: str) -> DataFrame:
+    return insights.source_link_audit(load_tables(spark, location))
+
+
+def usage_before_churn(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return insights.usage_before_churn(t, p)
+
+
 def audience_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return insights.audience_conflicts(streams.latest_versions(scan_table(spark, location, "experiments")))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportParams
-from cohortlens.functions.columns import tenure_months
+from cohortlens.functions.columns import account_key, tenure_months, whole_days
 from cohortlens.operators.dates import first_won_date, last_churn_date
 from cohortlens.operators.filters import churn_opportunities, started_experiments, web_projects
 from cohortlens.operators.ranking import top_k
@@ -336,3 +338,94 @@ def audience_conflicts(current: DataFrame) -> DataFrame:
         shared.withColumnsRenamed({"project_id": "_project", "audience_id": "_audience"}),
         F.col("project_id").eqNullSafe(F.col("_project")) & (F.col("audience_id") == F.col("_audience")),
     ).select("project_id", "audience_id", "experiment_id", "other_experiments")
+
+
+#: Links between the source tables: source column, then target column.
+SOURCE_LINKS = (
+    ("accounts.owner_id", "users.user_id"),
+    ("accounts.industry_id", "industries.industry_id"),
+    ("accounts.account_key", "billing_customers.customer_id"),
+    ("accounts.account_key", "projects.admin_account_id"),
+    ("team_members.account_id", "accounts.account_id"),
+    ("team_members.user_id", "users.user_id"),
+    ("subscriptions.account_id", "accounts.account_id"),
+    ("subscriptions.account_code", "billing_customers.customer_id"),
+    ("billing_customers.current_subscription_id", "plans.subscription_id"),
+    ("opportunities.account_id", "accounts.account_id"),
+    ("experiments.account_id", "projects.account_id"),
+)
+
+
+def source_link_audit(t: Tables) -> DataFrame:
+    """How many rows each link between the source tables loses or multiplies:
+    one row per link, also over empty tables.
+
+    Every value is counted on both sides of its link in one grouping, so no
+    tables are joined and a frequent value is combined before the shuffle.
+    """
+    def values(column: str, link: str, sides: tuple[int, int]) -> DataFrame:
+        table, name = column.split(".")
+        value = account_key() if name == "account_key" else F.col(name)
+        return t.table(table).select(
+            F.lit(link).alias("link"), value.cast("string").alias("value"),
+            *[F.lit(n).cast("bigint").alias(side) for n, side in zip(sides, ("sources", "targets"))],
+        )
+
+    names = [f"{source} > {target}" for source, target in SOURCE_LINKS]
+    every = t.spark.range(1).select(
+        F.explode(F.array(*map(F.lit, names))).alias("link"), F.lit(None).cast("string").alias("value"),
+        F.lit(0).cast("bigint").alias("sources"), F.lit(0).cast("bigint").alias("targets"),
+    )
+    sides = [values(column, name, side) for name, link in zip(names, SOURCE_LINKS)
+             for column, side in zip(link, ((1, 0), (0, 1)))]
+    counts = reduce(DataFrame.unionByName, sides, every).groupBy("link", "value").agg(
+        F.sum("sources").alias("sources"), F.sum("targets").alias("targets")
+    )
+    known = F.col("value").isNotNull()
+    lost = known & (F.col("targets") == 0) & (F.col("sources") > 0)
+    return counts.groupBy("link").agg(
+        F.sum("sources").alias("source_rows"),
+        F.sum(F.when(~known, F.col("sources")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(lost, F.col("sources")).otherwise(0)).alias("unmatched_rows"),
+        F.count_if(lost).alias("unmatched_values"),
+        F.sum(F.when(known, F.col("sources") * F.col("targets")).otherwise(0)).alias("matched_pairs"),
+    )
+
+
+def usage_before_churn(t: Tables, params: ReportParams) -> DataFrame:
+    """Experimenting in each of the months before the end date, churned against
+    active territory accounts: does usage decline before accounts leave?
+
+    A month has ``days_per_month`` whole days, counted back from the account's
+    end date.  An account counts each of its experiments once a month, however
+    many rows, projects or keys lead to it; accounts without a known end date
+    are left out.
+    """
+    params = params.resolve()
+    months = params.recency_buckets
+    member = ["account_id", "status"]
+    rows = report_cohort(t, params).filter(F.col("end_date").isNotNull())
+    sizes = rows.groupBy("status").agg(F.countDistinct("account_id").alias("accounts"))
+    keys = rows.select(*member, "end_date", KEY).distinct()
+    owned = keys.join(
+        web_projects(t.projects, params).select("admin_account_id", "project_id").distinct(),
+        F.col(KEY) == F.col("admin_account_id"),
+    ).select(*member, "end_date", "project_id").distinct()
+    created = started_experiments(t.experiments, params).select("project_id", "experiment_id", "created_gae").distinct()
+    month = F.ceil(whole_days("end_date", "created_gae") / F.lit(params.days_per_month)).cast("int")
+    used = (
+        created.join(owned, "project_id")
+        .select(*member, "experiment_id", month.alias("months_before_end"))
+        .filter(F.col("months_before_end").between(1, months) & F.col("experiment_id").isNotNull())
+        .distinct()
+        .groupBy("status", "months_before_end")
+        .agg(F.countDistinct("account_id").alias("experimenting_accounts"), F.count(F.lit(1)).alias("experiments"))
+    )
+    grid = sizes.withColumn("months_before_end", F.explode(F.sequence(F.lit(1), F.lit(months))))
+    zero = F.lit(0).cast("bigint")
+    experiments = F.coalesce("experiments", zero)
+    return grid.join(used, ["status", "months_before_end"], "left").select(
+        "status", "months_before_end", "accounts",
+        F.coalesce("experimenting_accounts", zero).alias("experimenting_accounts"),
+        experiments.alias("experiments"), (experiments / F.col("accounts")).alias("mean_experiments"),
+    )

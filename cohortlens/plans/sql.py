@@ -111,3 +111,29 @@ SELECT * FROM (
            count(*) OVER (PARTITION BY project_id, audience_id) - 1 AS other_experiments
     FROM named
 ) WHERE other_experiments > 0"""
+
+
+def _link_counts(source: str, column: str, target: str, key: str) -> str:
+    value = "coalesce(account_number, recurly_account_code)" if column == "account_key" else column
+    return f"""SELECT '{source}.{column} > {target}.{key}' AS link, count(*) AS source_rows,
+    count(*) FILTER (v IS NULL) AS null_rows,
+    count(*) FILTER (v IS NOT NULL AND n IS NULL) AS unmatched_rows,
+    count(DISTINCT v) FILTER (n IS NULL) AS unmatched_values,
+    CAST(coalesce(sum(n), 0) AS BIGINT) AS matched_pairs
+FROM (SELECT {value} AS v FROM {source})
+LEFT JOIN (SELECT {key} AS w, count(*) AS n FROM {target} GROUP BY {key}) ON v = w"""
+
+
+SOURCE_LINK_AUDIT = "\nUNION ALL\n".join([
+    _link_counts("accounts", "owner_id", "users", "user_id"),
+    _link_counts("accounts", "industry_id", "industries", "industry_id"),
+    _link_counts("accounts", "account_key", "billing_customers", "customer_id"),
+    _link_counts("accounts", "account_key", "projects", "admin_account_id"),
+    _link_counts("team_members", "account_id", "accounts", "account_id"),
+    _link_counts("team_members", "user_id", "users", "user_id"),
+    _link_counts("subscriptions", "account_id", "accounts", "account_id"),
+    _link_counts("subscriptions", "account_code", "billing_customers", "customer_id"),
+    _link_counts("billing_customers", "current_subscription_id", "plans", "subscription_id"),
+    _link_counts("opportunities", "account_id", "accounts", "account_id"),
+    _link_counts("experiments", "account_id", "projects", "account_id"),
+])

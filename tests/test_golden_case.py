@@ -215,3 +215,18 @@ def test_retention(spark, golden):
     # A churn before the start belongs to an earlier subscription.
     t = make_tables(spark, accounts=[account("e")], opportunities=[won("e", date(2015, 12, 5)), cancelled("e", date(2015, 1, 1))])
     assert {r.retained for r in insights.cohort_retention_curve(t, P).collect()} == {1}
+
+
+def test_usage_before_churn(golden):
+    rows = insights.usage_before_churn(golden, ReportParams(as_of=AS_OF)).collect()
+    got = {(r.status, r.months_before_end): (r.accounts, r.experimenting_accounts, r.experiments, r.mean_experiments) for r in rows}
+    # a created one experiment in each of the two last months, b one in the
+    # third; b's churn came ten days after that one.  c has no churn date.
+    want = {("active", n): (3, int(n <= 3), int(n <= 3), 1 / 3 if n <= 3 else 0.0) for n in range(1, 7)}
+    want |= {("churn", n): (1, int(n == 1), int(n == 1), float(n == 1)) for n in range(1, 7)}
+    assert len(rows) == 12 and got == want
+
+
+def test_source_link_audit_of_empty_tables(spark):
+    rows = insights.source_link_audit(make_tables(spark)).collect()
+    assert len({r.link for r in rows}) == 11 and all(set(r[1:]) == {0} for r in rows)

@@ -23,6 +23,7 @@ CASES = {
     "experiment_velocity_trend": (jobs.experiment_velocity_trend, sql.EXPERIMENT_VELOCITY_TREND),
     "crm_billing_reconciliation": (jobs.crm_billing_reconciliation, sql.CRM_BILLING_RECONCILIATION),
     "audience_conflicts": (jobs.audience_conflicts, sql.AUDIENCE_CONFLICTS),
+    "source_link_audit": (jobs.source_link_audit, sql.SOURCE_LINK_AUDIT),
 }
 
 
