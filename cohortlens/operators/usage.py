@@ -8,8 +8,9 @@ experiment k times k.  These operators reproduce those counts exactly without
 building the k-by-k fan-out:
 
 * experiments are first aggregated per project (and, for the recency
-  buckets, per project, creation date and time-of-day class).  Grouping happens before
-  any shuffle, so a project that holds a large share of all experiments is
+  buckets, per project, creation date and time-of-day class; both then read
+  the cohort's experiments, stored from one scan).  Rows are combined before
+  the grouping's shuffle, so a project that holds a large share of all experiments is
   combined map-side and never lands whole on one task;
 * the cohort is reduced to per-key row counts ``m`` and per (key, end date)
   counts;
@@ -38,17 +39,28 @@ KEY = "account_number"
 STAT_COLUMNS = ("n_started", "n_running", "n_conditional", "n_manual", "n_multivariate", "n_multipage")
 
 
-def project_experiment_stats(experiments: DataFrame, params: ReportParams = _DEFAULT) -> DataFrame:
-    """Started-experiment counts per project id.
+def started_in(experiments: DataFrame, projects: DataFrame, params: ReportParams = _DEFAULT) -> DataFrame:
+    """The started experiments of ``projects`` (project_id), with the columns
+    that the counts below read.
+
+    Store the result before grouping it: a join and a grouping on the project
+    id in one stage keep Spark from splitting a project with very many rows.
+    """
+    return started_experiments(experiments, params).select(
+        "project_id", "experiment_id", "status", "activation_mode", "experiment_type", "created_gae"
+    ).join(projects.select("project_id").distinct(), "project_id", "left_semi")
+
+
+def project_experiment_stats(started: DataFrame, params: ReportParams = _DEFAULT) -> DataFrame:
+    """Counts of started experiments per project id.
 
     Columns: project_id and STAT_COLUMNS.  A plain grouping: Spark combines
     partial counts before the shuffle, so a project holding a large share of
     all rows never lands whole on one task.
     """
-    e = started_experiments(experiments, params)
     cond, manual = params.activation_modes
     mv, mp = params.experiment_types
-    return e.groupBy("project_id").agg(
+    return started.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("n_started"),
         F.count_if(F.col("status") == params.running_status).alias("n_running"),
         F.count_if(F.col("activation_mode") == cond).alias("n_conditional"),
@@ -58,8 +70,7 @@ def project_experiment_stats(experiments: DataFrame, params: ReportParams = _DEF
     )
 
 
-def project_day_counts(experiments: DataFrame, cuts: tuple[time, ...],
-                       params: ReportParams = _DEFAULT) -> DataFrame:
+def project_day_counts(started: DataFrame, cuts: tuple[time, ...]) -> DataFrame:
     """Started experiments with an id and a creation time, counted per project,
     creation date and time-of-day class relative to ``cuts``.
 
@@ -69,10 +80,8 @@ def project_day_counts(experiments: DataFrame, cuts: tuple[time, ...],
     the date, so even a project holding a large share of all rows spreads over
     many groups, and partial counts combine before the shuffle.
     """
-    e = started_experiments(experiments, params).filter(
-        F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull()
-    )
-    return e.groupBy(
+    dated = started.filter(F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull())
+    return dated.groupBy(
         "project_id",
         F.to_date("created_gae").alias("created_date"),
         day_class(F.col("created_gae"), cuts).alias("created_class"),
@@ -151,7 +160,13 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     fan_out = key_projects.groupBy("project_id").agg(
         F.sum(F.col("m") * F.col("m") * F.col("w")).alias("fan_out")
     )
-    stats = project_experiment_stats(experiments, params)
+    # With the histogram, two groupings read the experiments: both read the
+    # cohort's share, stored from one scan.
+    if histogram:
+        started = materialize(started_in(experiments, key_projects, params))
+    else:
+        started = started_experiments(experiments, params)
+    stats = project_experiment_stats(started, params)
     kp = key_projects.join(fan_out, "project_id").join(stats, "project_id", "left")
     per_key = kp.groupBy(KEY).agg(
         F.sum("w").alias("web_rows"),
@@ -187,7 +202,7 @@ def key_usage(cohort: DataFrame, projects: DataFrame, experiments: DataFrame,
     ]
     if histogram:
         exact = not ends_fit_cuts(cohort, params.end_times_of_day())
-        hist = recency_counts(key_projects, experiments, params, exact=exact)
+        hist = recency_counts(key_projects, started, params, exact=exact)
         out = out.join(hist, KEY, "left")
         cols += [count_of(c).alias(c) for c in bucket_columns(params)]
     return out.select(*cols)
@@ -201,7 +216,7 @@ def ends_fit_cuts(cohort: DataFrame, cuts: tuple[time, ...]) -> bool:
     return odd.limit(1).isEmpty()
 
 
-def recency_counts(key_projects: DataFrame, experiments: DataFrame,
+def recency_counts(key_projects: DataFrame, started: DataFrame,
                    params: ReportParams, *, exact: bool = False) -> DataFrame:
     """Recency buckets per key: detail rows of the key with an experiment id
     whose age from their own cohort row's end date is in (n-1, n] months of
@@ -223,13 +238,13 @@ def recency_counts(key_projects: DataFrame, experiments: DataFrame,
         (F.col("w") * F.col("m") * F.col("end.m_t")).alias("weight"),
     )
     if exact:
-        days = started_experiments(experiments, params).filter(
+        days = started.filter(
             F.col("experiment_id").isNotNull() & F.col("created_gae").isNotNull()
         ).groupBy("project_id", "created_gae").agg(F.count(F.lit(1)).alias("n_aged"))
         joined = days.join(weights, "project_id")
         whole_days = F.timestamp_diff("DAY", F.col("created_gae"), F.col("end_date"))
     else:
-        days = project_day_counts(experiments, cuts, params)
+        days = project_day_counts(started, cuts)
         joined = days.join(weights, "project_id")
         end_class = day_class(F.col("end_date"), cuts)
         whole_days = F.datediff(F.to_date("end_date"), F.col("created_date")) - F.when(

@@ -1,10 +1,13 @@
 """Plan checks: the reports run on JVM expressions only, without cartesian
-products, and adding buckets does not add scans."""
+products, and all their counts come from one scan of the experiments."""
 
 import re
 from dataclasses import replace
 
 from cohortlens import jobs, load_tables
+from cohortlens.operators import usage
+from cohortlens.operators.filters import web_projects
+from cohortlens.operators.usage import started_in
 from cohortlens.plans import reports
 
 
@@ -22,17 +25,27 @@ def test_reports_have_no_python_or_cartesian_nodes(spark, data_dir):
             assert node not in plan
 
 
-def test_more_buckets_do_not_add_scans(spark, data_dir):
+def test_experiments_are_scanned_once(spark, data_dir, monkeypatch):
     t = load_tables(spark, f"{data_dir}/sf0.001")
     p = jobs.default_params().resolve()
     def scans(params):
-        return len(re.findall(r"experiments\.parquet", _plan(reports.churn_report(t, params))))
-    assert scans(p) == scans(replace(p, recency_buckets=12))
+        reads = []
+        counted = usage.started_in
+
+        def count(*args):
+            reads.append(args)
+            return counted(*args)
+
+        monkeypatch.setattr(usage, "started_in", count)
+        plan = _plan(reports.churn_report(t, params))
+        monkeypatch.setattr(usage, "started_in", counted)
+        return len(reads) + len(re.findall(r"experiments\.parquet", plan))
+    assert scans(p) == scans(replace(p, recency_buckets=12)) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     t = load_tables(spark, f"{data_dir}/sf0.001")
-    plan = _plan(reports.churn_report(t, jobs.default_params()))
+    plan = _plan(started_in(t.experiments, web_projects(t.projects)))
     scan = [line for line in plan.splitlines() if "experiments.parquet" in line][0]
     assert re.search(r"PushedFilters: \[[^\]]*Not\(EqualTo\(status,Not started\)\)", scan)
     read = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
