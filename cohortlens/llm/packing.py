@@ -1,8 +1,10 @@
 """Packing documents into training sequences of related text.
 
-Documents are range-partitioned on a lexical signature (the smallest hash among
-a text's words), so texts with common vocabulary tend to meet, whatever the
-size of a group of copies.  Each partition is packed in shards.  A shard is an
+Documents are range-partitioned on a lexical signature: those three of a text's
+words that about as many documents share as a shard holds.  How many documents
+have a word is counted over all of them, so the groups that meet stay about as
+large as a shard however many documents there are, and larger ones are split by
+the next word.  Each partition is packed in shards.  A shard is an
 inverted index over token ids with BM25 weights: the document that a window
 starts with asks for its nearest unused neighbours, and these fill the window
 in order of score.  The last one is cut where the window ends, and its rest
@@ -17,6 +19,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ SHARD_TOKENS = 4_000_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_WORDS = 1_000_000
+#: Words are told apart by so many bits of their hash; three fit into a long.
+SLOT_BITS = 21
 
 
 #: The first character after Latin text, which normalisation leaves alone but
@@ -229,10 +234,61 @@ class Packer:
                         break
 
 
-def signature(text: Column) -> Column:
-    """The smallest hash among a text's words; null for a null text.  Words end
-    at spaces alone, which Spark splits at much faster than at a pattern."""
-    return F.array_min(F.transform(F.split(F.lower(text), " "), lambda word: F.xxhash64(word)))
+def word_slots(text: Column) -> Column:
+    """The slot of each word, by its hash.  Words end at spaces alone, which
+    Spark splits at much faster than at a pattern."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
+    return F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int"))
+
+
+def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists in one array, and the positions at which they
+    start and end."""
+    offsets = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def document_counts(docs: DataFrame, text_column: str = "text") -> np.ndarray:
+    """For each slot, the number of documents with a word in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            slots, bounds = flat(batch.column(0))
+            for start, end in pairwise(bounds.tolist()):
+                # Adds one to a slot, however often the document has it.
+                found[slots[start:end]] += 1
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(found[seen])], ["slot", "documents"])
+
+    parts = docs.select(word_slots(F.col(text_column)).alias("slots")).mapInArrow(count, "slot int, documents long")
+    total = parts.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[total["slot"].to_numpy()] = total["documents"].to_numpy()
+    return counts
+
+
+def signature(counts: np.ndarray, text: Column) -> Column:
+    """The three words of a text whose document counts are nearest to the size
+    of a shard, as one number that sorts by the nearest first."""
+    away = np.abs(np.log(np.maximum(counts, 1) / SHARD_DOCUMENTS))
+    rank = np.empty(len(counts), np.int32)
+    rank[np.argsort(away, kind="stable")] = np.arange(len(counts))
+    last = len(counts) - 1
+
+    @F.arrow_udf("long")
+    def nearest(lists: pa.Array) -> pa.Array:
+        slots, bounds = flat(lists)
+        key = np.zeros(len(lists), np.int64)
+        if len(lists):
+            ranks = rank[slots]
+            for _ in range(3):
+                least = np.minimum.reduceat(ranks, bounds[:-1])
+                key = key << SLOT_BITS | least
+                ranks[ranks == np.repeat(least, np.diff(bounds))] = last
+        return pa.array(key)
+
+    return nearest(word_slots(text))
 
 
 def pack(
@@ -258,7 +314,7 @@ def pack(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sorted_rows = (
-        rows.withColumn("signature", signature(F.col("text")))
+        rows.withColumn("signature", signature(document_counts(rows), F.col("text")))
         .repartitionByRange(shuffle_partitions(docs.sparkSession), "signature", "doc_id")
         .sortWithinPartitions("signature", "doc_id", "text")
         .select("doc_id", "text")

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import content_sort, packing, ppm, simhash, source_mix
@@ -172,6 +173,28 @@ def test_packing_joins_related_documents():
     assert sum(len(kinds) == 1 for kinds in together.values()) >= 9
 
 
+def test_packing_splits_large_groups_by_content(spark, monkeypatch):
+    """Made-up texts of 20 topics in turn, all with the same frequent words:
+    related ones lie far apart by id but share sequences."""
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 30)
+    rng = np.random.default_rng(5)
+    frequent = " ".join(f"common{i}" for i in range(40))
+    texts = [f"{frequent} " + " ".join(f"topic{i % 20}x{j}" for j in rng.permutation(12)) for i in range(600)]
+    together = defaultdict(list)
+    for piece in packing.pack(make(spark, [(i, t, None) for i, t in enumerate(texts)]), window=1024).collect():
+        together[piece["sequence_id"]].append(piece["doc_id"] % 20)
+    same = [a == b for topics in together.values() for i, a in enumerate(topics) for b in topics[:i]]
+    assert np.mean(same) > 0.6
+
+
+def test_document_counts_and_signature(spark, corpus):
+    counts = packing.document_counts(make(spark, corpus))
+    assert counts.sum() == sum(len(set((t or "").lower().split(" "))) for _, t, _ in corpus)
+    assert counts.max() < len(corpus)
+    keys = make(spark, corpus).select("text", packing.signature(counts, F.col("text")).alias("key")).collect()
+    assert len({r["key"] for r in keys if r["text"] == "one hot text"}) == 1 and all(r["key"] >= 0 for r in keys)
+
+
 def test_probabilities_of_a_context_sum_to_one():
     texts = [b"abracadabra", b"", b"cab cab", b"a" * 30]
     runs = np.concatenate([r for _, r in ppm.runs(texts, 3)])
