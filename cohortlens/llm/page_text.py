@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 #: Elements whose text is never shown as part of the page.
 HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|object|title|button"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
+    r"<svg\b(?:[^>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+(?<=/)>"
+    rf"|<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )

@@ -63,6 +63,13 @@ def test_main_text_of_a_made_up_page(spark):
     assert found[1] == (expected, len(expected)) and found[2] == found[3] == ("", 0)
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    """A made-up page."""
+    story = "This is a long paragraph of the story that follows a small drawing without any content."
+    assert page_text.main_text(f'<article><svg class="icon" />\n<p>{story}</p></article>') == story
+    assert page_text.main_text(f"<article><svg><path d='x' /><text>hidden</text></svg><p>{story}</p></article>") == story
+
+
 def test_minimum_cut_against_all_labellings():
     random.seed(2)
     for _ in range(200):
