@@ -44,7 +44,7 @@ MARKUP, ARTICLE, LINKS, SMOOTH = 8.0, 3.0, 4.0, 0.8
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "cost", "article")
+    __slots__ = ("tag", "parent", "depth", "cost", "article", "named", "around")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
@@ -56,6 +56,12 @@ class Element:
         elif attributes and tag == "article":
             own = any({"comment", "reply"}.intersection(re.split(r"[^a-z]+", value.lower())) for _, value in ATTRIBUTE.findall(attributes))
         self.cost = (parent.cost if parent else 0.0) + MARKUP * own
+        # The elements from here up that a class, id or role marks, and those
+        # of them that lie around an article.
+        self.named = parent.named if parent else ()
+        self.around = self.named if tag in ("article", "main") else parent.around if parent else ()
+        if own and tag not in BOILERPLATE_TAGS and tag not in ("header", "article"):
+            self.named += (self,)
 
 
 def blocks(page: str) -> list[tuple[str, float, Element]]:
@@ -104,10 +110,23 @@ def blocks(page: str) -> list[tuple[str, float, Element]]:
     return found
 
 
-def lean(text: str, links: float, element: Element) -> float:
-    """How much cheaper it is to call a block content than boilerplate."""
+def layouts(found: list[tuple[str, float, Element]]) -> set[Element]:
+    """Marked elements that hold most of the page's text.  Such a one is the
+    layout around the article, as in class="has-sidebar", and no sidebar."""
+    held: dict[Element, int] = defaultdict(int)
+    for text, _, element in found:
+        for outer in element.named:
+            held[outer] += len(text)
+    half = sum(len(text) for text, _, _ in found) / 2
+    return {element for element, size in held.items() if size > half}
+
+
+def lean(text: str, links: float, element: Element, layout: set[Element]) -> float:
+    """How much cheaper it is to call a block content than boilerplate.  The
+    words that mark a layout don't count inside its articles."""
     words = text.count(" ") + 1
-    score = min(words, 40) / 10 - 0.7 - LINKS * links - element.cost
+    cost = element.cost - MARKUP * sum(outer in layout for outer in element.around)
+    score = min(words, 40) / 10 - 0.7 - LINKS * links - cost
     score += ARTICLE * element.article + 0.5 * (element.tag in ("p", "blockquote", "pre", "h1", "h2"))
     if "©" in text or "copyright" in text[:80].lower():
         score -= 2
@@ -189,7 +208,8 @@ def main_text(page: str | None) -> str:
         for j in near:
             edges[i][j] = edges[j][i] = closeness(found[j][2], element)
         last[parent] = i
-    content = minimum_cut([lean(*block) for block in found], edges)
+    layout = layouts(found)
+    content = minimum_cut([lean(*block, layout) for block in found], edges)
     return " ".join(text for (text, _, _), chosen in zip(found, content) if chosen)
 
 

@@ -70,6 +70,14 @@ def test_text_after_a_self_closed_drawing_stays():
     assert page_text.main_text(f"<article><svg><path d='x' /><text>hidden</text></svg><p>{story}</p></article>") == story
 
 
+def test_article_inside_a_layout_named_for_its_sidebar():
+    """A made-up page."""
+    story = " ".join(["The story goes on with many more words than the sidebar has."] * 4)
+    aside = "<article><p>A teaser of another story that is not part of this one at all.</p></article>"
+    page = f'<div class="layout has-sidebar"><article><p>{story}</p></article><div class="sidebar">{aside}</div></div>'
+    assert page_text.main_text(page) == story
+
+
 def test_minimum_cut_against_all_labellings():
     random.seed(2)
     for _ in range(200):
