@@ -57,10 +57,11 @@ class Element:
             own = any({"comment", "reply"}.intersection(re.split(r"[^a-z]+", value.lower())) for _, value in ATTRIBUTE.findall(attributes))
         self.cost = (parent.cost if parent else 0.0) + MARKUP * own
         # The elements from here up that a class, id or role marks, and those
-        # of them that lie around an article.
+        # of them that lie around an article.  Comments can outweigh a story, so
+        # their section is never taken for a layout.
         self.named = parent.named if parent else ()
         self.around = self.named if tag in ("article", "main") else parent.around if parent else ()
-        if own and tag not in BOILERPLATE_TAGS and tag not in ("header", "article"):
+        if own and tag not in BOILERPLATE_TAGS and tag not in ("header", "article") and not re.search("comment|repl|respond|disqus", attributes, re.I):
             self.named += (self,)
 
 

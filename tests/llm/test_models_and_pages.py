@@ -76,6 +76,8 @@ def test_article_inside_a_layout_named_for_its_sidebar():
     aside = "<article><p>A teaser of another story that is not part of this one at all.</p></article>"
     page = f'<div class="layout has-sidebar"><article><p>{story}</p></article><div class="sidebar">{aside}</div></div>'
     assert page_text.main_text(page) == story
+    thread = "<article><p>I liked this story a lot and will read it again with my friends.</p></article>" * 9
+    assert page_text.main_text(f'<article><p>{story}</p></article><div id="comments">{thread}</div>') == story
 
 
 def test_minimum_cut_against_all_labellings():
