@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,3 +89,21 @@ class Adam:
             mean = self.mean[k] / (1 - 0.9**self.steps)
             square = self.square[k] / (1 - 0.999**self.steps)
             self.weights[k] -= self.rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in blocks with about ``size`` bytes of text; a
+    longer text has a block of its own."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        until = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            done = until[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(until, done + size, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
+#: A-Z in lower case, other bytes unchanged.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)

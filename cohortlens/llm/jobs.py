@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import content_sort, language, packing, page_text, ppm, quality, simhash, source_mix, url_rules, vector_search
+from cohortlens.llm import content_sort, decontamination, language, packing, page_text, ppm, quality, simhash, source_mix, url_rules, vector_search
 from cohortlens.llm.common import split_remainder
 
 #: Which parts of the web the page table may keep.
@@ -94,3 +94,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"), width=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark too, and in which
+    of its items."""
+    found = decontamination.find_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, p: total + p["end"] - p["start"])
+    items = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
