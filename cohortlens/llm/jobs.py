@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import content_sort, decontamination, language, packing, page_text, ppm, quality, simhash, source_mix, url_rules, vector_search
+from cohortlens.llm import content_sort, decontamination, language, packing, page_text, ppm, quality, simhash, source_divergence, source_mix, url_rules, vector_search
 from cohortlens.llm.common import split_remainder
 
 #: Which parts of the web the page table may keep.
@@ -106,3 +106,9 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources lie apart."""
+    found = source_divergence.audit_sources(_table(spark, sf_dir, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
