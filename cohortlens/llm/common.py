@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.sources.storage import shared_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS = 1 << 14
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -92,15 +93,15 @@ class Adam:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in blocks with about ``size`` bytes of text; a
-    longer text has a block of its own."""
+    """The rows of all batches in blocks with about ``size`` bytes of text and
+    at most ``ROWS`` rows; a longer text has a block of its own."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         until = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
         low = 0
         while low < batch.num_rows:
             done = until[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(until, done + size, "right")))
+            high = min(max(low + 1, int(np.searchsorted(until, done + size, "right"))), low + ROWS)
             yield batch.slice(low, high - low)
             low = high
 

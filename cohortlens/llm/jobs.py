@@ -6,10 +6,12 @@ returns the operator's result for the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import content_sort, decontamination, language, packing, page_text, ppm, quality, simhash, source_divergence, source_mix, url_rules, vector_search
+from cohortlens.llm import content_sort, decontamination, language, packing, page_text, ppm, quality, simhash, source_divergence, source_mix, token_alignment, url_rules, vector_search
 from cohortlens.llm.common import split_remainder
 
 #: Which parts of the web the page table may keep.
@@ -112,3 +114,9 @@ def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the vocabularies of the sources lie apart."""
     found = source_divergence.audit_sources(_table(spark, sf_dir, "documents"))
     return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the ids of a byte-level and a piece tokenizer meet in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_counts(_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
