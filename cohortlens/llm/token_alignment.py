@@ -13,7 +13,7 @@ are encoded whole.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -33,6 +33,10 @@ SENT_PAIRS = 4_000_000
 #: Bits of an id in the code of a pair.
 ID_BITS = 24
 UNKNOWN = 0xFFFFFFFF
+#: How byte-level tokenizers split a text before they merge bytes, and the entry
+#: of their vocabulary that stands for no text.
+WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+NOT_TEXT = ("<|endoftext|>",)
 
 
 class Vocabulary:
@@ -69,16 +73,21 @@ class Vocabulary:
 
 
 def byte_level(path: str) -> Vocabulary:
-    """A byte-level tokenizer, from a file of the tokenizers library."""
-    from tokenizers import Tokenizer
+    """A byte-level tokenizer, from a file of the tokenizers library.  Its ids
+    follow the order of its merges, so tiktoken, which is several times as fast,
+    gives the same ones."""
+    from tiktoken import Encoding
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        entries = json.load(file)["model"]["vocab"]
     written = byte_letters()
     byte = {chr(written.get(b, b)): b for b in range(256)}
-    tokens = [bytes(byte[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
-    return Vocabulary(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, tokens)
+    ids = {bytes(byte[c] for c in entry): i for entry, i in entries.items() if entry not in NOT_TEXT}
+    encoding = Encoding("byte_level", pat_str=WORD_PARTS, mergeable_ranks=ids, special_tokens={})
+    tokens = [b""] * (max(entries.values()) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return Vocabulary(encoding.encode_ordinary, tokens)
 
 
 def pieces(path: str) -> Vocabulary:
@@ -98,10 +107,12 @@ class Aligner:
 
     def __init__(self, first: Vocabulary, second: Vocabulary):
         self.first, self.second = first, second
+        self.lengths = first.sizes.tolist(), second.sizes.tolist()
+        self.names = [str(i) for i in range(len(first.tokens))], [str(i) for i in range(len(second.tokens))]
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[tuple[bytes, bytes], int] = {}
+        self.number: dict[tuple[int, ...], int] = {}
         self.groups: list[str] = []
         self.group_counts, self.link_ends, self.links = array("q"), array("q", [0]), array("q")
 
@@ -116,37 +127,36 @@ class Aligner:
         for vocabulary in (self.first, self.second):
             vocabulary.known.update(dict.fromkeys(odd, UNKNOWN.to_bytes(4, "little")))
             if len(new) > len(odd):
-                vocabulary.learn(sorted(new - odd))
+                vocabulary.learn(list(new - odd))
         found = []
         for text, own in zip(texts, split, strict=True):
             ids = (self.first(text, own), self.second(text, own)) if text else (None, None)
             found.append(None if ids[0] is None or ids[1] is None else ids)
         return found
 
-    def _align(self, key: tuple[bytes, bytes]) -> int:
+    def _align(self, a: list[int], b: list[int]) -> int:
         """Align a new window: its groups end where tokens of both end."""
-        a, b = (np.frombuffer(k, np.uint32).tolist() for k in key)
-        groups, i, j, links = [], 0, 0, self.links
-        size_a, size_b = self.first.tokens, self.second.tokens
-        while i < len(a):
-            low_a, low_b = i, j
-            end_a, end_b = len(size_a[a[i]]), len(size_b[b[j]])
-            links.append(a[i] << ID_BITS | b[j])
-            while end_a != end_b:
-                if end_a < end_b:
-                    i += 1
-                    end_a += len(size_a[a[i]])
-                else:
-                    j += 1
-                    end_b += len(size_b[b[j]])
-                links.append(a[i] << ID_BITS | b[j])
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[low_a:i]))}|{','.join(map(str, b[low_b:j]))}")
+        sizes_a, sizes_b, names_a, names_b = self.lengths[0], self.lengths[1], self.names[0], self.names[1]
+        groups, links = [], self.links
+        ids_a, ids_b, ahead = "", "", 0
+        rest = iter(b)
+        for i in a:
+            ids_a = f"{ids_a},{names_a[i]}" if ids_a else names_a[i]
+            if ahead:  # the last token of b reaches into this one
+                links.append(i << ID_BITS | j)
+            ahead -= sizes_a[i]
+            while ahead < 0:
+                j = next(rest)
+                ids_b = f"{ids_b},{names_b[j]}" if ids_b else names_b[j]
+                links.append(i << ID_BITS | j)
+                ahead += sizes_b[j]
+            if not ahead:
+                groups.append(f"{ids_a}|{ids_b}")
+                ids_a = ids_b = ""
         self.groups.append(";".join(groups))
         self.group_counts.append(len(groups))
         self.link_ends.append(len(links))
-        self.number[key] = len(self.number)
-        return self.number[key]
+        return len(self.groups) - 1
 
     def __call__(self, texts: list[str | None]) -> dict:
         """Per text: numbers of ids, groups and links, the groups as text, and
@@ -167,12 +177,14 @@ class Aligner:
 
         if len(self.number) > KEPT:
             self._forget()
-        raw_a, raw_b, number = a.tobytes(), b.tobytes(), self.number
+        all_a, all_b, number = a.tolist(), b.tolist(), self.number
         windows, low_a, low_b = [], 0, 0
-        for high_a, high_b in zip((4 * cut_a).tolist(), (4 * cut_b).tolist(), strict=True):
-            key = raw_a[low_a:high_a], raw_b[low_b:high_b]
+        for high_a, high_b in zip(cut_a.tolist(), cut_b.tolist(), strict=True):
+            key = *all_a[low_a:high_a], -1, *all_b[low_b:high_b]
             at = number.get(key)
-            windows.append(self._align(key) if at is None else at)
+            if at is None:
+                at = number[key] = self._align(all_a[low_a:high_a], all_b[low_b:high_b])
+            windows.append(at)
             low_a, low_b = high_a, high_b
 
         at = np.array(windows, np.int64)
