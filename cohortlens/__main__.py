@@ -1,11 +1,11 @@
 """Run one job from the command line.
 
     python -m cohortlens churn_report /data/tables --as-of "2016-07-01 12:00:00"
-    spark-submit -m cohortlens feature_usage_report /data/tables --output /data/out/usage
+    spark-submit --py-files cohortlens.zip cohortlens/__main__.py feature_usage_report /data/tables --output /data/out/usage
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings (including ``spark.checkpoint.dir``) come from the submit command.
-With ``--output`` the result is written as a new run of a versioned table at
+With ``--output`` the result is written as a new run of the table at
 that folder; otherwise the row count is printed.
 """
 
@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cohortlens import jobs
-from cohortlens.sources.storage import VersionedTable
+from cohortlens.sources.storage import RunTable
 
 
 def job_names() -> list[str]:
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("location", help="folder holding <table>.parquet for each source table")
     parser.add_argument("--as-of", help="report time, 'YYYY-MM-DD HH:MM:SS' (default: the jobs' report time)")
     parser.add_argument("--now", action="store_true", help="use the current time as report time")
-    parser.add_argument("--output", help="folder of a versioned table to write the result to")
+    parser.add_argument("--output", help="folder of the table to write the result to")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cohortlens {args.job}").getOrCreate()
@@ -47,8 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["params"] = params.resolve()
     result = job(spark, args.location, **kwargs)
     if args.output:
-        run = VersionedTable(spark, args.output).write(result)
-        print(f"wrote run {run} to {args.output}")
+        RunTable(spark, args.output).write(result)
+        print(f"wrote a run to {args.output}")
     else:
         print(f"{args.job}: {result.count()} rows")
 

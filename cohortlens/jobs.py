@@ -21,8 +21,8 @@ from cohortlens.functions.columns import per_month_rate, rounded_mrr as rounded_
 from cohortlens.functions.columns import tenure_months as tenure_col
 from cohortlens.operators import dates, detail, filters, joins
 from cohortlens.operators.usage import bucket_columns, key_usage
-from cohortlens.plans import cohorts, groups, insights, membership, model, reports
-from cohortlens.sources.storage import VersionedTable, materialize, table_location
+from cohortlens.plans import activity, audits, cohorts, groups, insights, lifetimes, membership, model, names, reports, timeline
+from cohortlens.sources.storage import RunTable, materialize, table_location
 from cohortlens.sources.tables import load_tables, scan_table
 from cohortlens.streaming import jobs as streams
 
@@ -279,7 +279,7 @@ def churn_report(spark: SparkSession, location: str, params: ReportParams | None
     """Compute the churn report with one fixed report time, write it as a
     table replacing the previous run's, and return the table."""
     t, p = _setup(spark, location, params)
-    table = VersionedTable(spark, output or table_location(spark, "churn_report", location))
+    table = RunTable(spark, output or table_location(spark, "churn_report", location))
     table.write(reports.churn_report(t, p))
     return table.read()
 
@@ -299,7 +299,7 @@ def feature_usage_report(spark: SparkSession, location: str, params: ReportParam
     """Compute the feature usage report with one fixed report time, write it
     as a table replacing the previous run's, and return the table."""
     t, p = _setup(spark, location, params)
-    table = VersionedTable(spark, output or table_location(spark, "feature_usage_report", location))
+    table = RunTable(spark, output or table_location(spark, "feature_usage_report", location))
     table.write(reports.feature_usage_report(t, p))
     return table.read()
 
@@ -312,18 +312,11 @@ def churn_report_snapshots(spark: SparkSession, location: str,
     only that date's rows, also by none."""
     t = load_tables(spark, location)
     base = params or default_params()
-    parts = []
+    table = RunTable(spark, output or table_location(spark, "churn_report_snapshots", location))
     for when in times:
-        p = base.at(when).resolve()
-        report = reports.churn_report(t, p)
-        parts.append(report.select(F.lit(when.date()).alias("snapshot_date"), *report.columns))
-    rows = parts[0]
-    for more in parts[1:]:
-        rows = rows.unionByName(more)
-    table = VersionedTable(spark, output or table_location(spark, "churn_report_snapshots", location),
-                           partition_by="snapshot_date")
-    table.write(rows, covers=[when.date() for when in times])
-    return table.read().select(*parts[0].columns)
+        report = reports.churn_report(t, base.at(when).resolve())
+        table.write(report.select(F.lit(when.date()).alias("snapshot_date"), *report.columns), f"snapshot_date={when.date()}")
+    return table.read()
 
 
 # Analyses --------------------------------------------------------------------
@@ -420,6 +413,53 @@ def churn_risk_model(spark: SparkSession, location: str, params: ReportParams |
     return model.churn_risk_model(t, p)
 
 
+def status_at_report_time(spark: SparkSession, location: str,
+                          times: tuple[datetime, ...] = SNAPSHOT_TIMES) -> DataFrame:
+    """The status that each experiment held at past report times."""
+    versions = timeline.experiment_versions(scan_table(spark, location, "experiments"))
+    return timeline.status_at(timeline.status_periods(versions), times)
+
+
+def peak_concurrent_experiments(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return timeline.peak_concurrency(timeline.experiment_versions(t.experiments), p)
+
+
+def account_survival(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return lifetimes.account_survival(t, p)
+
+
+def usage_quantiles(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return lifetimes.usage_quantiles(t, p)
+
+
+def experiment_bursts(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return activity.experiment_bursts(t.experiments, t.projects, params=p).select(
+        "admin_account_id", "burst_start", "burst_end", "experiments")
+
+
+def account_name_matches(spark: SparkSession, location: str) -> DataFrame:
+    return names.account_name_matches(scan_table(spark, location, "accounts"))
+
+
+def report_eligibility(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return audits.report_eligibility(t, p)
+
+
+def filter_near_misses(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return audits.filter_near_misses(t, p)
+
+
+def experiment_reach(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    t, p = _setup(spark, location, params)
+    return audits.experiment_reach(streams.latest_versions(t.experiments), p)
+
+
 # Streams and merges ----------------------------------------------------------
 
 def experiment_current_state(spark: SparkSession, location: str) -> DataFrame:
@@ -434,3 +474,14 @@ def streaming_feature_usage(spark: SparkSession, location: str, params: ReportPa
 
 def streaming_daily_experiments(spark: SparkSession, location: str) -> DataFrame:
     return streams.run_daily_experiments_stream(spark, location).read()
+
+
+def experiment_status_history(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the experiment rows into the table of status periods and return it."""
+    return streams.run_status_history_stream(spark, location).read()
+
+
+def idle_admin_alerts(spark: SparkSession, location: str, params: ReportParams | None = None) -> DataFrame:
+    """Stream the experiment rows and return the alerts about idle admins."""
+    p = (params or default_params()).resolve()
+    return streams.run_idle_admins_stream(spark, location, p).read()

@@ -4,20 +4,15 @@ Everything lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Only a local session without that setting gets a
 fresh folder of its own.
 
-Report tables are append-only and versioned.  Each write adds a new run folder
-and then commits a manifest that names the run holding each partition (e.g.
-each snapshot date).  Readers follow the newest manifest, so a rerun replaces
-the previous rows, an empty one included, without deleting any file, and a job
-that dies halfway leaves the previous version in force.
+Report tables and the tables that streams keep are folders of runs, written by
+Spark's own Parquet writer.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import tempfile
 import uuid
-from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,111 +57,43 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-class Manifest:
-    """The committed state of a table: a small JSON file, written last.
+class RunTable:
+    """A Parquet table of which every write is a run folder of its own.
 
-    Every commit adds a file with the next number, and readers look only at
-    the newest, so a run that dies halfway is never seen.  One writer at a
-    time may commit.
+    Layout: ``<path>/[<part>/]run_id=<run>/part-*.parquet``.  The newest run that
+    Spark marked as finished counts, for each part if there are any.  So a rerun
+    replaces the rows of its part, an empty one included, and no file is ever
+    deleted or changed; a run that died halfway is never read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.folder = f"{path}/_manifests"
+        self.path = path.rstrip("/")
+        self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path
-        return jvm, path, path(self.folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _newest(self) -> int:
-        _, path, fs = self._fs()
-        if not fs.exists(path(self.folder)):
-            return 0
-        names = [s.getPath().getName() for s in fs.listStatus(path(self.folder))]
-        return max([int(n.removesuffix(".json")) for n in names if n.endswith(".json")], default=0)
-
-    def read(self) -> dict:
-        """The newest committed state; empty before the first commit."""
-        newest = self._newest()
-        if not newest:
-            return {}
-        jvm, path, fs = self._fs()
-        stream = fs.open(path(f"{self.folder}/{newest:012d}.json"))
-        try:
-            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def commit(self, state: dict) -> None:
-        _, path, fs = self._fs()
-        name = f"{self.folder}/{self._newest() + 1:012d}"
-        draft, final = path(f"{name}.{uuid.uuid4().hex}.tmp"), path(f"{name}.json")
-        stream = fs.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(state).encode()))
-        finally:
-            stream.close()
-        if fs.exists(final) or not fs.rename(draft, final):
-            raise RuntimeError(f"another writer committed to {self.folder}")
-
-
-class VersionedTable:
-    """An append-only Parquet table whose latest run replaces earlier ones,
-    per value of the partition column if there is one.
-
-    Layout: ``<path>/run_id=<run>/[<partition>=<value>/]part-*.parquet``.  The
-    manifest names the run that holds each partition.
-    """
+    def write(self, df: DataFrame, part: str = "") -> None:
+        df.write.parquet("/".join(filter(None, (self.path, part, f"{RUN_COLUMN}={new_run_id()}"))))
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = partition_by
-        self.manifest = Manifest(spark, self.path)
-
-    def write(self, df: DataFrame, covers: Iterable = ()) -> str:
-        """Write ``df`` as a new run and return its run id.
-
-        With a partition column, the run replaces the partitions it has rows
-        for and those that ``covers`` lists, which become empty if it has none.
-        """
-        run_id = new_run_id()
-        folder = f"{self.path}/{RUN_COLUMN}={run_id}"
-        state = self.manifest.read()
-        if self.partition_by:
-            df.write.partitionBy(self.partition_by).parquet(folder)
-            written = self._partitions(folder)
-            parts = state.get("parts", {}) | {str(value): None for value in covers} | written
-        else:
-            df.write.parquet(folder)
-            parts = {"": folder}
-        self.manifest.commit({"schema": df.schema.jsonValue(), "parts": parts})
-        return run_id
-
-    def _partitions(self, folder: str) -> dict[str, str]:
+    def runs(self) -> list[str]:
+        """The folder of the newest finished run of each part."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = f"{self.partition_by}="
-        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-        return {n[len(prefix):]: f"{folder}/{n}" for n in names if n.startswith(prefix)}
+        newest = {}
+        for pattern in (f"{RUN_COLUMN}=*", f"*/{RUN_COLUMN}=*"):
+            marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}/_SUCCESS")
+            found = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+            for run in sorted(status.getPath().getParent().toString() for status in found or ()):
+                newest[run.rpartition("/")[0]] = run
+        return list(newest.values())
 
     def read(self) -> DataFrame:
-        """The latest run of every partition."""
-        state = self.manifest.read()
-        if not state:
-            raise FileNotFoundError(f"no runs under {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        return read_folders(self.spark, self.path, [p for p in state["parts"].values() if p], schema)
-
-
-def read_folders(spark: SparkSession, base: str, folders: list[str], schema: StructType) -> DataFrame:
-    """Rows of some run folders of a table; an empty table if there are none."""
-    if not folders:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", base).schema(schema).parquet(*folders)
-    return rows.select(*schema.names)
+        """The table's rows; empty before the first run if the schema is known."""
+        runs = self.runs()
+        if not runs and self.schema is None:
+            raise FileNotFoundError(f"no finished run under {self.path}")
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*runs)
 
 
 def table_location(spark: SparkSession, name: str, source: str = "") -> str:

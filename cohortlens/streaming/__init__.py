@@ -5,7 +5,7 @@ result tables current after every micro-batch and restart from their
 checkpoints without losing or doubling rows:
 
 * the stream's offsets live in a checkpoint folder under the shared root;
-* each micro-batch appends its changes to a merged table (see
-  :class:`cohortlens.streaming.upsert.MergedTable`), which notes the last batch
-  it holds, so a batch replayed after a failure is added exactly once.
+* each micro-batch writes its changes to a folder of its own (see
+  :class:`cohortlens.streaming.batches.BatchTable`), so a batch replayed after a
+  failure replaces what it wrote before.
 """

@@ -1,20 +1,24 @@
 """The streaming jobs: feature usage per admin, distinct experiments per
-project and day, and the current state of every experiment."""
+project and day, the current state and the status history of every experiment,
+and alerts about admins that stopped experimenting."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.config import ReportParams
-from cohortlens.operators.filters import started_experiments, web_projects
-from cohortlens.sources.storage import materialize, shared_root
-from cohortlens.sources.tables import SCHEMAS
+from cohortlens.operators.filters import started_experiments
+from cohortlens.plans.activity import creation_days, idle_times, web_project_pairs
+from cohortlens.plans.timeline import status_periods
+from cohortlens.sources.storage import RunTable, materialize, shared_root
+from cohortlens.sources.tables import SCHEMAS, scan_table
+from cohortlens.streaming.batches import BatchTable
 from cohortlens.streaming.sources import stream_table
-from cohortlens.streaming.upsert import MergedTable
 
 EXPERIMENT_COLUMNS = (
     "experiment_id", "account_id", "experiment_name", "status", "activation_mode",
@@ -26,7 +30,7 @@ EXPERIMENT_COLUMNS = (
 # Version of each stream's query and state layout.  A checkpoint only fits the
 # query that wrote it, so a change to a stream's logic takes a new version
 # (and with it fresh state) instead of failing on restart.
-STATE_VERSIONS = {"feature_usage": 3, "daily_experiments": 2, "current_state": 2}
+STATE_VERSIONS = {"feature_usage": 4, "daily_experiments": 3, "current_state": 3, "status_history": 1, "idle_admins": 1}
 
 
 def state_folder(spark: SparkSession, job: str, location: str) -> str:
@@ -36,16 +40,6 @@ def state_folder(spark: SparkSession, job: str, location: str) -> str:
     return f"{shared_root(spark)}/streams/{job}-v{STATE_VERSIONS[job]}/{tag}"
 
 
-def web_project_pairs(projects: DataFrame, params: ReportParams) -> DataFrame:
-    """Distinct (admin_account_id, project_id) of web projects with an admin."""
-    return (
-        web_projects(projects, params)
-        .filter(F.col("admin_account_id").isNotNull())
-        .select("admin_account_id", "project_id")
-        .distinct()
-    )
-
-
 def feature_usage_counts(experiments: DataFrame, pairs: DataFrame,
                          params: ReportParams) -> DataFrame:
     """Started experiments on web projects counted per admin account, with the
@@ -92,11 +86,12 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ).select(*EXPERIMENT_COLUMNS)
 
 
-def _keep_current(stream: DataFrame, folder: str, table: MergedTable, changes: Callable[[DataFrame], DataFrame], wait: bool):
-    """Add the changes of each micro-batch of ``stream`` to ``table``."""
+def _keep_current(stream: DataFrame, folder: str, table, add: Callable[[DataFrame, int], None], wait: bool, mode: str = "append"):
+    """Pass each micro-batch of ``stream`` to ``add``, which updates ``table``."""
     query = (
         stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: table.add(changes(batch), batch_id))
+        .foreachBatch(add)
+        .outputMode(mode)
         .trigger(availableNow=True)
         .start()
     )
@@ -116,8 +111,6 @@ def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportP
     before any shuffle, so a project with a large share of the rows is never a
     hot partition), then joined to the web-project pairs and counted per admin.
     """
-    from cohortlens.sources.tables import scan_table
-
     folder = folder or state_folder(spark, "feature_usage", location)
     pairs = materialize(web_project_pairs(scan_table(spark, location, "projects"), params))
     cond, manual = params.activation_modes
@@ -138,9 +131,9 @@ def run_feature_usage_stream(spark: SparkSession, location: str, params: ReportP
         return totals(per_project.join(pairs, "project_id"))
 
     schema = "admin_account_id string, " + ", ".join(f"{c} bigint" for c in counted)
-    table = MergedTable(spark, f"{folder}/table", schema, totals)
+    table = BatchTable(spark, f"{folder}/table", schema, totals)
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    return _keep_current(stream, folder, table, changes, wait)
+    return _keep_current(stream, folder, table, lambda batch, i: table.add(changes(batch), i), wait)
 
 
 def run_daily_experiments_stream(spark: SparkSession, location: str, *,
@@ -150,10 +143,10 @@ def run_daily_experiments_stream(spark: SparkSession, location: str, *,
     and day current.  The table holds the distinct experiments, so late rows
     count whenever they arrive and the stream itself keeps no state."""
     folder = folder or state_folder(spark, "daily_experiments", location)
-    table = MergedTable(spark, f"{folder}/table", "project_id string, day date, experiment_id bigint",
-                        lambda rows: rows.distinct(), daily_counts)
+    table = BatchTable(spark, f"{folder}/table", "project_id string, day date, experiment_id bigint",
+                       lambda rows: daily_counts(rows.distinct()))
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    return _keep_current(stream, folder, table, created_experiments, wait)
+    return _keep_current(stream, folder, table, lambda batch, i: table.add(created_experiments(batch), i), wait)
 
 
 def run_current_state_stream(spark: SparkSession, location: str, *,
@@ -163,6 +156,71 @@ def run_current_state_stream(spark: SparkSession, location: str, *,
     folder = folder or state_folder(spark, "current_state", location)
     declared = SCHEMAS["experiments"]
     schema = ", ".join(f"{c} {declared[c].dataType.simpleString()}" for c in EXPERIMENT_COLUMNS)
-    table = MergedTable(spark, f"{folder}/table", schema, latest_versions)
+    table = BatchTable(spark, f"{folder}/table", schema, latest_versions)
+    stream = stream_table(spark, location, "experiments", max_files_per_trigger)
+    return _keep_current(stream, folder, table, lambda batch, i: table.add(latest_versions(batch), i), wait)
+
+
+def newest_periods(rows: DataFrame) -> DataFrame:
+    """The periods that rest on the most versions of their experiment."""
+    known = F.max("known").over(Window.partitionBy("experiment_id"))
+    newest = rows.withColumn("newest", known).filter(F.col("known") == F.col("newest"))
+    return newest.drop("known", "newest").distinct()
+
+
+def run_status_history_stream(spark: SparkSession, location: str, *,
+                              max_files_per_trigger: int | None = None,
+                              folder: str | None = None, wait: bool = True):
+    """Stream experiment rows and keep the status history of every experiment.
+
+    The stream's state holds the distinct versions of each experiment.  A batch
+    rewrites the whole history of just those experiments that it has rows for,
+    so a late version splits, lengthens or merges periods stored earlier.  As
+    versions only ever join an experiment, the history with the most is the
+    newest, whatever order the batches are read in.
+    """
+    folder = folder or state_folder(spark, "status_history", location)
+    schema = "experiment_id bigint, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, versions bigint, known int"
+    table = BatchTable(spark, f"{folder}/table", schema, newest_periods)
+    stream = stream_table(spark, location, "experiments", max_files_per_trigger)
+    histories = stream.groupBy("experiment_id").agg(F.collect_set(F.struct("last_modified", "status")).alias("history"))
+
+    def add(changed: DataFrame, batch_id: int) -> None:
+        versions = changed.select("experiment_id", F.explode("history").alias("v")).select("experiment_id", "v.*")
+        known = F.sum("versions").over(Window.partitionBy("experiment_id")).cast("int")
+        table.add(status_periods(versions).withColumn("known", known), batch_id)
+
+    return _keep_current(histories, folder, table, add, wait, mode="update")
+
+
+def run_idle_admins_stream(spark: SparkSession, location: str, params: ReportParams, idle_days: int = 60, *,
+                           max_files_per_trigger: int | None = None,
+                           folder: str | None = None, wait: bool = True):
+    """Stream experiments and keep the alerts about admins that created none for
+    ``idle_days``.
+
+    Each batch adds the days on which admins created experiments, then writes
+    the alerts anew from all days so far.  A late row that fills a pause
+    thereby withdraws its alert, and a replayed batch writes the same alerts.
+    The clock is the latest ``last_modified`` that has arrived, kept in the rows
+    without an admin.
+    """
+    folder = folder or state_folder(spark, "idle_admins", location)
+    pairs = materialize(web_project_pairs(scan_table(spark, location, "projects"), params))
+    schema = "admin_account_id string, day date, first timestamp_ntz, last timestamp_ntz"
+    days = BatchTable(spark, f"{folder}/days", schema, lambda rows: rows.groupBy("admin_account_id", "day").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    ))
+    alerts = RunTable(spark, f"{folder}/alerts", StructType.fromDDL("admin_account_id string, last_created timestamp_ntz, alert_at timestamp_ntz"))
+    clock = [F.lit(None).cast("string").alias("admin_account_id"), F.lit(None).cast("date").alias("day")]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.agg(F.min("last_modified").alias("first"), F.max("last_modified").alias("last")).select(*clock, "first", "last")
+        days.add(creation_days(batch, pairs, params=params).unionByName(arrived), batch_id)
+        known = days.read()
+        now = known.filter("admin_account_id is null").first()["last"]
+        idle = idle_times(known.filter("admin_account_id is not null"), idle_days)
+        alerts.write(idle.filter(F.col("alert_at") <= F.lit(now).cast("timestamp_ntz")))
+
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
-    return _keep_current(stream, folder, table, latest_versions, wait)
+    return _keep_current(stream, folder, alerts, add, wait)

@@ -1,4 +1,4 @@
-"""Declared schemas, versioned report tables and snapshot replacement."""
+"""Declared schemas, report tables kept as runs, and snapshot replacement."""
 
 import tempfile
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens import jobs, scan_table
-from cohortlens.sources.storage import VersionedTable
+from cohortlens.sources.storage import RunTable
 from cohortlens.sources.tables import SchemaMismatch, check_schema, SCHEMAS
 
 
@@ -34,11 +34,12 @@ def test_scan_fails_on_missing_column(spark):
         scan_table(spark, root, "plans")
 
 
-def test_versioned_table_rerun_replaces(spark):
-    path = tempfile.mkdtemp(prefix="vt-") + "/t"
-    table = VersionedTable(spark, path, partition_by="d")
-    table.write(spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "d int, v string"))
-    table.write(spark.createDataFrame([(1, "new")], "d int, v string"))
+def test_rerun_replaces_its_part_only(spark):
+    path = tempfile.mkdtemp(prefix="runs-") + "/t"
+    table = RunTable(spark, path)
+    table.write(spark.createDataFrame([(1, "x"), (1, "y")], "d int, v string"), "d=1")
+    table.write(spark.createDataFrame([(2, "z")], "d int, v string"), "d=2")
+    table.write(spark.createDataFrame([(1, "new")], "d int, v string"), "d=1")
     assert sorted(tuple(r) for r in table.read().select("d", "v").collect()) == [(1, "new"), (2, "z")]
 
 
@@ -53,22 +54,23 @@ def test_snapshot_rerun_replaces_only_its_date(spark, data_dir):
 
 
 def test_empty_rerun_replaces_report(spark):
-    path = tempfile.mkdtemp(prefix="vt-") + "/report"
-    table = VersionedTable(spark, path)
+    path = tempfile.mkdtemp(prefix="runs-") + "/report"
+    table = RunTable(spark, path)
     table.write(spark.createDataFrame([(1,)], "v int"))
     table.write(spark.createDataFrame([], "v int"))
     assert table.read().count() == 0
 
 
 def test_empty_snapshot_replaces_the_old_one(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", partition_by="d")
-    table.write(spark.createDataFrame([(1, "x"), (2, "z")], "d int, v string"))
-    table.write(spark.createDataFrame([], "d int, v string"), covers=[1])
+    table = RunTable(spark, tempfile.mkdtemp(prefix="runs-") + "/t")
+    table.write(spark.createDataFrame([(1, "x")], "d int, v string"), "d=1")
+    table.write(spark.createDataFrame([(2, "z")], "d int, v string"), "d=2")
+    table.write(spark.createDataFrame([], "d int, v string"), "d=1")
     assert [tuple(r) for r in table.read().collect()] == [(2, "z")]
 
 
 def test_failed_rerun_leaves_the_old_report(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t")
+    table = RunTable(spark, tempfile.mkdtemp(prefix="runs-") + "/t")
     table.write(spark.createDataFrame([(1,)], "v int"))
     with pytest.raises(Exception, match="made to fail"):
         table.write(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("int").alias("v")))

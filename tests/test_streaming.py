@@ -3,6 +3,7 @@ several micro-batches, the query fails twice and restarts from its checkpoint, a
 counted twice, late rows included."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortlens import jobs, load_tables
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming import jobs as streams
-from cohortlens.streaming.upsert import FAN_IN, MergedTable
+from cohortlens.plans import activity, timeline
+from cohortlens.streaming.batches import BatchTable
+from tests.builders import experiment, make_tables, project
 from tests.helpers import bag
 
 
@@ -37,7 +40,7 @@ def _restarted(run, spark, loc, state, monkeypatch):
     """Run the stream with a failure in the third batch before the table is
     written and, after a restart, one right after, before the stream notes the
     batch as done."""
-    add, calls = MergedTable.add, []
+    add, calls = BatchTable.add, []
 
     def failing(after):
         def broken(table, rows, batch_id):
@@ -50,11 +53,11 @@ def _restarted(run, spark, loc, state, monkeypatch):
         return broken
 
     for after in (False, True):
-        monkeypatch.setattr(MergedTable, "add", failing(after))
+        monkeypatch.setattr(BatchTable, "add", failing(after))
         with pytest.raises(StreamingQueryException):
             run(spark, loc, max_files_per_trigger=1, folder=state)
     assert calls == [0, 1, 2]
-    monkeypatch.setattr(MergedTable, "add", add)
+    monkeypatch.setattr(BatchTable, "add", add)
     return run(spark, loc, max_files_per_trigger=1, folder=state).read()
 
 
@@ -64,7 +67,7 @@ def test_feature_usage_stream_restarts_exactly(spark, data_dir, monkeypatch):
     run = lambda s, l, **kw: streams.run_feature_usage_stream(s, l, p, **kw)
     got = _restarted(run, spark, loc, state, monkeypatch)
     t = load_tables(spark, loc)
-    pairs = streams.web_project_pairs(t.projects, p)
+    pairs = activity.web_project_pairs(t.projects, p)
     want = streams.feature_usage_counts(t.experiments, pairs, p)
     assert bag(got.select(*want.columns).collect()) == bag(want.collect())
 
@@ -89,7 +92,7 @@ def test_current_state_is_order_independent(spark, data_dir, monkeypatch):
 
 
 def _sums(spark):
-    return MergedTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", "k string, n bigint",
+    return BatchTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", "k string, n bigint",
                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
 
 
@@ -103,11 +106,63 @@ def test_replayed_batch_is_added_once(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 6), ("b", 2)]
 
 
-def test_small_batches_leave_old_files_alone(spark):
+def test_a_batch_writes_only_its_own_rows(spark):
     table = _sums(spark)
-    runs = []
-    for i in range(FAN_IN + 3):
+    runs = [set()]
+    for i in range(5):
         table.add(spark.createDataFrame([(f"k{i % 3}", 1)], "k string, n bigint"), i)
-        runs.append({r["folder"] for r in table.manifest.read()["runs"]})
-    assert [len(b - a) for a, b in zip(runs, runs[1:])] == [1] * (FAN_IN + 2)
-    assert sum(r.n for r in table.read().collect()) == FAN_IN + 3
+        runs.append(set(table.changes.runs()))
+    assert all(old < new and len(new - old) == 1 for old, new in zip(runs, runs[1:]))
+    assert sum(r.n for r in table.read().collect()) == 5
+
+
+def test_status_history_restarts_exactly(spark, data_dir, monkeypatch):
+    loc, state = _feed(spark, data_dir)
+    got = _restarted(streams.run_status_history_stream, spark, loc, state, monkeypatch)
+    versions = timeline.experiment_versions(load_tables(spark, loc).experiments)
+    want = timeline.status_periods(versions)
+    assert bag(got.select(*want.columns).collect()) == bag(want.collect())
+
+
+def test_idle_alerts_restart_exactly(spark, data_dir, monkeypatch):
+    loc, state = _feed(spark, data_dir)
+    p = jobs.default_params()
+    run = lambda s, l, **kw: streams.run_idle_admins_stream(s, l, p, **kw)
+    got = _restarted(run, spark, loc, state, monkeypatch)
+    t = load_tables(spark, loc)
+    synced = t.experiments.agg(F.max("last_modified")).first()[0]
+    days = activity.creation_days(t.experiments, activity.web_project_pairs(t.projects))
+    want = activity.idle_times(days).filter(F.col("alert_at") <= F.lit(synced).cast("timestamp_ntz"))
+    assert want.count() and bag(got.select(*want.columns).collect()) == bag(want.collect())
+
+
+def _in_batches(spark, run, batches, schema_of, projects=None):
+    """The table after a stream over made-up experiments, one file a batch."""
+    root = tempfile.mkdtemp(prefix="made-up-")
+    table = make_tables(spark, projects=projects or [])
+    table.projects.write.parquet(table_path(root, "projects"))
+    for rows in batches:
+        make_tables(spark, experiments=rows).experiments.coalesce(1).write.mode("append").parquet(table_path(root, "experiments"))
+        result = run(spark, root, folder=f"{root}/state").read()
+    return sorted((tuple(r) for r in result.select(*schema_of).collect()), key=str)
+
+
+def test_late_versions_correct_stored_periods(spark):
+    """Made-up versions in several orders; each run of the stream is a restart."""
+    day = lambda n: datetime(2016, 1, n)
+    version = lambda n, status: experiment(1, "p", day(1), status) | {"last_modified": day(n)}
+    a, b, c, d, e = version(1, "Running"), version(2, "Paused"), version(3, "Running"), version(4, "Running"), version(5, None)
+    columns = ["experiment_id", "status", "valid_from", "valid_to", "versions"]
+    want = [(1, "Paused", day(2), day(3), 1), (1, "Running", day(1), day(2), 1), (1, "Running", day(3), day(5), 2), (1, None, day(5), None, 1)]
+    for batches in ([[a, c, d], [b], [e, e]], [[e], [d, b], [a, c], [b]], [[d], [c], [b], [a, e]]):
+        assert _in_batches(spark, streams.run_status_history_stream, batches, columns) == sorted(want, key=str)
+
+
+def test_late_creation_withdraws_an_alert(spark):
+    created = lambda i, month, day=1: experiment(i, "p", datetime(2016, month, day))
+    run = lambda s, l, **kw: streams.run_idle_admins_stream(s, l, jobs.default_params(), **kw)
+    columns, projects = ["admin_account_id", "last_created", "alert_at"], [project("p", "admin")]
+    first = [[created(1, 1)], [created(2, 6)]]
+    assert _in_batches(spark, run, first, columns, projects) == [("admin", datetime(2016, 1, 1), datetime(2016, 3, 1))]
+    late = [*first, [created(3, 2, 20)], [created(4, 4, 10), created(5, 2, 25)]]
+    assert _in_batches(spark, run, late, columns, projects) == []
