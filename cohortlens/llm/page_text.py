@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,41 +40,69 @@ BOILERPLATE_WORDS = frozenset(
     " disqus footer form gdpr login masthead menu menus modal nav navbar navigation newsletter notice notices pagination popup promo"
     " related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts of a class name that tell a state, as in "has-sidebar" or
+#: "share-enabled"; such a name doesn't say what the element is.
+STATES = frozenset("has with without no not is enabled disabled open opened closed on off allowed active ready".split())
+COMMENTS = re.compile("comment|repl|respond|disqus", re.I)
 MARKUP, ARTICLE, LINKS, SMOOTH = 8.0, 3.0, 4.0, 0.8
+ENDS_SENTENCE = tuple(".!?…。！？\"”»")
+
+
+def _marked(attributes: str, words: frozenset[str]) -> bool:
+    """Whether a name in class, id or role holds one of ``words``."""
+    names = (re.split(r"[^a-z]+", name) for _, value in ATTRIBUTE.findall(attributes) for name in value.lower().split())
+    return any(words.intersection(parts) and not STATES.intersection(parts) for parts in names)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "cost", "article", "named", "around")
+    """``marked``: it looks like boilerplate; ``named``: by its attributes and not
+    as a place for comments, so it may as well be the page's layout."""
+
+    __slots__ = ("tag", "parent", "depth", "article", "marked", "named", "held", "cost", "spared")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        own = tag in BOILERPLATE_TAGS or tag == "header" and not self.article
-        if attributes and not own and tag not in ("html", "body", "article", "main"):
-            own = any(BOILERPLATE_WORDS.intersection(re.split(r"[^a-z]+", value.lower())) for _, value in ATTRIBUTE.findall(attributes))
-        elif attributes and tag == "article":
-            own = any({"comment", "reply"}.intersection(re.split(r"[^a-z]+", value.lower())) for _, value in ATTRIBUTE.findall(attributes))
-        self.cost = (parent.cost if parent else 0.0) + MARKUP * own
-        # The elements from here up that a class, id or role marks, and those
-        # of them that lie around an article.  Comments can outweigh a story, so
-        # their section is never taken for a layout.
-        self.named = parent.named if parent else ()
-        self.around = self.named if tag in ("article", "main") else parent.around if parent else ()
-        if own and tag not in BOILERPLATE_TAGS and tag not in ("header", "article") and not re.search("comment|repl|respond|disqus", attributes, re.I):
-            self.named += (self,)
+        self.marked, self.named = tag in BOILERPLATE_TAGS or tag == "header" and not self.article, False
+        if attributes and not self.marked and tag not in ("html", "body", "main"):
+            self.marked = _marked(attributes, frozenset(("comment", "reply")) if tag == "article" else BOILERPLATE_WORDS)
+            self.named = self.marked and tag != "article" and not COMMENTS.search(attributes)
+        self.held, self.cost, self.spared = 0, 0.0, 0.0
+
+
+def weigh(elements: list[Element]) -> None:
+    """What the markup around each element costs, from the text held by each.
+
+    A form with most of the page's text is the page itself, as some servers
+    write it, and so is a named element with nearly all of it.  One with more
+    than half is taken for a layout: its name doesn't count inside its articles.
+    Comments can outweigh a story, so their section is never taken for either.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.held += element.held
+    total = elements[0].held
+    for element in elements[1:]:
+        outer, share = element.parent, element.held / total if total else 0
+        whole = share > (0.5 if element.tag == "form" else 0.9) and (element.named or element.tag == "form")
+        own = MARKUP * (element.marked and not whole)
+        element.cost, element.spared = outer.cost + own, outer.spared + own * (element.named and share > 0.5)
+        if element.tag in ("article", "main"):
+            element.cost, element.spared = element.cost - element.spared, 0.0
 
 
 def blocks(page: str) -> list[tuple[str, float, Element]]:
     """Text, share of characters in links, and enclosing element of each block."""
     found, text, linked = [], [], 0
     here, open_links, at = Element("", None), 0, 0
+    elements, open_tags = [here], Counter()
 
     def close_block() -> None:
         nonlocal text, linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             found.append((words, min(1.0, linked / len(words)), here))
+            here.held += max(0, len(words) - linked)
         text, linked = [], 0
 
     for token in TOKEN.finditer(page):
@@ -96,39 +124,32 @@ def blocks(page: str) -> list[tuple[str, float, Element]]:
             continue
         close_block()
         if token[2]:
-            opened = here
-            while opened.parent and opened.tag != tag:
-                opened = opened.parent
-            if opened.parent:
-                here = opened.parent
+            closed = not open_tags[tag]
+            while not closed:
+                closed = here.tag == tag
+                open_tags[here.tag] -= 1
+                here = here.parent
             open_links = 0
         elif tag not in VOID:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and here.tag == tag:
+                open_tags[tag] -= 1
                 here = here.parent
             here = Element(tag, here, token[4])
+            open_tags[tag] += 1
+            elements.append(here)
     text.append(page[at:])
     close_block()
+    weigh(elements)
     return found
 
 
-def layouts(found: list[tuple[str, float, Element]]) -> set[Element]:
-    """Marked elements that hold most of the page's text.  Such a one is the
-    layout around the article, as in class="has-sidebar", and no sidebar."""
-    held: dict[Element, int] = defaultdict(int)
-    for text, _, element in found:
-        for outer in element.named:
-            held[outer] += len(text)
-    half = sum(len(text) for text, _, _ in found) / 2
-    return {element for element, size in held.items() if size > half}
-
-
-def lean(text: str, links: float, element: Element, layout: set[Element]) -> float:
-    """How much cheaper it is to call a block content than boilerplate.  The
-    words that mark a layout don't count inside its articles."""
+def lean(text: str, links: float, element: Element) -> float:
+    """How much cheaper it is to call a block content than boilerplate."""
     words = text.count(" ") + 1
-    cost = element.cost - MARKUP * sum(outer in layout for outer in element.around)
-    score = min(words, 40) / 10 - 0.7 - LINKS * links - cost
+    # A list of links in an article is as good as its text, if nothing marks it.
+    score = min(words, 40) / 10 - 0.7 - LINKS * links / (1 + element.article) - element.cost
     score += ARTICLE * element.article + 0.5 * (element.tag in ("p", "blockquote", "pre", "h1", "h2"))
+    score += 1.0 * (words > 2 and links < 0.5 and text.endswith(ENDS_SENTENCE))
     if "©" in text or "copyright" in text[:80].lower():
         score -= 2
     return score
@@ -209,8 +230,7 @@ def main_text(page: str | None) -> str:
         for j in near:
             edges[i][j] = edges[j][i] = closeness(found[j][2], element)
         last[parent] = i
-    layout = layouts(found)
-    content = minimum_cut([lean(*block, layout) for block in found], edges)
+    content = minimum_cut([lean(*block) for block in found], edges)
     return " ".join(text for (text, _, _), chosen in zip(found, content) if chosen)
 
 

@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jobs, language, page_text, quality, url_rules, vector_search
@@ -80,6 +82,32 @@ def test_article_inside_a_layout_named_for_its_sidebar():
     assert page_text.main_text(f'<article><p>{story}</p></article><div id="comments">{thread}</div>') == story
 
 
+STORY = ["The first paragraph tells at some length what happened in the town last night.", "The second one goes on and names the people who were there."]
+MENU = '<nav><a href="/">Home</a> <a href="/n">News</a></nav>'
+
+
+@pytest.mark.parametrize("page, expected", [
+    # Made-up layouts that wrap the article in an element with a suspicious name.
+    ('<form id="aspnetForm">{menu}<div id="main"><p>{0}</p><p>{1}</p></div><div class="footer">All rights reserved.</div></form>', "{0} {1}"),
+    ('{menu}<div class="post share-enabled"><p>{0}</p><p>{1}</p></div><div class="share">Share this with your friends now.</div>', "{0} {1}"),
+    ('{menu}<article class="x"><div class="post has-comments"><p>{0}</p><p>{1}</p></div></article>', "{0} {1}"),
+    ('<div class="post has-comments"><p>{0}</p><p>{1}</p></div><div class="comments"><p>I liked this story a lot, thank you!</p></div>', "{0} {1}"),
+    ('{menu}<article><p>{0}</p><ul><li><a href=a>Town hall</a><li><a href=b>Fire service</a></ul><p>{1}</p></article>', "{0} Town hall Fire service {1}"),
+    ("{menu}<div>It rained today.</div><div>We stayed at home.</div><footer>© A</footer>", "It rained today. We stayed at home."),
+    ("<table><tr><td>{menu}</td><td><font>{0}<br><br>{1}</font></td></tr></table>", "{0} {1}"),
+])
+def test_articles_in_other_layouts(page, expected):
+    assert page_text.main_text(page.format(*STORY, menu=MENU)) == expected.format(*STORY)
+
+
+def test_deep_nesting_takes_linear_time():
+    """A made-up page; both orders of closing, and closing tags of no element."""
+    deep = '<div class="ad"><section>x ' * 8000
+    began = time.process_time()
+    page_text.main_text(deep + "</section></div>" * 8000 + "</b></table>" * 8000)
+    assert time.process_time() - began < 3
+
+
 def test_minimum_cut_against_all_labellings():
     random.seed(2)
     for _ in range(200):
