@@ -59,12 +59,6 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]:starts[-1]], starts - starts[0]
 
 
-def excerpt(text: Column, doc_id: Column, chars: int) -> Column:
-    """At most ``chars`` characters from a place that the id's hash picks."""
-    room = F.greatest(F.length(text) - chars, F.lit(0)) + 1
-    return F.substring(text, (F.pmod(F.xxhash64(F.lit("excerpt"), doc_id), room) + 1).cast("int"), F.lit(chars))
-
-
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows (never more than a third above), picked by the hash
     of ``key``; all rows of a smaller table."""

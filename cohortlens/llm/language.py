@@ -10,12 +10,14 @@ windows' log-probabilities are averaged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import Adam, excerpt, hash_sample, utf8_bytes
+from cohortlens.llm.common import Adam, utf8_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3)
@@ -115,23 +117,30 @@ def probabilities(w: dict[str, np.ndarray], texts: pa.Array) -> np.ndarray:
     return p / p.sum(1, keepdims=True)
 
 
-def language_predictor(labelled: DataFrame, per_language: int = 500, chars: int = 1500):
+def sample_languages(known: DataFrame, per_language: int) -> DataFrame:
+    """The rows of each language with the ``per_language`` smallest id hashes.
+    The largest hash to take is found for all languages in one pass over the ids."""
+    place = F.xxhash64(F.lit("sample"), "doc_id")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    first = known.select("lang", place.alias("place")).withColumn("nth", nth).filter(F.col("nth") <= per_language)
+    limits = first.groupBy("lang").agg(F.max("place").alias("limit")).collect()
+    taken = [(F.col("lang") == r["lang"]) & (place <= r["limit"]) for r in limits]
+    return known.filter(reduce(Column.__or__, taken, F.lit(False)))
+
+
+def language_predictor(labelled: DataFrame, per_language: int = 250):
     """A function from a text column to a struct column (lang, score), learned
     from ``labelled`` (doc_id, text, lang).
 
-    Training uses up to about ``per_language`` rows of each language, picked by
-    the hash of the id, and ``chars`` characters of each.  Texts that are null
-    or hold no letter get ``und`` with score 0, and so do all texts if there is
-    nothing to learn from.
+    Training uses the whole texts of up to ``per_language`` rows of each
+    language, picked by the hash of the id.  Texts that are null or hold no
+    letter get ``und`` with score 0, and so do all texts if there is nothing to
+    learn from.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    names = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    texts, labels = [], []
-    for i, name in enumerate(names):
-        rows = hash_sample(known.filter(F.col("lang") == name), "doc_id", per_language)
-        found = rows.select("doc_id", excerpt(F.col("text"), F.col("doc_id"), chars).alias("text")).toPandas()
-        texts += found.sort_values(["doc_id", "text"])["text"].tolist()
-        labels += [i] * (len(texts) - len(labels))
+    rows = sample_languages(known, per_language).select("lang", "text", "doc_id").toPandas().sort_values(["lang", "doc_id", "text"])
+    names = sorted(rows["lang"].unique())
+    texts, labels = rows["text"].tolist(), [names.index(lang) for lang in rows["lang"]]
     if not names:
         return lambda text: F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     weights = train(texts, np.array(labels), len(names))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import Adam, excerpt, hash_sample, utf8_bytes
+from cohortlens.llm.common import Adam, hash_sample, utf8_bytes
 
 PASSAGE_BYTES = 600
 BUCKETS = 1024
@@ -123,17 +123,17 @@ def score(w: dict[str, np.ndarray], texts: pa.Array) -> np.ndarray:
     return _sigmoid(pooled / total[:, None] @ w["score"] + w["score_bias"])
 
 
-def quality_scorer(labelled: DataFrame, sample_size: int = 5000, chars: int = 6000):
+def quality_scorer(labelled: DataFrame, sample_size: int = 4000):
     """A function from a text column to a score column (0 to 1, higher: label 1
     is likelier), learned from ``labelled`` (doc_id, text, label).
 
-    Training uses a sample of ``sample_size`` rows, picked by the hash of the
-    id, and up to ``chars`` characters of each; scoring reads whole texts.  A
+    Training uses the whole texts of a sample of ``sample_size`` rows, picked by
+    the hash of the id.  A
     null text scores like an empty one.  Rows without a label are not used,
     and without any labelled row every score is near one half.
     """
     rows = hash_sample(labelled.filter(F.col("label").isNotNull()), "doc_id", sample_size)
-    sample = rows.select("doc_id", excerpt(F.coalesce("text", F.lit("")), F.col("doc_id"), chars).alias("text"), "label").toPandas()
+    sample = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").toPandas()
     sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
     weights = train(sample["text"].tolist(), sample["label"].to_numpy(np.float32))
 
