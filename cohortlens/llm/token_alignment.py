@@ -27,7 +27,9 @@ from cohortlens.llm.common import stored, text_blocks
 from cohortlens.llm.packing import byte_letters
 
 #: Words and windows that a Python worker keeps; beyond that it starts anew.
-KEPT = 300_000
+KEPT = 250_000
+#: Bytes of text whose ids a worker holds at once.
+BLOCK = 1 << 20
 #: Id pairs that are sent to every task, 17 bytes each; more are joined.
 SENT_PAIRS = 4_000_000
 #: Bits of an id in the code of a pair.
@@ -216,7 +218,7 @@ def _aligned(documents: DataFrame, byte_level_file: str, piece_file: str, column
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = byte_level_file, piece_file
         aligner = _ALIGNERS.get(files) or _ALIGNERS.setdefault(files, Aligner(byte_level(files[0]), pieces(files[1])))
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=BLOCK):
             found = read(aligner(block["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays([block["doc_id"], *found], names=["doc_id", *columns])
 
