@@ -15,28 +15,33 @@ from cohortlens.llm.jobs import labelled_quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject the documents that the quality classifier scores low."""
+    """Reject the documents that the quality classifier scores low.  A null text
+    scores like an empty one; repeated rows share their score and their fate."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return quality.keep_good(docs, quality.quality_scorer(labelled_quality(docs, labels)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
+    """Keep one document of each text, the one with the largest id.  Null counts
+    as empty; of rows that are equal in text and id, one stays."""
     return content_sort.drop_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.  All texts without
+    words, null or not, are one group."""
     return simhash.drop_near_duplicates(docs, width=4, distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take and repeat documents so that the sources meet their weights."""
+    """Take and repeat documents so that the sources meet their weights.  A null
+    source is one of its own; texts without words add nothing and may go."""
     return source_mix.mixed_rows(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and join the documents into training sequences."""
+    """Cut and join the documents into training sequences.  A text without words,
+    null or not, is just its end token; a repeated row is packed each time."""
     return packing.pack(docs)
 
 
