@@ -21,7 +21,7 @@ from cohortlens.functions.columns import per_month_rate, rounded_mrr as rounded_
 from cohortlens.functions.columns import tenure_months as tenure_col
 from cohortlens.operators import dates, detail, filters, joins
 from cohortlens.operators.usage import bucket_columns, key_usage
-from cohortlens.plans import activity, audits, cohorts, groups, insights, lifetimes, membership, model, names, reports, timeline
+from cohortlens.plans import activity, audits, cohorts, forecast, groups, insights, lifetimes, membership, model, names, reports, timeline
 from cohortlens.sources.storage import RunTable, materialize, table_location
 from cohortlens.sources.tables import load_tables, scan_table
 from cohortlens.streaming import jobs as streams
@@ -413,6 +413,26 @@ def churn_risk_model(spark: SparkSession, location: str, params: ReportParams |
     return model.churn_risk_model(t, p)
 
 
+def churn_forecast_backtest(spark: SparkSession, location: str, params: ReportParams | None = None,
+                            times: tuple[datetime, ...] = SNAPSHOT_TIMES) -> DataFrame:
+    """Churn scores that a model would have given at past report times.  How well
+    they rank the churners is kept as a table of its own."""
+    t, p = _setup(spark, location, params)
+    scored = materialize(forecast.churn_forecast_backtest(t, times, p))
+    _forecast_quality(spark, location).write(forecast.ranking_quality(scored))
+    return scored
+
+
+def churn_forecast_quality(spark: SparkSession, location: str) -> DataFrame:
+    """How well churn scores rank the churners of each past report time."""
+    churn_forecast_backtest(spark, location)
+    return _forecast_quality(spark, location).read()
+
+
+def _forecast_quality(spark: SparkSession, location: str) -> RunTable:
+    return RunTable(spark, table_location(spark, "churn_forecast_quality", location))
+
+
 def status_at_report_time(spark: SparkSession, location: str,
                           times: tuple[datetime, ...] = SNAPSHOT_TIMES) -> DataFrame:
     """The status that each experiment held at past report times."""
