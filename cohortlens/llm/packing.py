@@ -1,11 +1,11 @@
 """Packing documents into training sequences of related text.
 
+Each text is encoded once, and all later steps read its stored token ids.
 Documents are range-partitioned on a lexical signature: those three of a text's
 words that about as many documents share as a shard holds.  How many documents
 have a word is counted over all of them, so the groups that meet stay about as
 large as a shard however many documents there are, and larger ones are split by
-the next word.  Each partition is packed in shards.  A shard is an
-inverted index over token ids with BM25 weights: the document that a window
+the next word.  Each partition is packed in shards.  A shard is an inverted index over token ids with BM25 weights: the document that a window
 starts with asks for its nearest unused neighbours, and these fill the window
 in order of score.  The last one is cut where the window ends, and its rest
 starts the next window, so windows are full.  What is left at the end of a
@@ -23,18 +23,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import shuffle_partitions
+from cohortlens.llm.common import shuffle_partitions, stored, text_blocks
 
 SHARD_DOCUMENTS = 2000
 SHARD_TOKENS = 4_000_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_WORDS = 1_000_000
+ROWS_AT_ONCE = 500
 #: Words are told apart by so many bits of their hash; three fit into a long.
 SLOT_BITS = 21
 
@@ -81,8 +83,8 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = np.array([end], "<u4").tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.end = end
+        self.known: dict[bytes, bytes] = {b"": b""}
         self.split = None
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)
@@ -127,16 +129,35 @@ class Encoder:
         ids = np.array(found.ids, "<u4").tobytes()
         self.known.update((word, ids[4 * a:4 * b]) for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
 
-    def __call__(self, texts: list[bytes | None]) -> list[np.ndarray]:
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text and its end; of a null text, the end alone."""
-        split = [(t or b"").split() for t in texts]
-        new = set().union(*split).difference(self.known)
+        return self.encode(texts)[0]
+
+    def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The same, and for each text one flag per id: whether a word, or the
+        end, starts there."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+        new = [word for word in distinct if word not in self.known]
         if new and len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
+            self.known = {b"": b""}
+            new = distinct
+        if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
-            new = set().union(*split)
-        self.learn(sorted(new))
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), self.end]), "<u4") for words in split]
+        self.learn(new)
+        ids = [self.known[word] for word in distinct]
+        # Copy the ids of each distinct word to all its places.
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        place = words.indices.to_numpy()
+        bounds = np.cumsum(np.append(0, sizes[place]))
+        shift = (np.cumsum(sizes) - sizes)[place] - bounds[:-1]
+        every = np.frombuffer(b"".join(ids), "<u4")[np.arange(bounds[-1]) + np.repeat(shift, sizes[place])]
+        starts = np.zeros(len(every) + 1, bool)
+        starts[bounds] = True
+        offsets = split.offsets.to_numpy()
+        spans = list(pairwise(bounds[offsets - offsets[0]].tolist()))
+        return [np.append(every[a:b], np.uint32(self.end)) for a, b in spans], [np.append(starts[a:b], True) for a, b in spans]
 
 
 #: Encoders that a Python worker keeps from task to task.
@@ -234,41 +255,60 @@ class Packer:
                         break
 
 
-def word_slots(text: Column) -> Column:
-    """The slot of each word, by its hash.  Words end at spaces alone, which
-    Spark splits at much faster than at a pattern."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
-    return F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int"))
-
-
-def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists in one array, and the positions at which they
-    start and end."""
-    offsets = lists.offsets.to_numpy()
-    return lists.flatten().to_numpy(), offsets - offsets[0]
-
-
-def document_counts(docs: DataFrame, text_column: str = "text") -> np.ndarray:
+def encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+    """``doc_id``; ``ids``, the token ids of ``text`` and its end as little-endian
+    32-bit numbers; and ``starts``, one bit per id, set where a word starts."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (tokenizer, end) not in _ENCODERS:
+            _ENCODERS[tokenizer, end] = Encoder(tokenizer, end)
+        for block in text_blocks(batches):
+            ids, starts = _ENCODERS[tokenizer, end].encode(block.column("text"))
+            packed = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([np.packbits(x).tobytes() for x in starts], pa.binary())]
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *packed], ["doc_id", "ids", "starts"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary, starts binary")
+
+
+def word_slots(ids: pa.Array, starts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some documents at a time, the slots of all words, by a hash of each
+    word's ids in order, and the number of words of each document."""
+    for low in range(0, len(ids), ROWS_AT_ONCE):
+        documents = [np.frombuffer(x, "<u4") for x in ids.slice(low, ROWS_AT_ONCE).to_pylist()]
+        flags = [
+            np.unpackbits(np.frombuffer(x, np.uint8), count=len(d)) for x, d in zip(starts.slice(low, ROWS_AT_ONCE).to_pylist(), documents)
+        ]
+        every, first = np.concatenate(documents), np.flatnonzero(np.concatenate(flags))
+        before = np.append(np.uint32(0), every[:-1] + np.uint32(1))
+        before[first] = 0
+        mixed = (every + np.uint32(1)) * np.uint32(0x9E3779B1) ^ before * np.uint32(0x85EBCA77)
+        mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0xC2B2AE3D)
+        slots = np.add.reduceat(mixed, first, dtype=np.uint32) >> np.uint32(32 - SLOT_BITS)
+        yield slots, np.diff(np.searchsorted(first, np.cumsum([0, *map(len, documents)])))
+
+
+def document_counts(documents: DataFrame) -> np.ndarray:
     """For each slot, the number of documents with a word in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            slots, bounds = flat(batch.column(0))
-            for start, end in pairwise(bounds.tolist()):
-                # Adds one to a slot, however often the document has it.
-                found[slots[start:end]] += 1
+            for slots, sizes in word_slots(batch.column("ids"), batch.column("starts")):
+                for start, end in pairwise(np.cumsum([0, *sizes]).tolist()):
+                    # Adds one to a slot, however often the document has it.
+                    found[slots[start:end]] += 1
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(found[seen])], ["slot", "documents"])
 
-    parts = docs.select(word_slots(F.col(text_column)).alias("slots")).mapInArrow(count, "slot int, documents long")
+    parts = documents.select("ids", "starts").mapInArrow(count, "slot int, documents long")
     total = parts.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     counts[total["slot"].to_numpy()] = total["documents"].to_numpy()
     return counts
 
 
-def signature(counts: np.ndarray, text: Column) -> Column:
+def signature(counts: np.ndarray) -> Column:
     """The three words of a text whose document counts are nearest to the size
     of a shard, as one number that sorts by the nearest first."""
     away = np.abs(np.log(np.maximum(counts, 1) / SHARD_DOCUMENTS))
@@ -277,18 +317,18 @@ def signature(counts: np.ndarray, text: Column) -> Column:
     last = len(counts) - 1
 
     @F.arrow_udf("long")
-    def nearest(lists: pa.Array) -> pa.Array:
-        slots, bounds = flat(lists)
-        key = np.zeros(len(lists), np.int64)
-        if len(lists):
-            ranks = rank[slots]
+    def nearest(ids: pa.Array, starts: pa.Array) -> pa.Array:
+        keys = [np.zeros(0, np.int64)]
+        for slots, sizes in word_slots(ids, starts):
+            ranks, key = rank[slots], np.zeros(len(sizes), np.int64)
             for _ in range(3):
-                least = np.minimum.reduceat(ranks, bounds[:-1])
+                least = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes)
                 key = key << SLOT_BITS | least
-                ranks[ranks == np.repeat(least, np.diff(bounds))] = last
-        return pa.array(key)
+                ranks[ranks == np.repeat(least, sizes)] = last
+            keys.append(key)
+        return pa.array(np.concatenate(keys))
 
-    return nearest(word_slots(text))
+    return nearest("ids", "starts")
 
 
 def pack(
@@ -313,18 +353,16 @@ def pack(
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    documents = stored(encoded(rows, path, end))
     sorted_rows = (
-        rows.withColumn("signature", signature(document_counts(rows), F.col("text")))
+        documents.withColumn("signature", signature(document_counts(documents)))
         .repartitionByRange(shuffle_partitions(docs.sparkSession), "signature", "doc_id")
-        .sortWithinPartitions("signature", "doc_id", "text")
-        .select("doc_id", "text")
+        .sortWithinPartitions("signature", "doc_id", "ids")
+        .select("doc_id", "ids")
     )
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (path, end) not in _ENCODERS:
-            _ENCODERS[path, end] = Encoder(path, end)
-        encoder = _ENCODERS[path, end]
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         doc_ids, documents, tokens, id_type = [], [], 0, None
 
@@ -335,17 +373,14 @@ def pack(
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                found = encoder(part.column("text").cast(pa.binary()).to_pylist())
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), found):
-                    doc_ids.append(doc_id)
-                    documents.append(ids)
-                    tokens += len(ids)
-                    if len(documents) >= SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
-                        packer.pack(doc_ids, documents)
-                        doc_ids, documents, tokens = [], [], 0
-                        yield pieces()
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                doc_ids.append(doc_id)
+                documents.append(np.frombuffer(ids.as_py(), "<u4"))
+                tokens += len(documents[-1])
+                if len(documents) >= SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
+                    packer.pack(doc_ids, documents)
+                    doc_ids, documents, tokens = [], [], 0
+                    yield pieces()
         if id_type is not None:
             if documents:
                 packer.pack(doc_ids, documents)

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -156,9 +157,9 @@ def test_encoder_agrees_with_the_library():
     ]
     tokenizer = Tokenizer.from_file(path)
     wanted = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
-    assert [ids.tolist() for ids in packing.Encoder(path, 2)([t.encode() for t in texts])] == wanted
+    assert [ids.tolist() for ids in packing.Encoder(path, 2)(pa.array(texts))] == wanted
     for text, ids in zip(texts, wanted):
-        assert packing.Encoder(path, 2)([text.encode()])[0].tolist() == ids
+        assert packing.Encoder(path, 2)(pa.array([text]))[0].tolist() == ids
 
 
 def test_packing_joins_related_documents():
@@ -188,10 +189,13 @@ def test_packing_splits_large_groups_by_content(spark, monkeypatch):
 
 
 def test_document_counts_and_signature(spark, corpus):
-    counts = packing.document_counts(make(spark, corpus))
-    assert counts.sum() == sum(len(set((t or "").lower().split(" "))) for _, t, _ in corpus)
-    assert counts.max() < len(corpus)
-    keys = make(spark, corpus).select("text", packing.signature(counts, F.col("text")).alias("key")).collect()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = packing.stored(packing.encoded(make(spark, corpus), path, 2))
+    counts = packing.document_counts(documents)
+    # The end of a document counts as a word.
+    assert counts.sum() == sum(len({*(t or "").lower().split()}) + 1 for _, t, _ in corpus)
+    assert counts.max() == len(corpus)
+    keys = documents.join(make(spark, corpus), "doc_id").select("text", packing.signature(counts).alias("key")).collect()
     assert len({r["key"] for r in keys if r["text"] == "one hot text"}) == 1 and all(r["key"] >= 0 for r in keys)
 
 
