@@ -7,8 +7,12 @@ query can be estimated without bias, and the error has a known bound that
 shrinks with the dimension.  Only vectors whose estimate plus bound reaches the
 best results found so far are compared exactly.
 
-Queries and vectors meet in cells of bounded size, one per pair of a query
-block and a vector block, so no task holds all of either side.
+Vectors lie in cells around centres fitted on a bounded sample.  Each vector is
+sent to its own cell only, and each query to the cells whose centres suit it
+best.  How many cells a query needs for the wanted recall is measured on the
+sample: few where vectors form groups, up to all where they have no structure.
+A cell beyond ``BLOCK`` vectors is searched in blocks, so a task holds one
+block and reads its queries as a stream.
 """
 
 from __future__ import annotations
@@ -19,10 +23,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-VECTORS = 8192
-QUERIES = 1024
-QUERIES_AT_ONCE = 128
+from cohortlens.llm.common import hash_sample, shuffle_partitions, stored
+
+#: Most vectors that a task searches at once.
+BLOCK = 8192
+#: Vectors a cell should hold, and the most cells; beyond, cells grow.
+CELL, CELLS = 2048, 4096
+#: Bounds of the sample that the centres are fitted on: vectors and components.
+SAMPLE, SAMPLE_COMPONENTS = 1 << 16, 1 << 23
+QUERIES_AT_ONCE = 64
+ROWS_AT_ONCE = 1 << 13
 
 
 def rotation(dimension: int, seed: int = 5) -> np.ndarray:
@@ -46,34 +58,73 @@ def matrix(column: pa.ChunkedArray | pa.Array, dimension: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(-1, dimension)
 
 
-def nearest_in_cell(query_ids, queries, ids, vectors, codes, lengths, aligned, k: int, turn: np.ndarray, surety: float):
-    """The k best (query, vector, score) of each query in one cell.
-
-    ``surety`` is the number of standard deviations that the error bound
-    covers."""
-    dimension = vectors.shape[1]
-    signs = (np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(dimension))
-    factor = (lengths / aligned).astype(np.float32)
-    spread = surety * lengths * np.sqrt(np.maximum(1 - aligned**2, 0)) / aligned / np.sqrt(max(dimension - 1, 1))
-    out = []
-    for a in range(0, len(queries), QUERIES_AT_ONCE):
-        part = queries[a:a + QUERIES_AT_ONCE]
-        estimate = ((part @ turn).astype(np.float32) @ signs.T) * factor
-        bound = np.linalg.norm(part, axis=1)[:, None].astype(np.float32) * spread.astype(np.float32)
-        for i, query in enumerate(part):
-            other = ids != query_ids[a + i]
-            likely = np.argpartition(-estimate[i], min(2 * k, len(ids) - 1))[:2 * k + 1]
-            likely = likely[other[likely]]
-            floor = -np.inf
-            if len(likely) >= k:
-                floor = np.partition((vectors[likely] * query).sum(1), -k)[-k]
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre at the smallest distance from each vector."""
+    half = (centres**2).sum(1) / 2
+    parts = [np.argmax(vectors[a:a + ROWS_AT_ONCE] @ centres.T - half, axis=1) for a in range(0, len(vectors), ROWS_AT_ONCE)]
+    return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
+def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
+    """Centres of ``cells`` groups of the sample, by k-means."""
+    centres = sample[:cells].copy()
+    for _ in range(rounds if cells > 1 else 1):
+        own = nearest_centre(sample, centres)
+        order, sizes = np.argsort(own, kind="stable"), np.bincount(own, minlength=len(centres))
+        full = np.flatnonzero(sizes)
+        starts = (np.cumsum(sizes) - sizes)[full]
+        centres[full] = np.add.reduceat(sample[order], starts) / sizes[full][:, None]
+    return centres
+
+
+def cells_needed(sample: np.ndarray, centres: np.ndarray, k: int, recall: float, queries: int = 256) -> int:
+    """In how many cells, best first, a query finds the share ``recall`` of its
+    ``k`` nearest in the sample."""
+    asked = sample[:queries]
+    score = asked @ sample.T
+    score[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    near = np.argpartition(-score, min(k, len(sample) - 1), axis=1)[:, :k]
+    place = np.argsort(np.argsort(-(asked @ centres.T), axis=1), axis=1)
+    ranks = np.sort(np.take_along_axis(place, nearest_centre(sample, centres)[near], axis=1), axis=None)
+    return int(ranks[min(len(ranks) - 1, int(np.ceil(recall * len(ranks))))]) + 1
+
+
+class Block:
+    """Some vectors with their codes, ready to be searched.
+
+    ``surety`` is the number of standard deviations that the error bound of an
+    estimate covers."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, lengths: np.ndarray, aligned: np.ndarray, turn: np.ndarray, surety: float):
+        dimension = vectors.shape[1]
+        self.ids, self.vectors, self.turn = ids, vectors, turn
+        signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
+        self.signs = signs.T * (lengths / aligned / np.sqrt(dimension)).astype(np.float32)
+        self.spread = (surety * lengths * np.sqrt(np.maximum(1 - aligned**2, 0)) / aligned / np.sqrt(max(dimension - 1, 1))).astype(np.float32)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Parts of (query, vector, score) with the ``k`` best of each query."""
+        for a in range(0, len(queries), QUERIES_AT_ONCE):
+            asked, names = queries[a:a + QUERIES_AT_ONCE], query_ids[a:a + QUERIES_AT_ONCE]
+            estimate = (asked @ self.turn).astype(np.float32) @ self.signs
+            other = self.ids != names[:, None]
+            estimate[~other] = -np.inf
+            # The exact scores of the likeliest set the mark that others must reach.
+            likely = np.argpartition(-estimate, min(2 * k, len(self.ids) - 1), axis=1)[:, :2 * k]
+            mark = np.full((len(asked), 1), -np.inf)
+            if likely.shape[1] > k:
+                exact = np.where(np.take_along_axis(other, likely, 1), (self.vectors[likely] * asked[:, None]).sum(2), -np.inf)
+                mark = np.partition(exact, -k, axis=1)[:, -k, None]
+            bound = np.linalg.norm(asked, axis=1)[:, None].astype(np.float32) * self.spread
             # A little slack, since estimates are in single precision.
-            chosen = np.flatnonzero(other & (estimate[i] + bound[i] >= floor - 1e-5 * abs(floor)))
-            chosen = np.union1d(chosen, likely)
-            score = (vectors[chosen] * query).sum(1)
-            best = np.lexsort((ids[chosen], -score))[:k]
-            out.append((np.full(len(best), query_ids[a + i]), ids[chosen][best], score[best]))
-    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+            chosen = estimate + bound >= mark - 1e-5 * np.abs(mark)
+            np.put_along_axis(chosen, likely, True, 1)
+            row, column = np.nonzero(chosen & other)
+            score = (self.vectors[column] * asked[row]).sum(1)
+            order = np.lexsort((self.ids[column], -score, row))
+            row = row[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            yield names[row[best]], self.ids[column[order][best]], score[order][best]
 
 
 def usable(vector: Column, dimension: int) -> Column:
@@ -82,65 +133,114 @@ def usable(vector: Column, dimension: int) -> Column:
     return F.coalesce((F.size(vector) == dimension) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", surety: float = 2.2) -> DataFrame:
+def nearest(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 20,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    surety: float = 2.2,
+    recall: float = 0.97,
+) -> DataFrame:
     """The ``k`` nearest of all other rows for each row of ``vectors`` that
     ``is_query`` marks: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``
     (the inner product of the original vectors in double precision), nearest
     first and ties to the smaller id.
 
+    ``recall`` is the share of the nearest that the searched cells should hold;
+    at 1 every query visits every cell, and with an infinite ``surety`` besides
+    the search is exact.
+
     Vectors that are null or zero, hold a null or non-finite component, or have
     another dimension than most take no part, nor do rows without an id.  Of
     rows that repeat an id, the smallest vector counts.
     """
     known = vectors.filter(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())
-    facts = known.agg(F.mode(F.size(vector_column)).alias("dimension"), F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(is_query, 1)).alias("queries")).first()
+    facts = known.agg(F.mode(F.size(vector_column)).alias("dimension"), F.count(F.lit(1)).alias("n")).first()
     dimension = max(facts["dimension"] or 1, 1)
     turn = rotation(dimension)
-    rows = known.filter(usable(F.col(vector_column), dimension)).select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("asks")
+    single = isinstance(vectors.select(vector_column).schema[0].dataType.elementType, T.FloatType)
+    kind, arrow_kind = ("array<float>", pa.list_(pa.float32())) if single else ("array<double>", pa.list_(pa.float64()))
+    rows = (
+        known.filter(usable(F.col(vector_column), dimension))
+        .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+        .groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("row")).select("id", "row.*")
     )
+    sample = matrix(hash_sample(rows, "id", min(SAMPLE, max(1, SAMPLE_COMPONENTS // dimension))).select("vector").toArrow()["vector"], dimension)
+    cells = max(1, min(facts["n"] // CELL, CELLS, len(sample) // 16))
+    centres = fit_centres(sample, cells) if len(sample) else np.zeros((1, dimension))
+    visits = cells
+    if recall < 1 and cells > 1:
+        # Of the nearest among all rows, the sample holds about its own share.
+        visits = cells_needed(sample, centres, max(1, round(k * len(sample) / facts["n"])), recall)
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, length, aligned = encode(matrix(batch.column("vector"), dimension), turn)
+            values = matrix(batch.column("vector"), dimension)
+            codes, length, aligned = encode(values, turn)
             packed = pa.array([c.tobytes() for c in codes], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("vector"), packed, pa.array(length), pa.array(aligned)],
-                ["id", "vector", "code", "length", "aligned"],
+                [*batch.columns, packed, pa.array(length), pa.array(aligned), pa.array(nearest_centre(values, centres), pa.int32())],
+                [*batch.schema.names, "code", "length", "aligned", "cell"],
             )
 
-    blocks, query_blocks = -(-facts["n"] // VECTORS) or 1, -(-facts["queries"] // QUERIES) or 1
-    own, ask = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id"), F.lit(query_blocks))
-    coded = rows.mapInArrow(add_codes, "id long, vector array<double>, code binary, length double, aligned double")
-    stock = coded.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).withColumn("block", own.cast("int"))
-    asked = (
-        rows.filter("asks").select("id", "vector", ask.cast("int").alias("query_block"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    coded = stored(rows.mapInArrow(add_codes, f"id long, vector {kind}, asks boolean, code binary, length double, aligned double, cell int"))
+    # At most CELLS rows.
+    blocks = np.ones(cells, np.int64)
+    for row in coded.groupBy("cell").count().collect():
+        blocks[row["cell"]] = -(-row["count"] // BLOCK)
+    first = np.append(0, np.cumsum(blocks))
+
+    stock = coded.select(
+        (F.get(F.lit(first[:-1].tolist()), F.col("cell")) + F.pmod(F.xxhash64("id"), F.get(F.lit(blocks.tolist()), F.col("cell")))).cast("int").alias("block"),
+        F.lit(False).alias("asks"), "id", "vector", "code", "length", "aligned",
     )
 
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if left.num_rows and right.num_rows:
-            query_ids, queries, _ = _first_of_each(left, dimension)
-            ids, stock_vectors, kept = _first_of_each(right, dimension)
-            codes = np.frombuffer(b"".join(right["code"].to_pylist()), np.uint8).reshape(right.num_rows, -1)[kept]
-            found = nearest_in_cell(query_ids, queries, ids, stock_vectors, codes, right["length"].to_numpy()[kept],
-                                    right["aligned"].to_numpy()[kept], k, turn, surety)
-        return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
-
-    cell = ["query_block", "block"]
-    best = asked.groupBy(*cell).cogroup(stock.groupBy(*cell)).applyInArrow(search, "query_id long, vec_id long, score double")
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per query and block to search."""
+        for batch in batches:
+            suits = np.argsort(-(matrix(batch.column("vector"), dimension) @ centres.T), axis=1, kind="stable")[:, :visits]
+            step = max(1, ROWS_AT_ONCE // int(first[-1]))
+            for a in range(0, batch.num_rows, step):
+                cell = suits[a:a + step]
+                owner = np.repeat(np.arange(a, a + len(cell)), blocks[cell].sum(1))
+                sizes = blocks[cell].ravel()
+                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first[cell.ravel()], sizes)
+                asked = batch.take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), asked.column("id"), asked.column("vector").cast(arrow_kind)], ["block", "id", "vector"])
+
+    asked = coded.filter("asks").select("id", "vector").mapInArrow(visit, f"block int, id long, vector {kind}").withColumn("asks", F.lit(True))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors of a block come first, then its queries."""
+        number, held, block = None, [], None
+        for batch in batches:
+            names, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(names) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(names)]):
+                if a == b:
+                    continue
+                part = batch.slice(a, b - a)
+                if names[a] != number:
+                    number, held, block = names[a], [], None
+                if not asks[a]:
+                    held.append(part)
+                    continue
+                if block is None and held:
+                    table = pa.Table.from_batches(held)
+                    codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+                    block = Block(table["id"].to_numpy(), matrix(table["vector"], dimension), codes, table["length"].to_numpy(), table["aligned"].to_numpy(), turn, surety)
+                    held = []
+                if block is not None:
+                    for found in block.nearest(part.column("id").to_numpy(), matrix(part.column("vector"), dimension), k):
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+
+    met = (
+        stock.unionByName(asked, allowMissingColumns=True)
+        .repartition(shuffle_partitions(vectors.sparkSession), "block")
+        .sortWithinPartitions("block", "asks")
+    )
+    best = met.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _first_of_each(table: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and row numbers, in order of id, without repeated ids."""
-    ids, vectors = table["id"].to_numpy(), matrix(table["vector"], dimension)
-    order = np.argsort(ids, kind="stable")
-    if len(ids) > 1 and (np.diff(ids[order]) == 0).any():
-        order = np.lexsort((*vectors.T[::-1], ids))
-    kept = order[np.diff(ids[order], prepend=ids[order][0] - 1) != 0]
-    return ids[kept], vectors[kept], kept

@@ -143,8 +143,8 @@ def test_url_rules_against_plain_search(spark):
 
 
 def test_nearest_vectors_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "VECTORS", 150)
-    monkeypatch.setattr(vector_search, "QUERIES", 10)
+    monkeypatch.setattr(vector_search, "CELL", 100)
+    monkeypatch.setattr(vector_search, "BLOCK", 60)
     rng = np.random.default_rng(4)
     good = rng.normal(size=(400, 16)).astype(np.float32)
     good[100:130] = good[0]
@@ -166,3 +166,26 @@ def test_nearest_vectors_against_brute_force(spark, monkeypatch):
         hits += len({i for _, i, _ in rows} & set(expected))
     assert hits / 400 >= 0.95
     assert vector_search.nearest(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_visit_few_cells_where_vectors_form_groups(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    middles = rng.normal(size=(20, 24)) * 3
+    good = middles[np.arange(4000) % 20] + rng.normal(size=(4000, 24))
+    good /= np.linalg.norm(good, axis=1)[:, None]
+    centres = vector_search.fit_centres(good, 40)
+    assert vector_search.cells_needed(good, centres, 20, 0.97) <= 12
+
+    monkeypatch.setattr(vector_search, "CELL", 100)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(good)], "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 50 == 0
+    expected = {}
+    for query in range(0, 4000, 50):
+        score = (good * good[query]).sum(1)
+        expected[query] = [int(i) for i in np.lexsort((np.arange(4000), -score)) if i != query][:5]
+    for settings, least in (({}, 0.9), ({"recall": 1.0, "surety": float("inf")}, 1.0)):
+        found = defaultdict(list)
+        for r in vector_search.nearest(vectors, asks, k=5, **settings).orderBy("query_id", "rank").collect():
+            found[r["query_id"]].append(r["vec_id"])
+        assert all(len(rows) == 5 for rows in found.values())
+        assert np.mean([len({*found[q]} & {*expected[q]}) / 5 for q in expected]) >= least
