@@ -5,7 +5,8 @@ of its coordinates, packed into bits, with two correction scalars: its length
 and how far its signs point its own way.  From these the inner product with a
 query can be estimated without bias, and the error has a known bound that
 shrinks with the dimension.  Only vectors whose estimate plus bound reaches the
-best results found so far are compared exactly.
+query's mark are compared exactly.  The mark is the score of its k-th nearest in
+a part of the sample, which the k nearest of all rows can't fall below.
 
 Vectors lie in cells around centres fitted on a bounded sample.  Each vector is
 sent to its own cell only, and each query to the cells whose centres suit it
@@ -28,11 +29,13 @@ from pyspark.sql import types as T
 from cohortlens.llm.common import hash_sample, shuffle_partitions, stored
 
 #: Most vectors that a task searches at once.
-BLOCK = 8192
+BLOCK = 4096
 #: Vectors a cell should hold, and the most cells; beyond, cells grow.
 CELL, CELLS = 2048, 4096
 #: Bounds of the sample that the centres are fitted on: vectors and components.
 SAMPLE, SAMPLE_COMPONENTS = 1 << 16, 1 << 23
+#: Most vectors of the sample that set a query's mark; never over a quarter of it.
+MARKERS = 1 << 14
 QUERIES_AT_ONCE = 64
 ROWS_AT_ONCE = 1 << 13
 
@@ -102,31 +105,39 @@ class Block:
         self.signs = signs.T * (lengths / aligned / np.sqrt(dimension)).astype(np.float32)
         self.spread = (surety * lengths * np.sqrt(np.maximum(1 - aligned**2, 0)) / aligned / np.sqrt(max(dimension - 1, 1))).astype(np.float32)
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Parts of (query, vector, score) with the ``k`` best of each query."""
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, marks: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Parts of (query, vector, score) with the ``k`` best of each query
+        that reach its mark."""
         for a in range(0, len(queries), QUERIES_AT_ONCE):
             asked, names = queries[a:a + QUERIES_AT_ONCE], query_ids[a:a + QUERIES_AT_ONCE]
+            mark = marks[a:a + QUERIES_AT_ONCE]
             estimate = (asked @ self.turn).astype(np.float32) @ self.signs
-            other = self.ids != names[:, None]
-            estimate[~other] = -np.inf
-            # The exact scores of the likeliest set the mark that others must reach.
-            likely = np.argpartition(-estimate, min(2 * k, len(self.ids) - 1), axis=1)[:, :2 * k]
-            mark = np.full((len(asked), 1), -np.inf)
-            if likely.shape[1] > k:
-                exact = np.where(np.take_along_axis(other, likely, 1), (self.vectors[likely] * asked[:, None]).sum(2), -np.inf)
-                mark = np.partition(exact, -k, axis=1)[:, -k, None]
-            bound = np.linalg.norm(asked, axis=1)[:, None].astype(np.float32) * self.spread
+            estimate += np.linalg.norm(asked, axis=1)[:, None].astype(np.float32) * self.spread
             # A little slack, since estimates are in single precision.
-            chosen = estimate + bound >= mark - 1e-5 * np.abs(mark)
-            np.put_along_axis(chosen, likely, True, 1)
-            row, column = np.nonzero(chosen & other)
+            row, column = np.nonzero(estimate >= (mark - 1e-5 * np.abs(mark)).astype(np.float32)[:, None])
             score = (self.vectors[column] * asked[row]).sum(1)
+            good = np.flatnonzero((score >= mark[row]) & (self.ids[column] != names[row]))
+            row, column, score = row[good], column[good], score[good]
             order = np.lexsort((self.ids[column], -score, row))
             row = row[order]
             best = np.arange(len(row)) - np.searchsorted(row, row) < k
             yield names[row[best]], self.ids[column[order][best]], score[order][best]
 
 
+def marks_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The score of each query's ``k``-th nearest among other ``vectors``, a hair
+    lower for rounding; minus infinity if there are fewer."""
+    if len(ids) <= k:
+        return np.full(len(queries), -np.inf)
+    marks = [np.zeros(0)]
+    for a in range(0, len(queries), QUERIES_AT_ONCE):
+        score = queries[a:a + QUERIES_AT_ONCE] @ vectors.T
+        score[query_ids[a:a + QUERIES_AT_ONCE, None] == ids] = -np.inf
+        marks.append(np.partition(score, -k, axis=1)[:, -k])
+    found = np.concatenate(marks)
+    return found - 1e-9 * np.abs(found)
+
+
 def usable(vector: Column, dimension: int) -> Column:
     """Whether a vector has the dimension, only finite components, and one that is not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -139,7 +150,7 @@ def nearest(
     k: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    surety: float = 2.2,
+    surety: float = 1.8,
     recall: float = 0.97,
 ) -> DataFrame:
     """The ``k`` nearest of all other rows for each row of ``vectors`` that
@@ -160,13 +171,16 @@ def nearest(
     dimension = max(facts["dimension"] or 1, 1)
     turn = rotation(dimension)
     single = isinstance(vectors.select(vector_column).schema[0].dataType.elementType, T.FloatType)
-    kind, arrow_kind = ("array<float>", pa.list_(pa.float32())) if single else ("array<double>", pa.list_(pa.float64()))
+    kind = "array<float>" if single else "array<double>"
     rows = (
         known.filter(usable(F.col(vector_column), dimension))
         .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
         .groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("row")).select("id", "row.*")
     )
-    sample = matrix(hash_sample(rows, "id", min(SAMPLE, max(1, SAMPLE_COMPONENTS // dimension))).select("vector").toArrow()["vector"], dimension)
+    picked = hash_sample(rows, "id", min(SAMPLE, max(1, SAMPLE_COMPONENTS // dimension))).select("id", "vector").toArrow()
+    sample = matrix(picked["vector"], dimension)
+    markers = min(MARKERS, len(sample) // 4)
+    marker_ids, marker_vectors = picked["id"].to_numpy()[:markers], sample[:markers]
     cells = max(1, min(facts["n"] // CELL, CELLS, len(sample) // 16))
     centres = fit_centres(sample, cells) if len(sample) else np.zeros((1, dimension))
     visits = cells
@@ -199,7 +213,9 @@ def nearest(
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per query and block to search."""
         for batch in batches:
-            suits = np.argsort(-(matrix(batch.column("vector"), dimension) @ centres.T), axis=1, kind="stable")[:, :visits]
+            queries = matrix(batch.column("vector"), dimension)
+            suits = np.argsort(-(queries @ centres.T), axis=1, kind="stable")[:, :visits]
+            marks = marks_of(batch.column("id").to_numpy(), queries, marker_ids, marker_vectors, k)
             step = max(1, ROWS_AT_ONCE // int(first[-1]))
             for a in range(0, batch.num_rows, step):
                 cell = suits[a:a + step]
@@ -207,9 +223,9 @@ def nearest(
                 sizes = blocks[cell].ravel()
                 place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first[cell.ravel()], sizes)
                 asked = batch.take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), asked.column("id"), asked.column("vector").cast(arrow_kind)], ["block", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), *asked.columns, pa.array(marks[owner])], ["block", "id", "vector", "mark"])
 
-    asked = coded.filter("asks").select("id", "vector").mapInArrow(visit, f"block int, id long, vector {kind}").withColumn("asks", F.lit(True))
+    asked = coded.filter("asks").select("id", "vector").mapInArrow(visit, f"block int, id long, vector {kind}, mark double").withColumn("asks", F.lit(True))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Vectors of a block come first, then its queries."""
@@ -232,7 +248,7 @@ def nearest(
                     block = Block(table["id"].to_numpy(), matrix(table["vector"], dimension), codes, table["length"].to_numpy(), table["aligned"].to_numpy(), turn, surety)
                     held = []
                 if block is not None:
-                    for found in block.nearest(part.column("id").to_numpy(), matrix(part.column("vector"), dimension), k):
+                    for found in block.nearest(part.column("id").to_numpy(), matrix(part.column("vector"), dimension), part.column("mark").to_numpy(), k):
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     met = (
