@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -37,13 +38,15 @@ QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 CACHED_WORDS = 1_000_000
 ROWS_AT_ONCE = 500
+#: Bytes of text; larger blocks repeat more of their words.
+ENCODED_AT_ONCE = 1 << 23
 #: Words are told apart by so many bits of their hash; three fit into a long.
 SLOT_BITS = 21
 
 
-#: The first character after Latin text, which normalisation leaves alone but
-#: for its case.
-AFTER_LATIN = "\u0250"
+#: Characters other than printed Latin ones, which normalisation leaves alone but
+#: for their case, and the line feed.
+NOT_LATIN = regex.compile(r"[^\n\x21-\x7E\u00A1-\u00AC\u00AE-\u024F]")
 
 
 def byte_letters() -> dict[int, int]:
@@ -63,7 +66,7 @@ class Parts(dict):
 
     def __missing__(self, part: str) -> bytes:
         written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-        ids = self[part] = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        ids = self[part] = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
         return ids
 
 
@@ -107,11 +110,11 @@ class Encoder:
 
     def _learn_latin(self, words: list[bytes]) -> list[bytes]:
         """Learn the Latin words and return the others."""
-        latin, others = [], []
-        for word in words:
-            text = word.decode()
-            plain = text.isprintable() and (text.isascii() or max(text) < AFTER_LATIN)
-            (latin if plain else others).append(word)
+        latin, others = words, []
+        if NOT_LATIN.search(b"\n".join(words).decode()):
+            latin = []
+            for word in words:
+                (others if NOT_LATIN.search(word.decode()) else latin).append(word)
         at, ids = 0, []
         for part in self.split(b"\n".join([*latin, b""]).decode().lower()):
             if part == "\n":
@@ -138,15 +141,18 @@ class Encoder:
         end, starts there."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        new = [word for word in distinct if word not in self.known]
+        # Words hold no space: joining and splitting is the fastest way to Python.
+        every_word = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
+        distinct = pc.binary_join(every_word, pa.scalar(" ", pa.large_string()))[0].as_py().encode().split(b" ")
+        ids = list(map(self.known.get, distinct))
+        new = [word for word, found in zip(distinct, ids) if found is None]
         if new and len(self.known) + len(new) > CACHED_WORDS:
             self.known = {b"": b""}
-            new = distinct
+            new, ids = distinct, [None] * len(distinct)
         if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
         self.learn(new)
-        ids = [self.known[word] for word in distinct]
+        ids = [self.known[word] if found is None else found for word, found in zip(distinct, ids)]
         # Copy the ids of each distinct word to all its places.
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         place = words.indices.to_numpy()
@@ -262,7 +268,7 @@ def encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (tokenizer, end) not in _ENCODERS:
             _ENCODERS[tokenizer, end] = Encoder(tokenizer, end)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=ENCODED_AT_ONCE):
             ids, starts = _ENCODERS[tokenizer, end].encode(block.column("text"))
             packed = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([np.packbits(x).tobytes() for x in starts], pa.binary())]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), *packed], ["doc_id", "ids", "starts"])
