@@ -39,10 +39,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def write_rules(rules: Iterable[Rule], folder: str) -> str:
-    """Write the digest array of ``rules`` as one .npy file; its path.
+    """Write the digest array of ``rules`` as one file; its path.
 
-    Fields: key (sorted), verdict, the start and length of the rule's text in
-    the text area, which follows as the file's tail.
+    The file holds the number of rules and of different path lengths, these
+    lengths, the sorted keys as an array of their own, one record per rule
+    (where its text starts, its length, that of its path, its verdict), and the
+    texts.
     """
     texts: dict[bytes, bool] = {}
     for verdict, host, path in rules:
@@ -52,32 +54,36 @@ def write_rules(rules: Iterable[Rule], folder: str) -> str:
         if texts.setdefault(text, verdict == "block") != (verdict == "block"):
             raise ValueError(f"both allowed and blocked: {host}{path}")
     keyed = sorted((xxhash.xxh64_intdigest(t), t) for t in texts)
-    table = np.zeros(len(keyed), [("key", "<u8"), ("start", "<u8"), ("length", "<u4"), ("path", "<u4"), ("block", "?")])
+    table = np.zeros(len(keyed), RuleTable.FIELDS)
     start = 0
-    for i, (key, text) in enumerate(keyed):
+    for i, (_, text) in enumerate(keyed):
         path = len(text) - text.index(b"/") if b"/" in text else 0
-        table[i] = key, start, len(text), path, texts[text]
+        table[i] = start, len(text), path, texts[text]
         start += len(text)
     name = os.path.join(folder, f"url-rules-{uuid.uuid4().hex}.bin")
     with open(name, "wb") as file:
-        file.write(np.uint64(len(table)).tobytes())
+        lengths = np.unique(table["path"])
+        file.write(np.array([len(table), len(lengths), *lengths, *(key for key, _ in keyed)], "<u8").tobytes())
         file.write(table.tobytes())
         file.write(b"".join(t for _, t in keyed))
     return name
 
 
 class RuleTable:
-    """A digest array file, memory-mapped."""
+    """A digest array file, searched where it is mapped: only the pages that a
+    search touches are read, and no task copies the keys."""
 
-    FIELDS = np.dtype([("key", "<u8"), ("start", "<u8"), ("length", "<u4"), ("path", "<u4"), ("block", "?")])
+    FIELDS = np.dtype([("start", "<u8"), ("length", "<u4"), ("path", "<u4"), ("block", "?")])
 
     def __init__(self, path: str):
         raw = np.memmap(path, np.uint8, "r")
-        n = int(raw[:8].view("<u8")[0])
-        self.rows = raw[8:8 + n * self.FIELDS.itemsize].view(self.FIELDS)
-        self.keys = np.ascontiguousarray(self.rows["key"])
-        self.texts = raw[8 + n * self.FIELDS.itemsize:]
-        self.path_lengths = np.unique(self.rows["path"]).tolist()
+        n, lengths = raw[:16].view("<u8").tolist()
+        keys = 16 + 8 * lengths
+        rows = keys + 8 * n
+        self.path_lengths = raw[16:keys].view("<u8").tolist()
+        self.keys = raw[keys:rows].view("<u8")
+        self.rows = raw[rows:rows + n * self.FIELDS.itemsize].view(self.FIELDS)
+        self.texts = raw[rows + n * self.FIELDS.itemsize:]
 
     def match(self, hosts: list[str], paths: list[str]) -> Iterator[tuple[str | None, str | None]]:
         """The longest rule that fits each url, and its verdict.  Of rules of

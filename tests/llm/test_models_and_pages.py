@@ -142,6 +142,16 @@ def test_url_rules_against_plain_search(spark):
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, rule, verdict)
 
 
+def test_keys_are_searched_in_the_mapped_file(tmp_path):
+    rules = [("block", f"h{i}.org", "/a" if i % 2 else "") for i in range(1000)]
+    table = url_rules.RuleTable(url_rules.write_rules(rules, str(tmp_path)))
+    assert isinstance(table.keys, np.memmap) and not table.keys.flags.owndata
+    assert (np.diff(table.keys) > 0).all() and table.path_lengths == [0, 2]
+    assert list(table.match(["x.h7.org", "h8.org", "h7.org"], ["/ab", "", "/b"])) == [("h7.org/a", "block"), ("h8.org", "block"), (None, None)]
+    empty = url_rules.RuleTable(url_rules.write_rules([], str(tmp_path)))
+    assert list(empty.match(["a.org"], ["/"])) == [(None, None)]
+
+
 def test_nearest_vectors_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CELL", 100)
     monkeypatch.setattr(vector_search, "BLOCK", 60)
