@@ -411,7 +411,8 @@ def usage_before_churn(t: Tables, params: ReportParams) -> DataFrame:
         web_projects(t.projects, params).select("admin_account_id", "project_id").distinct(),
         F.col(KEY) == F.col("admin_account_id"),
     ).select(*member, "end_date", "project_id").distinct()
-    created = started_experiments(t.experiments, params).select("project_id", "experiment_id", "created_gae").distinct()
+    # Repeated rows go after the join, when only the cohort's are left.
+    created = started_experiments(t.experiments, params).select("project_id", "experiment_id", "created_gae")
     month = F.ceil(whole_days("end_date", "created_gae") / F.lit(params.days_per_month)).cast("int")
     used = (
         created.join(owned, "project_id")
