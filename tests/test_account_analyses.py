@@ -1,5 +1,6 @@
 """Survival, similar names, quantiles and audits on small made-up tables."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -57,6 +58,23 @@ def test_name_matches_equal_comparing_all_pairs(spark, data_dir):
     assert len(found) == len(want) > 5 and {(r[0], r[1]): r[2] for r in found} == pytest.approx(want)
 
 
+def test_long_names_equal_comparing_all_pairs(spark, monkeypatch):
+    """Made-up names of 40 to 130 letters, in several blocks and runs of columns."""
+    monkeypatch.setattr(names, "BLOCK", 15)
+    monkeypatch.setattr(names, "COLUMNS", 32)
+    words, pick = ["global", "retail", "brand", "store", "online", "europe"], random.Random(4)
+    rows = [(f"m{i:02}", " ".join(pick.choices(words, k=pick.randint(6, 20)))) for i in range(60)]
+    want = {(i, j): s for i, a in rows for j, b in rows if i < j and (s := similarity(a, b)) >= 0.7}
+    found = names.account_name_matches(make_tables(spark, accounts=[account(i, account_name=n) for i, n in rows]).accounts).collect()
+    assert len(found) == len(want) > 5 and {(r[0], r[1]): r[2] for r in found} == pytest.approx(want)
+
+
+def test_no_names_are_sent_whole_to_every_task(spark):
+    t = make_tables(spark, accounts=[account(f"m{i}", account_name=f"Made up {i}") for i in range(30)])
+    plan = names.account_name_matches(t.accounts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_quantiles_lie_within_the_allowed_rank_error(spark, data_dir):
     folder = f"{data_dir}/odd"
     report = jobs.feature_usage_report(spark, folder).select("vertical", "account_id", "number_of_experiments").collect()
