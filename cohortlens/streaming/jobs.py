@@ -5,6 +5,7 @@ and alerts about admins that stopped experimenting."""
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ EXPERIMENT_COLUMNS = (
     "editor_compatibility_mode", "percentage_included",
 )
 
+#: Rows that a task sorts at once.
+ROWS_PER_TASK = 200_000
 
 # Version of each stream's query and state layout.  A checkpoint only fits the
 # query that wrote it, so a change to a stream's logic takes a new version
@@ -70,15 +73,21 @@ def daily_counts(created: DataFrame) -> DataFrame:
     return created.groupBy("project_id", "day").agg(F.count(F.lit(1)).alias("created"))
 
 
+def by_experiment(rows: DataFrame) -> DataFrame:
+    """``rows`` with each experiment in one partition of about
+    ``ROWS_PER_TASK`` rows, so that more rows make more tasks, not larger ones."""
+    return rows.repartition(max(1, math.ceil(rows.count() / ROWS_PER_TASK)), "experiment_id")
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """The row with the greatest ``last_modified`` per ``experiment_id``.
 
     Rows equal in both are copies, so the maximum of the (last_modified, row)
-    record is the latest version.  A plain aggregation, so partial maxima are
-    combined before the shuffle.
+    record is the latest version.  Spark sorts the rows for such a maximum, so
+    they are dealt out first: a sort of whole input splits takes far more memory.
     """
     others = [c for c in EXPERIMENT_COLUMNS if c not in ("experiment_id", "last_modified")]
-    latest = rows.groupBy("experiment_id").agg(
+    latest = by_experiment(rows.select(*EXPERIMENT_COLUMNS)).groupBy("experiment_id").agg(
         F.max(F.struct("last_modified", *others)).alias("_v")
     )
     return latest.select(

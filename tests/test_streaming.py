@@ -2,6 +2,7 @@
 several micro-batches, the query fails twice and restarts from its checkpoint, and the result equals the batch computation: no row lost or
 counted twice, late rows included."""
 
+import re
 import tempfile
 from datetime import datetime
 
@@ -91,6 +92,16 @@ def test_current_state_is_order_independent(spark, data_dir, monkeypatch):
     assert got.count() == e.select("experiment_id").distinct().count()
 
 
+def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Rows are not sorted before they are dealt to tasks by experiment."""
+    monkeypatch.setattr(streams, "ROWS_PER_TASK", 50)
+    made_up = make_tables(spark, experiments=[experiment(i, "p", None) for i in range(340)]).experiments
+    for newest in (streams.latest_versions(made_up),):
+        above, dealt, below = newest._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning(experiment_id")
+        assert re.match(r"#\d+L?, 7\)", below) and "Sort" in above and "Sort" not in below and "Exchange" not in above + below
+        assert newest.count() == 340
+
+
 def _sums(spark):
     return BatchTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", "k string, n bigint",
                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
