@@ -50,6 +50,18 @@ def status_periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def history_periods(histories: DataFrame) -> DataFrame:
+    """The same periods, and the number of versions ``known``, from one row per
+    experiment with its ``history``, the distinct (last_modified, status) in any
+    order.  Each row is worked on alone, without a shuffle or a sort of the table."""
+    ordered = histories.select("experiment_id", F.array_sort("history").alias("h"), F.size("history").alias("known"))
+    starts = F.expr("filter(sequence(0, known - 1), i -> i = 0 OR NOT h[i].status <=> get(h, i - 1).status)")
+    periods = F.expr("""transform(starts, (i, n) -> struct(
+        h[i].status AS status, h[i].last_modified AS valid_from, get(h, get(starts, n + 1)).last_modified AS valid_to,
+        CAST(coalesce(get(starts, n + 1), known) - i AS bigint) AS versions))""")
+    return ordered.withColumn("starts", starts).select("experiment_id", "known", F.inline(periods))
+
+
 def status_at(periods: DataFrame, times: Iterable[datetime]) -> DataFrame:
     """The status that each experiment held at each of ``times``, and since when.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cohortlens.config import ReportParams
 from cohortlens.operators.filters import started_experiments
 from cohortlens.plans.activity import creation_days, idle_times, web_project_pairs
-from cohortlens.plans.timeline import status_periods
+from cohortlens.plans.timeline import history_periods
 from cohortlens.sources.storage import RunTable, materialize, shared_root
 from cohortlens.sources.tables import SCHEMAS, scan_table
 from cohortlens.streaming.batches import BatchTable
@@ -173,7 +173,7 @@ def run_current_state_stream(spark: SparkSession, location: str, *,
 def newest_periods(rows: DataFrame) -> DataFrame:
     """The periods that rest on the most versions of their experiment."""
     known = F.max("known").over(Window.partitionBy("experiment_id"))
-    newest = rows.withColumn("newest", known).filter(F.col("known") == F.col("newest"))
+    newest = by_experiment(rows).withColumn("newest", known).filter(F.col("known") == F.col("newest"))
     return newest.drop("known", "newest").distinct()
 
 
@@ -194,12 +194,7 @@ def run_status_history_stream(spark: SparkSession, location: str, *,
     stream = stream_table(spark, location, "experiments", max_files_per_trigger)
     histories = stream.groupBy("experiment_id").agg(F.collect_set(F.struct("last_modified", "status")).alias("history"))
 
-    def add(changed: DataFrame, batch_id: int) -> None:
-        versions = changed.select("experiment_id", F.explode("history").alias("v")).select("experiment_id", "v.*")
-        known = F.sum("versions").over(Window.partitionBy("experiment_id")).cast("int")
-        table.add(status_periods(versions).withColumn("known", known), batch_id)
-
-    return _keep_current(histories, folder, table, add, wait, mode="update")
+    return _keep_current(histories, folder, table, lambda changed, i: table.add(history_periods(changed), i), wait, mode="update")
 
 
 def run_idle_admins_stream(spark: SparkSession, location: str, params: ReportParams, idle_days: int = 60, *,

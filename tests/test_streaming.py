@@ -93,10 +93,11 @@ def test_current_state_is_order_independent(spark, data_dir, monkeypatch):
 
 
 def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
-    """Rows are not sorted before they are dealt to tasks by experiment."""
+    """Neither table sorts its rows before they are dealt to tasks by experiment."""
     monkeypatch.setattr(streams, "ROWS_PER_TASK", 50)
     made_up = make_tables(spark, experiments=[experiment(i, "p", None) for i in range(340)]).experiments
-    for newest in (streams.latest_versions(made_up),):
+    periods = made_up.selectExpr("experiment_id", "status", "last_modified AS valid_from", "1 AS known")
+    for newest in (streams.latest_versions(made_up), streams.newest_periods(periods)):
         above, dealt, below = newest._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning(experiment_id")
         assert re.match(r"#\d+L?, 7\)", below) and "Sort" in above and "Sort" not in below and "Exchange" not in above + below
         assert newest.count() == 340
