@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import activity, timeline
+from cohortlens.plans import activity, audits, timeline
+from cohortlens.streaming import jobs as streams
 from tests.builders import experiment, make_tables, project
 
 START = datetime(2016, 1, 1)
@@ -115,3 +116,10 @@ def test_present_statuses_agree_with_the_current_state(spark, data_dir):
     for r in current:
         now[r["account_id"]] += r["status"] == "Running"
     assert all(peaks.get(p, 0) >= n for p, n in now.items())
+
+
+def test_reach_sorts_experiments_only_after_dealing_them(made_up, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_TASK", 100)
+    reach = audits.experiment_reach(streams.latest_versions(made_up[2].experiments), jobs.default_params())
+    plan = reach._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.partition("Exchange hashpartitioning(experiment_id")[2] and "Sort" in plan
