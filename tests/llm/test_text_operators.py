@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -162,6 +163,19 @@ def test_encoder_agrees_with_the_library():
         assert packing.Encoder(path, 2)(pa.array([text]))[0].tolist() == ids
 
 
+def test_new_latin_words_are_encoded_at_once():
+    """They agree with the library, and none is kept by itself."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    dice = random.Random(5)
+    texts = ["".join(dice.choice("aabehinostTHÉß1'.,- ") for _ in range(60)) for _ in range(300)] + ["a" * n for n in range(40)]
+    wanted = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    encoder = packing.Encoder(path, 2)
+    assert [ids.tolist() for ids in encoder(pa.array(texts))] == [[*found.ids, 2] for found in wanted]
+    assert not encoder.known
+    encoder(pa.array(["\u4f60 word"]))
+    assert list(encoder.known) == ["\u4f60"]
+
+
 def test_packing_joins_related_documents():
     """Made-up ids: two vocabularies that take turns."""
     rng = np.random.default_rng(0)
