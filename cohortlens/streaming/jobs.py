@@ -29,6 +29,9 @@ EXPERIMENT_COLUMNS = (
 
 #: Rows that a task sorts at once.
 ROWS_PER_TASK = 200_000
+#: Spark hands rows to up to so many tasks as it reads them.  For more tasks it
+#: first sorts whole input splits in memory, which takes far more than larger tasks.
+MOST_TASKS = 200
 
 # Version of each stream's query and state layout.  A checkpoint only fits the
 # query that wrote it, so a change to a stream's logic takes a new version
@@ -75,8 +78,10 @@ def daily_counts(created: DataFrame) -> DataFrame:
 
 def by_experiment(rows: DataFrame) -> DataFrame:
     """``rows`` with each experiment in one partition of about
-    ``ROWS_PER_TASK`` rows, so that more rows make more tasks, not larger ones."""
-    return rows.repartition(max(1, math.ceil(rows.count() / ROWS_PER_TASK)), "experiment_id")
+    ``ROWS_PER_TASK`` rows, so that more rows make more tasks, not larger ones,
+    up to ``MOST_TASKS``."""
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(min(max(1, tasks), MOST_TASKS), "experiment_id")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:

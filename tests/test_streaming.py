@@ -103,6 +103,12 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
         assert newest.count() == 340
 
 
+def test_rows_are_dealt_to_few_enough_tasks_to_be_written_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_TASK", 1)
+    made_up = make_tables(spark, experiments=[experiment(i, "p", None) for i in range(340)]).experiments
+    assert streams.by_experiment(made_up).rdd.getNumPartitions() == 200
+
+
 def _sums(spark):
     return BatchTable(spark, tempfile.mkdtemp(prefix="add-") + "/t", "k string, n bigint",
                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
