@@ -213,6 +213,21 @@ def test_document_counts_and_signature(spark, corpus):
     assert len({r["key"] for r in keys if r["text"] == "one hot text"}) == 1 and all(r["key"] >= 0 for r in keys)
 
 
+def test_encoded_texts_are_stored_small(spark):
+    """Two bytes an id where they suffice, and each distinct word once."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["word Word other", None, "a a a a"]
+    wanted = [ids.tolist() for ids in packing.Encoder(path, 2)(pa.array(texts))]
+    rows = make(spark, [(i, t, None) for i, t in enumerate(texts)])
+    for end, width in ((2, 2), (70_000, 4)):
+        found = packing.encoded(rows, path, end).orderBy("doc_id").collect()
+        assert [np.frombuffer(r["ids"], f"<u{width}").tolist() for r in found] == [[*ids[:-1], end] for ids in wanted]
+        # The end of a document counts as a word.
+        assert [len(r["slots"]) // 4 for r in found] == [3, 1, 2]
+    lengths = {r["doc_id"]: r["doc_tokens"] for r in packing.pack(rows, end=70_000).collect()}
+    assert lengths == {i: len(ids) for i, ids in enumerate(wanted)}
+
+
 def test_probabilities_of_a_context_sum_to_one():
     texts = [b"abracadabra", b"", b"cab cab", b"a" * 30]
     runs = np.concatenate([r for _, r in ppm.runs(texts, 3)])
